@@ -125,12 +125,13 @@ def threshold_sweep(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def lift_deciles(rows: DataFrame, by: Sequence[str], tie_breakers: Sequence[str]) -> DataFrame:
     """Cut the ranking into ten equal blocks, best first, and compare each block's labels with the whole."""
-    blocks = equal_blocks(rows.withColumn("descent", -F.col("score")), by, ["descent", *tie_breakers, "label"], 10)
+    counted = rows.groupBy(*by, "score", *tie_breakers, "label").agg(_count_where(rows, F.lit(True)).alias("copies"))
+    blocks = equal_blocks(counted.withColumn("descent", -F.col("score")), by, ["descent", *tie_breakers, "label"], 10)
     copies = F.col("copies")
     deciles = blocks.groupBy(*by, (F.col("block") + 1).alias("decile")).agg(
         F.sum(copies).alias("n_rows"),
         F.sum(copies * F.col("label")).alias("n_pos"),
-        (F.sum(-copies * F.col("descent")) / F.sum(copies)).alias("mean_score"),
+        (F.sum(copies * F.col("score")) / F.sum(copies)).alias("mean_score"),
     )
     group = Window.partitionBy(*by)
     all_pos, all_rows = F.sum("n_pos").over(group), F.sum("n_rows").over(group)

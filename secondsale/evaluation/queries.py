@@ -13,7 +13,7 @@ from secondsale.features.queries import train_feature_table, train_test_feature_
 from secondsale.functions.scores import hard_label
 from secondsale.learning.calibration import calibrate_out_of_fold
 from secondsale.learning.folds import FOLD_KEYS, FOLDS, as_training_rows, counted_folds
-from secondsale.operators.ordered import expand_copies
+from secondsale.operators.copies import count_copies, expand_copies
 from secondsale.plans.scoring import deliver_predictions
 from secondsale.schema import PAIR
 from secondsale.sources.scratch import materialize, output_folder
@@ -31,7 +31,7 @@ def _scores_by_model(spark: SparkSession, data_dir: str, models: dict[str, str]
 
 def _blended_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Marketplace(spark, data_dir)
-    return with_baselines(market.train_pairs, market.log).withColumn("model", F.lit("blend"))
+    return with_baselines(count_copies(market.train_pairs), market.log).withColumn("model", F.lit("blend"))
 
 
 def roc_curve_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,8 @@ def score_lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well baseline ``a`` ranks each seller's own customers, which a marketplace-wide AUC hides."""
     market = Marketplace(spark, data_dir)
-    return metrics.auc(attach_scores(market.train_pairs, {"a": habit_scores(market.log)}), ["seller_id"])
+    scored = attach_scores(count_copies(market.train_pairs), {"a": habit_scores(market.log)})
+    return metrics.auc(scored, ["seller_id"])
 
 
 def write_prediction_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

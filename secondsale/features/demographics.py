@@ -24,17 +24,17 @@ def seller_modes(purchases: DataFrame, resolved_profiles: DataFrame) -> DataFram
     return most_voted(votes, "seller_id", "buys", dict(zip(DEMOGRAPHICS, SELLER_DEMOGRAPHICS)))
 
 
-def impute(rows: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
-    """Give rows that carry their seller's modes the user's own values, or else those modes."""
+def impute(rows: DataFrame, modes: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
+    """Give rows that name a user and a seller the user's own values, or else the seller's modes."""
+    with_modes = lookup(rows, modes.select("seller_id", *SELLER_DEMOGRAPHICS), ["seller_id"])
     filled = {name: F.coalesce(name, mode) for name, mode in zip(DEMOGRAPHICS, SELLER_DEMOGRAPHICS)}
-    return lookup(rows, resolved_profiles, ["user_id"]).withColumns(filled).drop(*SELLER_DEMOGRAPHICS)
+    return lookup(with_modes, resolved_profiles, ["user_id"]).withColumns(filled).drop(*SELLER_DEMOGRAPHICS)
 
 
 def impute_candidates(purchases: DataFrame, pairs: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
     """Demographics of the pairs' purchases, as one row per pair that stands for ``buys`` purchases."""
     all_buyers = buyers(purchases).select(*PAIR, "buys")
-    modes = seller_modes(all_buyers, resolved_profiles)
-    return impute(lookup(matching(all_buyers, pairs, PAIR), modes, ["seller_id"]), resolved_profiles)
+    return impute(matching(all_buyers, pairs, PAIR), seller_modes(all_buyers, resolved_profiles), resolved_profiles)
 
 
 def with_user_demographics(users: DataFrame, imputed: DataFrame, resolved_profiles: DataFrame) -> DataFrame:

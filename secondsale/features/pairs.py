@@ -8,7 +8,7 @@ from secondsale.features.sellers import spread
 from secondsale.features.summary import compact_purchases
 from secondsale.functions.actions import ACTION_COUNTS, is_purchase, sums
 from secondsale.functions.days import days_in_block, purchase_span
-from secondsale.operators.joins import lookup, matching
+from secondsale.operators.joins import hot_keys, lookup, matching
 from secondsale.schema import LISTING, PAIR
 
 ACTIVITY_MEASURES = [*ACTION_COUNTS, "click_days", "buy_days"]
@@ -23,13 +23,13 @@ def activity_by_block(activity: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def pair_totals(activity: DataFrame) -> DataFrame:
-    """Action counts, click days and purchase days of every user at every seller."""
-    return (
-        activity_by_block(activity, PAIR)
-        .groupBy(*PAIR)
-        .agg(*[F.sum(name).alias(f"pair_{name}") for name in ACTIVITY_MEASURES])
-    )
+def pair_totals(activity: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Action counts, click days and purchase days of every user at every seller, or of the distinct pairs ``only``."""
+    blocks = activity_by_block(activity, PAIR)
+    if only is not None:
+        # Here the join shares the next shuffle. If the pairs are few enough to broadcast, Spark moves it to the scan.
+        blocks = blocks.join(only, PAIR, "left_semi")
+    return blocks.groupBy(*PAIR).agg(*[F.sum(name).alias(f"pair_{name}") for name in ACTIVITY_MEASURES])
 
 
 def buyers(purchases: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def buyers(purchases: DataFrame) -> DataFrame:
 
 def purchases_of(log: DataFrame, pairs: DataFrame) -> DataFrame:
     """The log's purchase rows that belong to one of the pairs."""
-    return matching(log.where(is_purchase()), pairs, PAIR)
+    purchases = log.where(is_purchase())
+    return matching(purchases, pairs, PAIR, hot_keys(purchases, PAIR))
 
 
 def mark_candidates(purchases: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from secondsale.features import categories, demographics, history, pairs, sellers, stages
 from secondsale.features.summary import LogSummary, activity_rows, purchase_rows
-from secondsale.operators.ordered import expand_copies
+from secondsale.operators.copies import expand_copies
 from secondsale.plans.feature_build import (
     IMPUTED_DEMOGRAPHICS,
     USER_FEATURES,
@@ -81,19 +81,17 @@ def _training_build(spark: SparkSession, data_dir: str, output_dir: str | None)
 def pair_category_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What each training pair bought, told by the items' category shares and their categories' size."""
     build = _training_build(spark, data_dir, output_dir)
-    return pairs.basket_spread(build.purchases.where("is_candidate"), build.categories)
+    return pairs.basket_spread(build.purchases().where("is_candidate"), build.categories())
 
 
 def category_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the category stage: shares and category totals of the listings that training pairs bought."""
-    return _training_build(spark, data_dir, output_dir).categories
+    return _training_build(spark, data_dir, output_dir).categories()
 
 
 def seller_pair_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the job through the seller stage: 23 features per pair, and demographics for the user stage."""
-    build = _training_build(spark, data_dir, output_dir)
-    seller_pairs, _ = build.seller_pairs, build.imputed
-    return seller_pairs
+    return _training_build(spark, data_dir, output_dir).through_seller_stage()
 
 
 def user_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,7 +105,7 @@ def user_feature_table(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def train_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole feature job: every training pair with its label and 31 features."""
-    return _training_build(spark, data_dir, output_dir).features
+    return _training_build(spark, data_dir, output_dir).features()
 
 
 def train_test_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

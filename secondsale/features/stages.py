@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from secondsale.features.categories import category_totals, listing_shares
 from secondsale.features.demographics import impute, seller_modes, with_user_demographics
-from secondsale.features.pairs import basket_spread, pair_totals
+from secondsale.features.pairs import basket_spread, buyers, pair_totals
 from secondsale.features.sellers import item_spread, seller_totals
 from secondsale.features.users import user_totals
-from secondsale.operators.joins import lookup
+from secondsale.operators.joins import hot_keys, lookup
 from secondsale.schema import (
     FEATURES,
     PAIR,
     PAIR_COUNTS,
     SELLER_COUNTS,
-    SELLER_DEMOGRAPHICS,
     SELLER_PAIR_FEATURES,
     USER_COUNTS,
     USER_FEATURES,
@@ -40,12 +39,21 @@ def category_features(marked_purchases: DataFrame, presence: DataFrame) -> DataF
     return listing_shares(marked_purchases.where("is_candidate"), category_totals(marked_purchases, presence))
 
 
+def seller_features(activity: DataFrame, marked_purchases: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
+    """The 13 features that all pairs of a seller share, for every seller in the log."""
+    return (
+        seller_totals(activity)
+        .join(seller_modes(marked_purchases, resolved_profiles), "seller_id", "left")
+        .join(item_spread(marked_purchases.where("is_candidate")), "seller_id", "left")
+    )
+
+
 def seller_pair_features(
     pairs: DataFrame,
     activity: DataFrame,
     marked_purchases: DataFrame,
-    categories: DataFrame,
-    resolved_profiles: DataFrame,
+    of_categories: DataFrame,
+    of_sellers: DataFrame,
     purchases_only: bool = False,
 ) -> DataFrame:
     """The 23 seller, pair, item and category features of every distinct pair.
@@ -53,31 +61,25 @@ def seller_pair_features(
     With ``purchases_only`` a pair's own features see nothing but its purchases: its click days are
     its purchase days, and it has no favourites or cart additions.
     """
-    bought = marked_purchases.where("is_candidate")
-    of_sellers = (
-        seller_totals(activity)
-        .join(seller_modes(marked_purchases, resolved_profiles), "seller_id", "left")
-        .join(item_spread(bought), "seller_id", "left")
-    )
+    candidates = pairs.select(*PAIR).distinct()
     if purchases_only:
         none = F.lit(0).cast("long")
-        own = pair_totals(activity.where(F.col("buys") > 0)).withColumns(
+        own = pair_totals(activity.where(F.col("buys") > 0), candidates).withColumns(
             {"pair_click_days": F.col("pair_buy_days"), "pair_favs": none, "pair_carts": none}
         )
     else:
-        own = pair_totals(activity)
-    of_pairs = pairs.select(*PAIR).distinct().join(own, PAIR, "left").join(basket_spread(bought, categories), PAIR, "left")
+        own = pair_totals(activity, candidates)
+    baskets = basket_spread(marked_purchases.where("is_candidate"), of_categories)
     return (
-        lookup(of_pairs, of_sellers, ["seller_id"])
+        lookup(candidates.join(own, PAIR, "left").join(baskets, PAIR, "left"), of_sellers, ["seller_id"])
         .fillna(0, SELLER_COUNTS + PAIR_COUNTS)
         .select(*PAIR, *SELLER_PAIR_FEATURES)
     )
 
 
-def imputed_buyers(of_pairs: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
+def imputed_buyers(marked_purchases: DataFrame, of_sellers: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
     """Demographics of candidate purchases, as one row per pair that stands for ``buys`` purchases."""
-    buyers = of_pairs.where(F.col("pair_buys") > 0).select(*PAIR, F.col("pair_buys").alias("buys"), *SELLER_DEMOGRAPHICS)
-    return impute(buyers, resolved_profiles)
+    return impute(buyers(marked_purchases.where("is_candidate")).select(*PAIR, "buys"), of_sellers, resolved_profiles)
 
 
 def user_features(
@@ -90,8 +92,5 @@ def user_features(
 
 def assemble(pairs: DataFrame, of_users: DataFrame, of_pairs: DataFrame) -> DataFrame:
     """Every row of the pair table with its own columns, followed by the 31 features."""
-    return (
-        lookup(lookup(pairs, of_users, ["user_id"]), of_pairs, PAIR)
-        .fillna(0, USER_COUNTS)
-        .select(*pairs.columns, *FEATURES)
-    )
+    with_users = lookup(pairs, of_users, ["user_id"], hot=hot_keys(pairs, ["user_id"])).fillna(0, USER_COUNTS)
+    return lookup(with_users, of_pairs, PAIR, hot=hot_keys(pairs, PAIR)).select(*pairs.columns, *FEATURES)

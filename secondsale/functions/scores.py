@@ -25,5 +25,5 @@ def sigmoid(log_odds: Column) -> Column:
 
 
 def cross_entropy(log_odds: Column, target: Column) -> Column:
-    """The logistic loss against a target between 0 and 1, in a form that can't overflow."""
-    return F.greatest(log_odds, F.lit(0.0)) - log_odds * target + F.log1p(F.exp(-F.abs(log_odds)))
+    """The logistic loss against a target between 0 and 1, in a form that neither overflows nor cancels."""
+    return log_odds * ((log_odds > 0).cast("double") - target) + F.log1p(F.exp(-F.abs(log_odds)))

@@ -46,7 +46,6 @@ def search_svm_settings(
         for setting, (cost, gamma) in enumerate(itertools.product(sorted(costs), sorted(gammas)), start=1)
     ]
     learners = [KernelSvm(cost, gamma, name=name) for _, name, cost, gamma in grid]
-    n_rows = sum(training.counts.values())
     n_valid = sum(count for (other, _), count in training.counts.items() if other == fold)
     trained = map_concurrently(spark, lambda learner: cross_validate(training, learner, [fold]), learners)
 
@@ -60,7 +59,7 @@ def search_svm_settings(
         "setting",
         "cost",
         "gamma",
-        F.lit(n_rows - n_valid).cast("long").alias("n_train"),
+        F.lit(training.n_rows - n_valid).cast("long").alias("n_train"),
         F.lit(n_valid).cast("long").alias("n_valid"),
         "auc",
         (F.col("setting") == best).alias("is_best"),
@@ -84,7 +83,7 @@ def ablate_feature_groups(
 
     def log_odds(indices: list[int]) -> Column:
         features = F.expr(f"array({', '.join(f'features[{index}]' for index in indices)})")
-        rows = training.rows.where(F.col("fold") != fold).withColumn("features", features)
+        rows = training.rows_outside(fold, len(remaining)).withColumn("features", features)
         fitted = logistic_regression().fit_rows(rows).fitted
         return dot(features, F.lit(fitted.coefficients.toArray().tolist())) + fitted.intercept
 

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from secondsale.operators.ordered import equal_blocks, expand_copies
+from secondsale.operators.copies import count_copies, expand_copies
+from secondsale.operators.ordered import equal_blocks
 from secondsale.schema import PAIR
 
 FOLDS = (0, 1, 2, 3, 4)
@@ -20,7 +21,7 @@ def counted_folds(pairs: DataFrame) -> DataFrame:
 
     Within a label, rows are ordered by user and seller and cut into five consecutive blocks.
     """
-    blocks = equal_blocks(pairs, ["label"], PAIR, len(FOLDS))
+    blocks = equal_blocks(count_copies(pairs.select(*PAIR, "label")), ["label"], PAIR, len(FOLDS))
     return blocks.withColumnRenamed("block", "fold").select(*FOLD_KEYS, "copies")
 
 

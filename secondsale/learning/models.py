@@ -119,7 +119,7 @@ class MllibLearner:
 
     def fit(self, training: TrainingSet, folds: Sequence[int], done: Callable[[int, Model], None]) -> None:
         def fit_fold(fold: int) -> None:
-            done(fold, self.fit_rows(training.rows.where(F.col("fold") != fold)))
+            done(fold, self.fit_rows(training.rows_outside(fold, len(folds))))
 
         map_concurrently(training.rows.sparkSession, fit_fold, folds)
 

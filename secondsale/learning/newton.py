@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_PASSES = 100
+LONGEST_STEP = 16.0
 
 
 class Expansion(NamedTuple):
@@ -34,10 +35,16 @@ def minimize(expand: Callable[[np.ndarray], Expansion], start: np.ndarray, toler
         best[improved] += steps[improved]
         best_loss[improved] = trial.loss[improved]
         steps[~solved] /= 2
-        steps[improved] = trial.newton_steps()[improved]
-        promised = -(trial.gradient * steps).sum(axis=1) / 2
+        full_steps = trial.newton_steps()
+        steps[improved] = _shortened(full_steps, LONGEST_STEP + np.abs(best).max(axis=1))[improved]
+        promised = -(trial.gradient * full_steps).sum(axis=1) / 2
         solved |= improved & (promised <= tolerance * best_loss)
         if solved.all():
             return best + steps
     warnings.warn(f"Newton's method did not converge in {MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
     return best
+
+
+def _shortened(steps: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Where the loss is nearly straight, a full step is so long that halving it would take dozens of passes."""
+    return steps / np.maximum(np.abs(steps).max(axis=1) / limits, 1)[:, None]

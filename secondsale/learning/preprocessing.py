@@ -6,13 +6,13 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondsale.learning.folds import FOLD_KEYS, counted_folds
 from secondsale.learning.scaling import Scaler
 from secondsale.learning.selection import N_SELECTED, Selector
-from secondsale.operators.ordered import expand_copies
+from secondsale.operators.copies import expand_copies
 from secondsale.schema import FEATURES, PAIR
 from secondsale.session import run_concurrently
 from secondsale.sources.folder import Folder
@@ -69,7 +69,7 @@ class TrainingSet:
         )
         preprocessor.save(output)
         counted = folds.join(preprocessor.transform(distinct_pairs(features)), PAIR)
-        rows = expand_copies(counted, FOLD_KEYS, _tasks_for(n_rows, output.spark.sparkContext.defaultParallelism))
+        rows = expand_copies(counted, FOLD_KEYS, _tasks_for(output.spark, n_rows))
         return cls(preprocessor, output.save(TRAINING_ROWS, rows))
 
     @classmethod
@@ -85,6 +85,14 @@ class TrainingSet:
         """The number of rows for each fold and label that occur."""
         return {(fold, label): n_rows for fold, label, n_rows in self.rows.groupBy("fold", "label").count().collect()}
 
+    def rows_outside(self, fold: int, n_fits: int = 1) -> DataFrame:
+        """A fold's training rows, in as many tasks as suits one of ``n_fits`` fits that run side by side."""
+        return self.rows.where(F.col("fold") != fold).coalesce(_tasks_for(self.rows.sparkSession, self.n_rows, n_fits))
+
+    @property
+    def n_rows(self) -> int:
+        return sum(self.counts.values())
+
     def labels_in(self, fold: int) -> set[int]:
         return {label for other, label in self.counts if other == fold}
 
@@ -92,7 +100,7 @@ class TrainingSet:
         return {label for other, label in self.counts if other != fold}
 
 
-def _tasks_for(n_rows: int, cores: int) -> int:
-    """Use all cores as long as a task has enough rows to outweigh the statistics that it sends back."""
-    worthwhile = max(n_rows // MIN_ROWS_PER_TASK, 1)
-    return max(min(worthwhile, cores), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+def _tasks_for(spark: SparkSession, n_rows: int, n_fits: int = 1) -> int:
+    """Enough tasks to keep the cores busy, but no more: each sends back statistics of a fixed, large size."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
+    return max(math.ceil(busy_cores / n_fits), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)

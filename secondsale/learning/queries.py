@@ -145,6 +145,12 @@ def train_ensemble(spark: SparkSession, data_dir: str, output_dir: str | None =
     return workflow.train_on_saved_features(output).report()
 
 
+def ensemble_roc_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the ensemble, and tabulate the ROC curves of its SVMs, forests and blend on their validation folds."""
+    _, output = _training_features(spark, data_dir, output_dir)
+    return workflow.train_on_saved_features(output).roc_curves()
+
+
 def resume_training(spark: SparkSession, data_dir: str, output_dir: str | None = None, first_fits: int = 7) -> DataFrame:
     """Train in two sittings, and show that the second reuses the first one's models with their AUC unchanged."""
     _, output = _training_features(spark, data_dir, output_dir)

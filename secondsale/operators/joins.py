@@ -5,24 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more than this share of the rows is hot, so there are at most 100 of them.
+HOT_SHARE = 0.01
+MAX_SALTS = 1_024
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of all hot keys, and perhaps of some others: 100 at most, found in one scan without a sort."""
+    return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: Sequence[int] = ()
+) -> DataFrame:
     """Join rows to a table that has one row per value of the integer keys.
 
-    Spark measures both sides at run time. It broadcasts the table if that is small, and otherwise
-    splits the partitions of hot keys over many tasks. It only splits, however, when both sides
-    come straight from the join's own shuffle and no later step builds on that shuffle. A table
-    fresh from ``groupBy(keys)`` breaks the first condition and a following aggregate the second,
-    and a hot key then lands in one task. Deriving the keys anew at both places keeps the join
-    splittable wherever it stands in a plan.
+    Spark measures both sides. It broadcasts the table if that is small, and otherwise splits the
+    partitions of hot keys over many tasks. It only splits, however, when both sides come straight
+    from the join's own shuffle and no later step builds on that shuffle. A table fresh from
+    ``groupBy(keys)`` breaks the first condition and a following aggregate the second. Matching on
+    the keys' bitwise complements gives the same rows, but a shuffle that no other step can share,
+    so the join stays splittable wherever it is in a plan.
+
+    Spark goes by compressed bytes, though, and exact copies of a row compress to almost nothing.
+    For rows that may hold such copies, pass their ``hot_keys``, which are then salted.
     """
-    return _rederive(rows.join(_rederive(table, keys), list(keys), how), keys)
+    if hot:
+        rows, table = _salted(rows, table, keys, hot)
+        return lookup(rows, table, [*keys, "_salt"], how).drop("_salt")
+    theirs = {key: f"_{key}" for key in keys}
+    same_keys = F.expr(" AND ".join(f"~{key} = ~{their_key}" for key, their_key in theirs.items()))
+    return rows.join(table.withColumnsRenamed(theirs), same_keys, how).drop(*theirs.values())
 
 
-def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], hot: Sequence[int] = ()) -> DataFrame:
     """The rows whose keys occur in ``wanted``, however often they occur there."""
-    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
-
-
-def _rederive(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumns({key: F.col(key) + 0 for key in keys})
+    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi", hot)
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """Spread the rows of hot keys over many salts, and repeat their row of the table for each salt."""
+    # Salts are hashed to partitions, so it takes several per partition to fill these evenly.
+    n_salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)})")
+    # Unlike a random number, the input partition is the same when a lost task is run again.
+    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    return rows.withColumn("_salt", salt), table.withColumn("_salt", F.explode(all_salts))

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from secondsale.functions.actions import sums
 from secondsale.sources.scratch import materialize
 
-COPIES_PER_CHUNK = 10_000
-
 
 def _sliced(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number consecutive ranges of rows. Their bounds are sampled, so storing them pins them."""
@@ -51,13 +49,12 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], amo
     )
 
 
-def equal_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str], n_blocks: int) -> DataFrame:
+def equal_blocks(counted: DataFrame, by: Sequence[str], order: Sequence[str], n_blocks: int) -> DataFrame:
     """Cut each ordered group into consecutive blocks, as ``ntile`` does, numbered from 0.
 
-    Returns ``by``, ``order``, ``block`` and ``copies``, the number of such rows in that block.
-    Equal rows each take a place, so they may fall on both sides of a cut.
+    ``counted`` is unique in ``by`` and ``order``, and each row stands for ``copies`` equal ones. These
+    each take a place, so a row comes back once per ``block`` that it reaches, with its copies there.
     """
-    counted = rows.groupBy(*by, *order).agg(F.count("*").alias("copies"))
     end = F.col("running_copies")
     start = end - F.col("copies")
 
@@ -70,28 +67,12 @@ def equal_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[str], n_blo
     return (
         running_totals(counted, by, order, ["copies"])
         .withColumn("block", F.explode(F.lit(list(range(n_blocks)))))
-        .select(*by, *order, "block", overlap.alias("copies"))
+        .withColumn("copies", overlap)
+        .select(*counted.columns, "block")
         .where(F.col("copies") > 0)
     )
 
 
-def expand_copies(rows: DataFrame, keys: Sequence[str], n_partitions: int | None = None) -> DataFrame:
-    """Repeat each row ``copies`` times. A large count is shared out to many tasks in chunks.
-
-    ``keys`` identify the rows and decide their partition and order, whatever order they came in.
-    """
-    chunk_starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_PER_CHUNK).cast("long"))
-    in_chunk = F.least(F.col("copies") - F.col("_start"), F.lit(COPIES_PER_CHUNK)).cast("int")
-    chunk = [*keys, "_start"]
-    return (
-        rows.withColumn("_start", F.explode(chunk_starts))
-        .repartition(*([n_partitions, *chunk] if n_partitions else chunk))
-        .sortWithinPartitions(*chunk)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_chunk)))
-        .drop("copies", "_start", "_copy")
-    )
-
-
 def with_successor(rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the next greater value of ``column`` in the row's group, null for the group's last row.
 

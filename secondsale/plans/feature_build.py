@@ -1,9 +1,6 @@
 """The feature job: from log, profiles and pairs to stored feature tables, restartable by stage."""
 
-from __future__ import annotations
-
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -12,33 +9,34 @@ from secondsale.features.demographics import resolve_profiles
 from secondsale.features.history import label_pairs, log_before
 from secondsale.features.pairs import mark_candidates
 from secondsale.features.summary import LogSummary
-from secondsale.schema import FEATURES
+from secondsale.session import run_concurrently
 from secondsale.sources.folder import Folder
+from secondsale.sources.saved_tables import SavedTables, read_complete
 
 PURCHASES = "purchases"
 CATEGORY_FEATURES = "category_features"
+RESOLVED_PROFILES = "resolved_profiles"
+SELLER_FEATURES = "seller_features"
 SELLER_PAIR_FEATURES = "seller_pair_features"
 IMPUTED_DEMOGRAPHICS = "imputed_demographics"
 USER_FEATURES = "user_features"
 FEATURE_TABLE = "features"
-PROGRESS = "feature_progress"
 
 
 class FeatureBuild:
     """One run of the feature job. Asking for a table saves it, after the tables it is made from.
 
-    ========  ====================================================
+    ========  ======================================================================================
     Stage     Tables in the output folder
-    ========  ====================================================
-    category  ``purchases``, ``category_features``
-    seller    ``seller_pair_features``, ``imputed_demographics``
-    user      ``user_features``
-    final     ``features``
-    ========  ====================================================
-
-    A table is recorded as complete only after its write has ended. With ``resume``, which is for a
-    stopped run on the same inputs, recorded tables are read instead of computed. Without it, the
-    record is cleared first and every table is replaced.
+    ========  ======================================================================================
+    category  purchases, category_features
+    seller    resolved_profiles, seller_features, seller_pair_features, imputed_demographics
+    user      user_features
+    final     features
+    ========  ======================================================================================
+
+    With ``resume``, which is for a stopped run on the same inputs, the tables that it completed are
+    read instead of computed. Without it, every table is replaced.
     """
 
     def __init__(
@@ -51,65 +49,63 @@ class FeatureBuild:
         resume: bool = False,
     ) -> None:
         self._summary = summary
-        self._profiles = resolve_profiles(profiles)
+        self._profiles = profiles
         self._pairs = pairs
-        self._output = output
         self._purchases_only = purchases_only
-        progress = output.read_record(PROGRESS) if resume else None
-        reusable = progress is not None and progress["purchases_only"] == purchases_only
-        self._complete: list[str] = progress["complete"] if reusable else []
-        self._record_progress()
+        self._spark = output.spark
+        self._saved = SavedTables(output, {"purchases_only": purchases_only}, resume)
 
-    @cached_property
     def purchases(self) -> DataFrame:
-        return self._table(PURCHASES, lambda: mark_candidates(self._summary.purchases, self._pairs))
+        return self._saved.get(PURCHASES, lambda: mark_candidates(self._summary.purchases, self._pairs))
 
-    @cached_property
     def categories(self) -> DataFrame:
-        return self._table(CATEGORY_FEATURES, lambda: stages.category_features(self.purchases, self._summary.presence))
+        return self._saved.get(
+            CATEGORY_FEATURES, lambda: stages.category_features(self.purchases(), self._summary.presence)
+        )
+
+    def profiles(self) -> DataFrame:
+        return self._saved.get(RESOLVED_PROFILES, lambda: resolve_profiles(self._profiles))
+
+    def sellers(self) -> DataFrame:
+        return self._saved.get(
+            SELLER_FEATURES, lambda: stages.seller_features(self._summary.activity, self.purchases(), self.profiles())
+        )
 
-    @cached_property
     def seller_pairs(self) -> DataFrame:
         def compute() -> DataFrame:
-            return stages.seller_pair_features(
-                self._pairs,
-                self._summary.activity,
-                self.purchases,
-                self.categories,
-                self._profiles,
-                self._purchases_only,
-            )
-
-        return self._table(SELLER_PAIR_FEATURES, compute)
-
-    @cached_property
+            saved = self.purchases(), self.categories(), self.sellers()
+            return stages.seller_pair_features(self._pairs, self._summary.activity, *saved, self._purchases_only)
+
+        return self._saved.get(SELLER_PAIR_FEATURES, compute)
+
     def imputed(self) -> DataFrame:
-        return self._table(IMPUTED_DEMOGRAPHICS, lambda: stages.imputed_buyers(self.seller_pairs, self._profiles))
+        return self._saved.get(
+            IMPUTED_DEMOGRAPHICS, lambda: stages.imputed_buyers(self.purchases(), self.sellers(), self.profiles())
+        )
 
-    @cached_property
     def users(self) -> DataFrame:
-        def compute() -> DataFrame:
-            return stages.user_features(self._summary.activity, self.purchases, self.imputed, self._profiles)
+        return self._saved.get(
+            USER_FEATURES,
+            lambda: stages.user_features(self._summary.activity, self.purchases(), self.imputed(), self.profiles()),
+        )
 
-        return self._table(USER_FEATURES, compute)
+    def through_seller_stage(self) -> DataFrame:
+        """Save all tables of the category and seller stages, and return the seller and pair features."""
+        return self._after_shared_tables(self.seller_pairs, self.imputed)[0]
 
-    @cached_property
     def features(self) -> DataFrame:
         """The final table. Training and test pairs that were built together are stored apart."""
-        by_set = ["pair_set"] if "pair_set" in self._pairs.columns else []
-        table = self._table(FEATURE_TABLE, lambda: stages.assemble(self._pairs, self.users, self.seller_pairs), by_set)
-        return table.select(*self._pairs.columns, *FEATURES)
-
-    def _table(self, name: str, compute: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
-        if name in self._complete:
-            return self._output.read_table(name)
-        table = self._output.save(name, compute(), partition_by)
-        self._complete.append(name)
-        self._record_progress()
-        return table
+        return self._saved.get(
+            FEATURE_TABLE,
+            lambda: stages.assemble(self._pairs, *self._after_shared_tables(self.users, self.seller_pairs)),
+            partition_by=["pair_set"] if "pair_set" in self._pairs.columns else [],
+        )
 
-    def _record_progress(self) -> None:
-        self._output.write_record(PROGRESS, {"purchases_only": self._purchases_only, "complete": self._complete})
+    def _after_shared_tables(self, *tables: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Tables that don't depend on each other are built side by side."""
+        run_concurrently(self._spark, self.purchases, self.profiles)
+        run_concurrently(self._spark, self.categories, self.sellers)
+        return run_concurrently(self._spark, *tables)
 
 
 def build_features(
@@ -125,7 +121,7 @@ def build_features(
 
     Any table with ``user_id`` and ``seller_id`` will do for ``pairs``; its other columns pass through.
     """
-    return FeatureBuild(LogSummary.of(log), profiles, pairs, output, purchases_only, resume).features
+    return FeatureBuild(LogSummary.of(log), profiles, pairs, output, purchases_only, resume).features()
 
 
 def build_features_at(log: DataFrame, profiles: DataFrame, cutoff: int, output: Folder) -> DataFrame:
@@ -136,6 +132,4 @@ def build_features_at(log: DataFrame, profiles: DataFrame, cutoff: int, output:
 
 def read_features(output: Folder) -> DataFrame:
     """The final table of a run that has finished."""
-    if FEATURE_TABLE not in output.require_record(PROGRESS)["complete"]:
-        raise FileNotFoundError(f"The feature job in {output.path} has not finished")
-    return output.read_table(FEATURE_TABLE)
+    return read_complete(output, FEATURE_TABLE)

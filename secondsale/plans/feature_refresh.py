@@ -59,4 +59,4 @@ class FeatureStore:
                 return draft.read(name, addition[name].schema).drop("version")
 
             summary = LogSummary(*map_concurrently(self.folder.spark, append, addition))
-            return FeatureBuild(summary, profiles, pairs, draft.folder(TABLES)).features
+            return FeatureBuild(summary, profiles, pairs, draft.folder(TABLES)).features()

@@ -1,20 +1,21 @@
 """A stored table of what each user did at each seller, kept current batch by batch."""
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from secondsale.functions.actions import ACTION_COUNTS, is_action, is_purchase, sums
+from secondsale.functions.actions import ACTION_COUNTS, is_action, sums
 from secondsale.functions.days import day_set
 from secondsale.operators.joins import matching
-from secondsale.schema import CLICK, INITIAL_BATCH, PAIR
+from secondsale.schema import CLICK, INITIAL_BATCH, PAIR, PURCHASE
 from secondsale.sources.folder import Folder
 from secondsale.sources.keyed_table import KeyedTable
 from secondsale.sources.versions import batch_numbers
 
 COUNTS = [f"pair_{name}" for name in ACTION_COUNTS]
-DAY_SETS = ["pair_click_days", "pair_buy_days"]
+DAY_COUNTS = {"pair_click_days": CLICK, "pair_buy_days": PURCHASE}
 LATEST = ["last_batch", "last_day"]
 
 
@@ -31,17 +32,13 @@ class PairActivityTable:
         """Add one batch of log rows, for the pairs in ``only`` if given; False if it was merged before."""
         changes = log.groupBy(*PAIR).agg(
             *[F.count_if(is_action(code)).alias(name) for name, code in zip(COUNTS, ACTION_COUNTS.values())],
-            day_set(is_action(CLICK)).alias("pair_click_days"),
-            day_set(is_purchase()).alias("pair_buy_days"),
+            *_days_with_counts({name: day_set(is_action(code)) for name, code in DAY_COUNTS.items()}),
             F.lit(batch_no).alias("last_batch"),
             F.max("time_stamp").alias("last_day"),
         )
-        combine = [
-            *sums(COUNTS),
-            # A pair has at most two rows here, the stored one and its change.
-            *[F.array_union(F.first(name), F.last(name)).alias(name) for name in DAY_SETS],
-            *[F.max(name).alias(name) for name in LATEST],
-        ]
+        # A pair has at most two rows when it is combined, the stored one and its change.
+        all_days = {name: F.array_union(F.first(f"{name}_seen"), F.last(f"{name}_seen")) for name in DAY_COUNTS}
+        combine = [*sums(COUNTS), *_days_with_counts(all_days), *[F.max(name).alias(name) for name in LATEST]]
         wanted = changes if only is None else matching(changes, only, PAIR)
         return KeyedTable(self.folder, PAIR).merge(wanted, [batch_no], combine)
 
@@ -53,10 +50,11 @@ class PairActivityTable:
     def read(self) -> DataFrame:
         """Counts and distinct days per pair, its last day, and the last later batch that touched it."""
         stored = KeyedTable(self.folder, PAIR).read()
-        return stored.select(
-            *PAIR,
-            *COUNTS,
-            *[F.size(name).cast("long").alias(name) for name in DAY_SETS],
-            F.nullif("last_batch", F.lit(INITIAL_BATCH)).alias("last_batch"),
-            "last_day",
-        )
+        last_batch = F.nullif("last_batch", F.lit(INITIAL_BATCH)).alias("last_batch")
+        return stored.select(*PAIR, *COUNTS, *DAY_COUNTS, last_batch, "last_day")
+
+
+def _days_with_counts(day_sets: Mapping[str, Column]) -> Iterator[Column]:
+    for name, days in day_sets.items():
+        yield days.alias(f"{name}_seen")
+        yield F.size(days).cast("long").alias(name)

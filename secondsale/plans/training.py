@@ -3,12 +3,12 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondsale.evaluation.metrics import CONFUSION_COUNTS, auc, confusion_counts, stack_scores
+from secondsale.evaluation.metrics import CONFUSION_COUNTS, auc, confusion_counts, roc_curve, stack_scores
 from secondsale.functions.scores import blend
 from secondsale.learning.cross_validation import FoldModels, ModelShelf, cross_validate
 from secondsale.learning.ensemble import TRAINING_RECORD
@@ -21,6 +21,7 @@ from secondsale.sources.folder import Folder
 
 OUT_OF_FOLD_SCORES = "out_of_fold_scores"
 REPORT = "report"
+ROC_CURVES = "roc_curves"
 
 
 @dataclass(frozen=True)
@@ -37,22 +38,23 @@ class TrainingRun:
         scored = reduce(lambda rows, family: family.with_out_of_fold_score(rows), self.families, self.training.rows)
         return scored.drop("features").withColumn("score", blend(*[family.score_column for family in self.families]))
 
+    def roc_curves(self) -> DataFrame:
+        """Save and return the ROC curve of each model, and of the blend, on the fold that it left out."""
+        return self.output.save(ROC_CURVES, roc_curve(self._scores_by_model(), ["model", "fold"]))
+
     def report(self) -> DataFrame:
-        """Save the out-of-fold scores, then save and return the quality of each model and of the blend.
+        """Save and return the quality of each model and of the blend.
 
         AUC is measured on the fold that a model left out, confusion counts on the rows it trained on.
         """
-        scores = self.output.save(OUT_OF_FOLD_SCORES, self.out_of_fold_scores())
-        models = {family.name: family.score_column for family in self.families} | {"blend": "score"}
-        validated = auc(stack_scores(scores, ["fold", "label"], models).dropna(subset="score"), ["model", "fold"])
+        scores, validated = self._saved_scores, auc(self._scores_by_model(), ["model", "fold"])
         decisions = reduce(DataFrame.unionByName, [_training_decisions(scores, family) for family in self.families])
-        n_rows = sum(self.training.counts.values())
         n_pos = sum(count for (_, label), count in self.training.counts.items() if label == 1)
         n_valid = F.col("n_pos") + F.col("n_neg")
         report = validated.join(confusion_counts(decisions, ["model", "fold"]), ["model", "fold"], "left").select(
             "model",
             "fold",
-            (n_rows - n_valid).alias("n_train"),
+            (self.training.n_rows - n_valid).alias("n_train"),
             (n_pos - F.col("n_pos")).alias("n_train_pos"),
             n_valid.alias("n_valid"),
             "auc",
@@ -60,6 +62,14 @@ class TrainingRun:
         )
         return self.output.save(REPORT, report)
 
+    @cached_property
+    def _saved_scores(self) -> DataFrame:
+        return self.output.save(OUT_OF_FOLD_SCORES, self.out_of_fold_scores())
+
+    def _scores_by_model(self) -> DataFrame:
+        models = {family.name: family.score_column for family in self.families} | {"blend": "score"}
+        return stack_scores(self._saved_scores, ["fold", "label"], models).dropna(subset="score")
+
 
 def _training_decisions(scores: DataFrame, family: FoldModels) -> DataFrame:
     return scores.select(

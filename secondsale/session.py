@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every column expression takes seconds for plans this wide.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One feature build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 MAX_CONCURRENT_JOBS = 8

@@ -33,14 +33,16 @@ class Folder:
         writer.parquet((self / name).path)
 
     def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet((self / name).path)
+        if schema is None:
+            return self.spark.read.parquet((self / name).path)
+        stored = self.spark.read.schema(schema).parquet((self / name).path)
+        # Spark moves partition columns to the end.
+        return stored if stored.columns == schema.names else stored.select(*schema.names)
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back."""
         self.write_table(name, rows, partition_by)
-        stored = self.read_table(name, rows.schema)
-        return stored.select(*rows.columns) if partition_by else stored
+        return self.read_table(name, rows.schema)
 
     def write_record(self, name: str, record: dict[str, Any]) -> None:
         file_system, path = (self / f"{name}.json").locate()

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from secondsale.functions.actions import is_purchase, sums
+from secondsale.functions.actions import is_purchase
 from secondsale.schema import PAIR
 from secondsale.sources.folder import Folder
 from secondsale.sources.versions import latest_version, next_version
 from secondsale.streaming.changes import (
-    BEFORE,
     PURCHASE_MOMENTS,
-    before_and_after,
     bought_on_several_days,
     day_moments,
+    totals_before,
+    with_running_totals,
 )
 from secondsale.streaming.runner import start_stateful
 
@@ -26,7 +26,7 @@ def start_repeat_buyer_alerts(batches: DataFrame, output: Folder, available_now:
     Deliveries must land whole and in ascending order. Several may be waiting at once.
     """
     purchases = batches.where(is_purchase()).select(*PAIR, "batch_no", "time_stamp", F.lit(1).alias("buys"), *day_moments())
-    updates = before_and_after(purchases, PAIR, PURCHASE_MOMENTS).where(F.col("side") == BEFORE)
+    updates = with_running_totals(purchases, PAIR, PURCHASE_MOMENTS)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         current = latest_version(output)
@@ -53,7 +53,7 @@ def _new_alerts(batch: DataFrame) -> DataFrame:
     days_by_then = F.filter("arrivals", lambda seen: seen["batch_no"] <= alert_batch)["time_stamp"]
     return (
         batch.groupBy(*PAIR)
-        .agg(*sums(PURCHASE_MOMENTS), F.sort_array(F.collect_set(arrival)).alias("arrivals"))
+        .agg(*totals_before(PURCHASE_MOMENTS), F.sort_array(F.collect_set(arrival)).alias("arrivals"))
         .where(~bought_on_several_days())
         # All earlier purchases fell on one day, which is therefore their mean.
         .withColumn("known_day", F.coalesce(F.try_divide("day_sum", "buys").cast("int"), F.get("arrivals.time_stamp", 0)))

@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 
 from secondsale.functions.actions import is_purchase, sums
 
-AFTER, BEFORE = 1, -1
 PURCHASE_MOMENTS = ["buys", "day_sum", "day_square_sum"]
 
 
-def before_and_after(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """A stream whose micro-batches, summed by key and ``side``, give the totals before and after them.
+def with_running_totals(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """A stream of the rows themselves and, marked ``is_total``, the updated totals of the keys among them."""
+    totals = rows.groupBy(*keys).agg(*sums(amounts)).withColumn("is_total", F.lit(True))
+    return totals.unionByName(rows.withColumn("is_total", F.lit(False)), allowMissingColumns=True)
 
-    Only keys with new rows appear. The new rows keep their other columns, which are null elsewhere.
-    """
-    totals = rows.groupBy(*keys).agg(*sums(amounts)).withColumn("side", F.explode(F.lit([AFTER, BEFORE])))
-    taken_back = rows.withColumns({name: -F.col(name) for name in amounts}).withColumn("side", F.lit(BEFORE))
-    return totals.unionByName(taken_back, allowMissingColumns=True)
+
+def totals_after(amounts: Sequence[str]) -> list[Column]:
+    """Aggregates over one key in a micro-batch of ``with_running_totals``: its totals now."""
+    return [F.sum(F.when(F.col("is_total"), F.col(name))).alias(name) for name in amounts]
+
+
+def totals_before(amounts: Sequence[str]) -> list[Column]:
+    """Likewise, the key's totals without this micro-batch."""
+    return [F.sum(F.when(F.col("is_total"), F.col(name)).otherwise(-F.col(name))).alias(name) for name in amounts]
 
 
 def day_moments() -> list[Column]:

@@ -11,7 +11,14 @@ from secondsale.functions.actions import ACTION_COUNTS, action_flags, is_purchas
 from secondsale.sources.folder import Folder
 from secondsale.sources.keyed_table import KeyedTable
 from secondsale.sources.scratch import temporary_folder
-from secondsale.streaming.changes import PURCHASE_MOMENTS, before_and_after, bought_on_several_days, day_moments
+from secondsale.streaming.changes import (
+    PURCHASE_MOMENTS,
+    bought_on_several_days,
+    day_moments,
+    totals_after,
+    totals_before,
+    with_running_totals,
+)
 from secondsale.streaming.runner import start_stateful
 
 
@@ -34,15 +41,18 @@ class LiveTable:
         """Upsert the changed rows into ``output`` after each micro-batch, once even if it is replayed."""
         detail_keys, measures = [*self.keys, *self.details], self.measures()
         rows = self.contributions(log).select(*detail_keys, *self.amounts)
-        differences = [F.sum(F.col("side") * measure).alias(name) for name, measure in measures.items()]
+        after = F.struct(F.lit(1).alias("sign"), *totals_after(self.amounts))
+        before = F.struct(F.lit(-1).alias("sign"), *totals_before(self.amounts))
+        differences = [F.sum(F.col("sign") * measure).alias(name) for name, measure in measures.items()]
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            sides = batch.groupBy(*detail_keys, "side").agg(*sums(self.amounts))
+            details = batch.groupBy(*detail_keys).agg(F.array(after, before).alias("states"))
+            states = details.select(*detail_keys, F.inline("states"))
             with temporary_folder(output.spark) as work:
-                changes = work.save("changes", sides.groupBy(*self.keys).agg(*differences))
+                changes = work.save("changes", states.groupBy(*self.keys).agg(*differences))
                 KeyedTable(output, self.keys).merge_stored(changes, [batch_id], sums(measures))
 
-        return start_stateful(before_and_after(rows, detail_keys, self.amounts), upsert, output, available_now)
+        return start_stateful(with_running_totals(rows, detail_keys, self.amounts), upsert, output, available_now)
 
     def read(self, output: Folder) -> DataFrame:
         return KeyedTable(output, self.keys).read()

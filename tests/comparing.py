@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 TABLES = ("user_log", "log_batches", "user_info", "train_pairs", "test_pairs", "log_lines", "profile_lines", "pair_lines")
@@ -44,3 +45,26 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, rows = run_sql(data_dir, sql)
     assert result.dtypes == columns
     assert_rows(result, rows)
+
+
+def pairwise_auc(scores, labels) -> float:
+    """The AUC by its definition, from every combination of a positive and a negative row."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def logistic_fit(x: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
+    """Weights, then intercept, that minimise mean cross-entropy plus the penalty times the squared weights."""
+    design = np.column_stack([x, np.ones(len(x))])
+    ridge = np.diag([2 * penalty] * (design.shape[1] - 1) + [0])
+    weights = np.zeros(design.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-design @ weights))
+        hessian = (design.T * p * (1 - p)) @ design / len(x) + ridge
+        weights -= np.linalg.solve(hessian, design.T @ (p - targets) / len(x) + ridge @ weights)
+    return weights
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, which is the final one if the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -15,18 +15,25 @@ from secondsale.functions.days import is_repeat
 from secondsale.functions.scores import blend
 from secondsale.operators.joins import lookup
 from secondsale.schema import PAIR
+from secondsale.sources.scratch import materialize
 
 BASELINES = {"a": "a", "b": "b"}
 
 
-def habit_scores(log: DataFrame) -> DataFrame:
+def habit_scores(all_buyers: DataFrame) -> DataFrame:
     """Baseline ``a`` for every pair with a purchase."""
-    return buyers(purchase_rows(log)).select(*PAIR, (F.col("buys") / (F.col("buys") + 2)).alias("score"))
+    return all_buyers.select(*PAIR, (F.col("buys") / (F.col("buys") + 2)).alias("score"))
 
 
-def loyalty_scores(log: DataFrame) -> DataFrame:
+def loyalty_scores(all_buyers: DataFrame) -> DataFrame:
     """Baseline ``b`` for every seller with a buyer."""
-    return buyers(purchase_rows(log)).groupBy("seller_id").agg((F.count_if(is_repeat()) / F.count("*")).alias("score"))
+    return all_buyers.groupBy("seller_id").agg((F.count_if(is_repeat()) / F.count("*")).alias("score"))
+
+
+def baseline_scorers(log: DataFrame) -> dict[str, DataFrame]:
+    """The score tables of both baselines, from one pass over the log."""
+    all_buyers = materialize(buyers(purchase_rows(log)))
+    return {"a": habit_scores(all_buyers), "b": loyalty_scores(all_buyers)}
 
 
 def attach_scores(rows: DataFrame, scorers: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,8 +45,3 @@ def attach_scores(rows: DataFrame, scorers: Mapping[str, DataFrame]) -> DataFram
         keys = [column for column in scores.columns if column != "score"]
         rows = lookup(rows, scores.withColumnRenamed("score", name), keys)
     return rows.fillna(0.0, list(scorers)).withColumn("score", blend(*scorers))
-
-
-def with_baselines(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """Add ``a``, ``b`` and their blend ``score`` to rows that name a user and a seller."""
-    return attach_scores(rows, {"a": habit_scores(log), "b": loyalty_scores(log)})

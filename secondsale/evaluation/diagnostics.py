@@ -15,6 +15,7 @@ from secondsale.functions.vectors import feature_name
 from secondsale.learning.scaling import Scaler
 from secondsale.operators.ordered import running_totals
 from secondsale.schema import FEATURES
+from secondsale.sources.literal import literal_table
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
@@ -32,8 +33,8 @@ def _by_slot(features: DataFrame, keep: str) -> DataFrame:
 
 def _for_every_feature(measures: DataFrame) -> DataFrame:
     """Name the slots, and keep all features in the result even if the table had no rows."""
-    slots = measures.sparkSession.range(len(FEATURES), numPartitions=1).select(F.col("id").cast("int").alias("slot"))
-    return slots.select("slot", feature_name()).join(measures, "slot", "left")
+    slots = literal_table(measures.sparkSession, enumerate(FEATURES), "slot int, feature string")
+    return slots.join(measures, "slot", "left")
 
 
 def feature_auc(features: DataFrame) -> DataFrame:
@@ -82,14 +83,14 @@ def correlations(features: DataFrame) -> DataFrame:
     matrix = np.full((len(FEATURES), len(FEATURES)), np.nan)
     if features.count() > 1:
         # MLlib takes any variance below 1e-12 for none, and the shares of large categories are that small.
-        scaled = F.array(*map(Scaler.fit(features).scaled, FEATURES))
-        matrix = Correlation.corr(features.select(array_to_vector(scaled).alias("scaled")), "scaled").first()[0].toArray()
+        scaled = array_to_vector(F.array(*map(Scaler.fit(features).scaled, FEATURES)))
+        matrix = Correlation.corr(features.select(scaled.alias("scaled")), "scaled").first()[0].toArray()
     rows = [
         (a, b, FEATURES[a], FEATURES[b], None if np.isnan(matrix[a, b]) else float(np.clip(matrix[a, b], -1, 1)))
         for a, b in itertools.combinations(range(len(FEATURES)), 2)
     ]
-    return features.sparkSession.createDataFrame(
-        rows, "slot_a int, slot_b int, feature_a string, feature_b string, correlation double"
+    return literal_table(
+        features.sparkSession, rows, "slot_a int, slot_b int, feature_a string, feature_b string, correlation double"
     )
 
 

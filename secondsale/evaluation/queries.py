@@ -4,25 +4,34 @@ Those that judge scores use the training-free baselines ``a`` and ``b``; see ``b
 functions in ``metrics`` apply to the out-of-fold scores that a training run saves.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondsale.evaluation import diagnostics, metrics
-from secondsale.evaluation.baselines import BASELINES, attach_scores, habit_scores, with_baselines
+from secondsale.evaluation.baselines import BASELINES, attach_scores, baseline_scorers, habit_scores
+from secondsale.features.pairs import buyers
 from secondsale.features.queries import train_feature_table, train_test_feature_table
+from secondsale.features.summary import purchase_rows
 from secondsale.functions.scores import hard_label
 from secondsale.learning.calibration import calibrate_out_of_fold
 from secondsale.learning.folds import FOLD_KEYS, FOLDS, as_training_rows, counted_folds
 from secondsale.operators.copies import count_copies, expand_copies
 from secondsale.plans.scoring import deliver_predictions
 from secondsale.schema import PAIR
+from secondsale.session import run_concurrently
+from secondsale.sources.literal import literal_table
 from secondsale.sources.scratch import materialize, output_folder
 from secondsale.sources.tables import Marketplace
 
 
 def _scored_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Marketplace(spark, data_dir)
-    return with_baselines(counted_folds(market.train_pairs), market.log)
+    folds, scorers = run_concurrently(
+        spark, lambda: counted_folds(market.train_pairs), lambda: baseline_scorers(market.log)
+    )
+    return attach_scores(folds, scorers)
 
 
 def _scores_by_model(spark: SparkSession, data_dir: str, models: dict[str, str] = BASELINES) -> DataFrame:
@@ -31,7 +40,8 @@ def _scores_by_model(spark: SparkSession, data_dir: str, models: dict[str, str]
 
 def _blended_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Marketplace(spark, data_dir)
-    return with_baselines(count_copies(market.train_pairs), market.log).withColumn("model", F.lit("blend"))
+    scored = attach_scores(count_copies(market.train_pairs), baseline_scorers(market.log))
+    return scored.withColumn("model", F.lit("blend"))
 
 
 def roc_curve_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +84,7 @@ def training_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each baseline's right and wrong predictions on the rows that each fold leaves for training."""
     decisions = _scores_by_model(spark, data_dir).withColumn("predicted", hard_label(F.col("score")))
     by_own_fold = metrics.confusion_counts(decisions, ["model", "fold"])
-    every_model = (
-        spark.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(BASELINES))).alias("model"))
-        .withColumn("fold", F.explode(F.lit(list(FOLDS))))
-    )
+    every_model = literal_table(spark, itertools.product(BASELINES, FOLDS), "model string, fold int")
     return (
         as_training_rows(by_own_fold)
         .unionByName(every_model, allowMissingColumns=True)
@@ -106,15 +112,15 @@ def score_lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well baseline ``a`` ranks each seller's own customers, which a marketplace-wide AUC hides."""
     market = Marketplace(spark, data_dir)
-    scored = attach_scores(count_copies(market.train_pairs), {"a": habit_scores(market.log)})
+    scored = attach_scores(count_copies(market.train_pairs), {"a": habit_scores(buyers(purchase_rows(market.log)))})
     return metrics.auc(scored, ["seller_id"])
 
 
 def write_prediction_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver the prediction file from the blended baselines, for when no model has been trained yet."""
     market = Marketplace(spark, data_dir)
-    scores = with_baselines(market.test_pairs.select(*PAIR).distinct(), market.log).select(*PAIR, "score")
-    return deliver_predictions(market.test_pairs, scores, output_folder(spark, output_dir))
+    scored = attach_scores(market.test_pairs.select(*PAIR).distinct(), baseline_scorers(market.log))
+    return deliver_predictions(market.test_pairs, scored.select(*PAIR, "score"), output_folder(spark, output_dir))
 
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:

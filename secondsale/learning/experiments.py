@@ -17,6 +17,7 @@ from secondsale.learning.svm import KernelSvm
 from secondsale.operators.ordered import top_per_group
 from secondsale.schema import FEATURE_GROUPS
 from secondsale.session import map_concurrently
+from secondsale.sources.literal import literal_table
 from secondsale.sources.scratch import materialize
 
 COSTS = (1.0, 35.0)
@@ -32,7 +33,7 @@ def forest_importances(training: TrainingSet, forests: FoldModels) -> DataFrame:
             grown = isinstance(model, MllibModel)
             shares = model.fitted.featureImportances.toArray().tolist() if grown else itertools.repeat(0.0)
             rows += [(fold, *feature) for feature in zip(selector.slots, selector.kept, shares)]
-    table = training.rows.sparkSession.createDataFrame(rows, "fold int, slot int, feature string, importance double")
+    table = literal_table(training.rows.sparkSession, rows, "fold int, slot int, feature string, importance double")
     return top_per_group(table, ["fold"], [F.desc("importance"), "slot"], training.n_features)
 
 
@@ -52,7 +53,7 @@ def search_svm_settings(
     held_out = training.rows.where(F.col("fold") == fold)
     scored = reduce(lambda rows, svm: svm.with_mean_score(rows), trained, held_out)
     measured = auc(stack_scores(scored, ["label"], {svm.name: svm.score_column for svm in trained}), ["model"])
-    settings = spark.createDataFrame(grid, "setting int, model string, cost double, gamma double")
+    settings = literal_table(spark, grid, "setting int, model string, cost double, gamma double")
     results = materialize(settings.join(measured, "model", "left"))
     best = results.orderBy(F.desc_nulls_last("auc"), "setting").first().setting
     return results.select(
@@ -75,8 +76,8 @@ def ablate_feature_groups(
         left_out: [index for index, name in enumerate(names) if name not in group]
         for left_out, group in {"none": (), **groups}.items()
     }
-    variants = spark.createDataFrame(
-        [(left_out, len(indices)) for left_out, indices in remaining.items()], "left_out string, n_features int"
+    variants = literal_table(
+        spark, [(left_out, len(indices)) for left_out, indices in remaining.items()], "left_out string, n_features int"
     )
     if min(len(training.labels_in(fold)), len(training.labels_outside(fold))) < 2:
         return variants.withColumns(dict.fromkeys(["log_loss", "auc"], F.lit(None).cast("double")))

@@ -6,13 +6,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    ProbabilisticClassificationModel,
-    ProbabilisticClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml import PredictionModel, Predictor
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,24 +74,24 @@ class ConstantModel:
 
 @dataclass(frozen=True)
 class MllibModel:
-    fitted: ProbabilisticClassificationModel
+    fitted: PredictionModel
 
     @staticmethod
     def predict(models: Sequence[MllibModel], rows: DataFrame, prefix: str) -> tuple[DataFrame, list[Prediction]]:
         rows = rows.withColumn(f"{prefix}_vector", array_to_vector("features"))
         predictions = []
-        for index, model in enumerate(model.fitted for model in models):
-            columns = {
-                model.featuresCol: f"{prefix}_vector",
-                model.probabilityCol: f"{prefix}_{index}",
-                model.rawPredictionCol: "",
-                model.predictionCol: "",
-            }
-            rows = model.transform(rows, columns)
-            score = vector_to_array(f"{prefix}_{index}")[1]
+        for index, model in enumerate(models):
+            rows, score = model._apply(rows, f"{prefix}_vector", f"{prefix}_{index}")
             predictions.append(Prediction(score, hard_label(score)))
         return rows, predictions
 
+    def _apply(self, rows: DataFrame, vector: str, output: str) -> tuple[DataFrame, Column]:
+        model = self.fitted.copy().setFeaturesCol(vector)
+        if not model.hasParam("probabilityCol"):
+            return model.setPredictionCol(output).transform(rows), F.col(output)
+        model.setProbabilityCol(output).setRawPredictionCol("").setPredictionCol("")
+        return model.transform(rows), vector_to_array(output)[1]
+
     def save(self, folder: Folder) -> dict[str, Any]:
         self.fitted.write().overwrite().save((folder / "mllib").path)
         return {}
@@ -106,16 +103,16 @@ class MllibModel:
 
 @dataclass(frozen=True)
 class MllibLearner:
-    """Any MLlib classifier that gives probabilities. Its folds are fitted side by side."""
+    """Any MLlib classifier that gives probabilities, or regressor that averages labels. Folds are fitted at once."""
 
     name: str
-    classifier: ProbabilisticClassifier
+    estimator: Predictor
     score_without_rows: float | None = UNDECIDED
 
     @property
     def settings(self) -> dict[str, Any]:
-        values = {param.name: str(value) for param, value in self.classifier.extractParamMap().items()}
-        return {"classifier": type(self.classifier).__name__, **values}
+        values = {param.name: str(value) for param, value in self.estimator.extractParamMap().items()}
+        return {"estimator": type(self.estimator).__name__, **values}
 
     def fit(self, training: TrainingSet, folds: Sequence[int], done: Callable[[int, Model], None]) -> None:
         def fit_fold(fold: int) -> None:
@@ -124,21 +121,26 @@ class MllibLearner:
         map_concurrently(training.rows.sparkSession, fit_fold, folds)
 
     def fit_rows(self, rows: DataFrame) -> MllibModel:
-        return MllibModel(self.classifier.copy().fit(rows.select("label", array_to_vector("features").alias("features"))))
+        vectors = rows.select("label", array_to_vector("features").alias("features"))
+        return MllibModel(self.estimator.copy().fit(vectors))
+
 
+def random_forest(n_trees: int = 60, max_depth: int = 7, min_leaf_rows: int = 20, seed: int = SEED) -> MllibLearner:
+    """Bootstrapped Gini trees, whose mean leaf share of label 1 is the probability.
 
-def random_forest(n_trees: int = 60, max_depth: int = 8, min_leaf_rows: int = 20, seed: int = SEED) -> MllibLearner:
-    """Bootstrapped Gini trees. Limits on depth and leaf size keep the models small and their leaves calibrated."""
-    classifier = RandomForestClassifier(
+    On 0/1 labels the Gini impurity is exactly twice the variance, so MLlib's regressor grows the
+    same trees as its classifier. The classifier, though, then merges all sibling leaves with the
+    same majority. When few buyers return, that is nearly every leaf, and the ranking is lost.
+    """
+    forest = RandomForestRegressor(
         numTrees=n_trees,
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf_rows,
-        impurity="gini",
         featureSubsetStrategy="sqrt",
         bootstrap=True,
         seed=seed,
     )
-    return MllibLearner("forest", classifier)
+    return MllibLearner("forest", forest)
 
 
 def logistic_regression(penalty: float = 0.005) -> MllibLearner:

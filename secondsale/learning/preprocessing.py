@@ -35,7 +35,8 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, features: DataFrame, k: int = N_SELECTED) -> Preprocessor:
-        return cls(*run_concurrently(features.sparkSession, lambda: Selector.fit(features, k), lambda: Scaler.fit(features)))
+        spark = features.sparkSession
+        return cls(*run_concurrently(spark, lambda: Selector.fit(features, k), lambda: Scaler.fit(features)))
 
     @classmethod
     def load(cls, folder: Folder) -> Preprocessor:

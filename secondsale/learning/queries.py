@@ -57,7 +57,8 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each training pair's 31 features as one MLlib vector, and list the vectors' elements."""
     features, output = _training_features(spark, data_dir, output_dir)
-    vectors = output.save("feature_vectors", features.select(*PAIR, "label", array_to_vector(feature_array()).alias("features")))
+    vector = array_to_vector(feature_array()).alias("features")
+    vectors = output.save("feature_vectors", features.select(*PAIR, "label", vector))
     return vectors.select(*PAIR, "label", F.posexplode(vector_to_array("features")).alias("slot", "feature_value"))
 
 
@@ -151,7 +152,9 @@ def ensemble_roc_curves(spark: SparkSession, data_dir: str, output_dir: str | No
     return workflow.train_on_saved_features(output).roc_curves()
 
 
-def resume_training(spark: SparkSession, data_dir: str, output_dir: str | None = None, first_fits: int = 7) -> DataFrame:
+def resume_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_fits: int = 7
+) -> DataFrame:
     """Train in two sittings, and show that the second reuses the first one's models with their AUC unchanged."""
     _, output = _training_features(spark, data_dir, output_dir)
     first = workflow.train_on_saved_features(output, max_fits=first_fits).report()

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secondsale.functions.vectors import feature_name, model_value
 from secondsale.learning.folds import FOLDS, NO_FOLD, as_training_rows
 from secondsale.schema import FEATURES
 from secondsale.sources.folder import Folder
+from secondsale.sources.literal import literal_table
 
 N_SELECTED = 23
 
@@ -53,12 +54,7 @@ def _label_totals(folded: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _ranked(totals: DataFrame, folds: Sequence[int], names: Sequence[str]) -> DataFrame:
     # Zero totals keep every fold and feature in the result, even without rows.
-    zeros = totals.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(folds))).alias("fold"),
-        F.lit(0).alias("label"),
-        F.lit(0).alias("n_rows"),
-        F.array_repeat(F.lit(0.0), len(names)).alias("amounts"),
-    )
+    zeros = literal_table(totals.sparkSession, [(fold, 0, 0, [0.0] * len(names)) for fold in folds], totals.schema)
     sums = (
         totals.unionByName(zeros)
         .select("fold", "label", "n_rows", F.posexplode("amounts").alias("slot", "amount"))
@@ -73,7 +69,7 @@ def _ranked(totals: DataFrame, folds: Sequence[int], names: Sequence[str]) -> Da
     )
     total, n_rows = F.col("sum_label_0") + F.col("sum_label_1"), F.col("rows_label_0") + F.col("rows_label_1")
 
-    def term(label: int):
+    def term(label: int) -> Column:
         rows = F.col(f"rows_label_{label}")
         expected = total * rows / n_rows
         departure = (F.col(f"sum_label_{label}") - expected) ** 2 / expected

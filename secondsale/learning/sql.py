@@ -18,7 +18,8 @@ def by_slot(features: str) -> str:
 def _ranked_scores(values: str, group: str = "0") -> str:
     return f"""(
     WITH observed AS (
-        SELECT {group} AS grouped, slot, feature, label, fsum(value) AS amount, count(*) AS n FROM {values} GROUP BY ALL),
+        SELECT {group} AS grouped, slot, feature, label, fsum(value) AS amount, count(*) AS n
+        FROM {values} GROUP BY ALL),
     compared AS (
         SELECT *, sum(amount) OVER feature * n / sum(n) OVER feature AS expected
         FROM observed WINDOW feature AS (PARTITION BY grouped, slot)),

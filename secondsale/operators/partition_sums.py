@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-FAN_IN = 32
+FAN_IN = 16
 
 
-def sum_statistics(rows: DataFrame, statistics: Callable[[pa.RecordBatch], np.ndarray], n_partitions: int) -> np.ndarray:
+def sum_statistics(
+    rows: DataFrame, statistics: Callable[[pa.RecordBatch], np.ndarray], n_partitions: int
+) -> np.ndarray:
     """Add up ``statistics(batch)``, a flat array of fixed length, over the rows' Arrow batches.
 
     Each task yields one sum. These are combined in a tree of tasks until at most about ``FAN_IN``

@@ -23,7 +23,9 @@ from secondsale.sources.folder import Folder
 LOADED, FEATURES, MODELS, SCORES = "loaded", "features", "models", "scores"
 
 
-def extract_features(export_dir: str, output: Folder, *, purchases_only: bool = False, resume: bool = False) -> DataFrame:
+def extract_features(
+    export_dir: str, output: Folder, *, purchases_only: bool = False, resume: bool = False
+) -> DataFrame:
     """Load an export's CSV files and build the features of its training and test pairs together."""
     log, profiles, train_pairs, test_pairs = load_tables(export_dir, output / LOADED)
     pairs = combine_pair_sets(train_pairs, test_pairs)

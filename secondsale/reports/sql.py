@@ -10,7 +10,8 @@ _FLAWS = {
     "item_at_several_sellers": "SELECT item_id FROM user_log GROUP BY ALL HAVING count(DISTINCT seller_id) > 1",
     "user_without_profile": "SELECT user_id FROM user_log EXCEPT SELECT user_id FROM user_info",
     "profile_conflict": """
-        SELECT user_id FROM user_info GROUP BY ALL HAVING count(DISTINCT age_range) > 1 OR count(DISTINCT gender) > 1""",
+        SELECT user_id FROM user_info GROUP BY ALL
+        HAVING count(DISTINCT age_range) > 1 OR count(DISTINCT gender) > 1""",
     "train_pair_repeated": f"{_PAIRS} train_pairs GROUP BY ALL HAVING count(*) > 1",
     "test_pair_repeated": f"{_PAIRS} test_pairs GROUP BY ALL HAVING count(*) > 1",
     "train_label_conflict": f"{_PAIRS} train_pairs GROUP BY ALL HAVING count(DISTINCT label) > 1",
@@ -33,7 +34,8 @@ TOP_ITEMS_PER_CATEGORY = f"""
         SELECT cat_id, seller_id, item_id, user_id, count(*) AS n, count(DISTINCT time_stamp) AS days
         FROM {_BUYS} GROUP BY ALL),
     listings AS (
-        SELECT cat_id, seller_id, item_id, sum(n)::BIGINT AS item_sales, count(*) FILTER (days > 1) AS item_repeat_buyers
+        SELECT cat_id, seller_id, item_id,
+            sum(n)::BIGINT AS item_sales, count(*) FILTER (days > 1) AS item_repeat_buyers
         FROM by_buyer GROUP BY ALL)
     SELECT cat_id, row_number() OVER (PARTITION BY cat_id ORDER BY item_sales DESC, seller_id, item_id)::INT AS place,
         seller_id, item_id, item_sales, item_repeat_buyers,
@@ -57,7 +59,8 @@ SELLER_ACTION_CONVERSION = f"""
         SELECT user_id, seller_id, action_type, min(time_stamp) AS first_day
         FROM user_log WHERE action_type IN (0, 1, 3) GROUP BY ALL),
     outcomes AS (
-        SELECT user_id, seller_id, leads.action_type, count(DISTINCT time_stamp) FILTER (time_stamp >= first_day) AS days
+        SELECT user_id, seller_id, leads.action_type,
+            count(DISTINCT time_stamp) FILTER (time_stamp >= first_day) AS days
         FROM leads LEFT JOIN {_BUYS} USING (user_id, seller_id) GROUP BY ALL)
     SELECT seller_id, action_type, count(*) AS n_users, count(*) FILTER (days > 0) AS n_buyers,
         count(*) FILTER (days > 1) AS n_repeat_buyers, n_buyers / n_users AS conversion_rate

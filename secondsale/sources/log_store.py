@@ -8,7 +8,7 @@ Parquet row groups whose key range excludes it.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +48,7 @@ class LogStore:
     def replace(self, log: DataFrame) -> None:
         """Start over with this log as the only batch. The former content stays readable until then."""
         with next_version(latest_version(self.folder).emptied(), [INITIAL_BATCH]) as draft:
-            self._write(draft, log, INITIAL_BATCH)
+            self._write(draft, log.withColumn("batch_no", F.lit(INITIAL_BATCH)))
 
     def append(self, log: DataFrame, batch_no: int, alongside: Mapping[str, DataFrame] | None = None) -> bool:
         """Add a batch without touching earlier rows; return False if it is there already.
@@ -61,7 +61,7 @@ class LogStore:
         if current.n_parts and (stored := LogStore.open(self.folder)) != self:
             raise ValueError(f"{self.folder.path} is stored by {stored.key} in {stored.n_buckets} buckets")
         with next_version(current, [batch_no]) as draft:
-            self._write(draft, log, batch_no)
+            self._write(draft, log.withColumn("batch_no", F.lit(batch_no)))
             for table, rows in (alongside or {}).items():
                 draft.write(table, rows)
         return True
@@ -71,6 +71,18 @@ class LogStore:
         offered = batch_numbers(batches)
         return [number for number in offered if self.append(batches.where(F.col("batch_no") == number), number)]
 
+    def compact(self, n_buckets: int | None = None, alongside: Sequence[str] = ()) -> LogStore:
+        """Rewrite the files of many appends as few, in more buckets if need be, and return the store as it is then.
+
+        ``alongside`` names the further tables that were appended with the batches and are to be kept.
+        """
+        current, compacted = latest_version(self.folder), LogStore(self.folder, self.key, n_buckets or self.n_buckets)
+        with next_version(current, [], replace=True) as draft:
+            compacted._write(draft, self.read())
+            for table in alongside:
+                draft.write(table, current.read(table).drop("version"))
+        return compacted
+
     def read(self) -> DataFrame:
         """All rows, with the ``batch_no`` under which each arrived."""
         return self._rows().select(*BATCH_SCHEMA.fieldNames())
@@ -82,18 +94,20 @@ class LogStore:
         return in_bucket.where(F.col(self.key) == wanted).select(*LOG_COLUMNS)
 
     def _rows(self) -> DataFrame:
-        return latest_version(self.folder).read(ROWS, STORED_SCHEMA)
+        version = latest_version(self.folder)
+        if not version.n_parts:
+            return self.folder.spark.createDataFrame([], STORED_SCHEMA)
+        return version.read(ROWS, STORED_SCHEMA)
 
     def _bucket(self, value: Column) -> Column:
         return F.pmod(F.xxhash64(value), F.lit(self.n_buckets)).cast("int")
 
-    def _write(self, draft: Version, log: DataFrame, batch_no: int) -> None:
+    def _write(self, draft: Version, rows: DataFrame) -> None:
         if draft.n_parts == 1:
             (self.folder / LAYOUT).write_record(str(draft.base), {"key": self.key, "n_buckets": self.n_buckets})
-        rows = log.withColumn("batch_no", F.lit(batch_no)).to(BATCH_SCHEMA)
+        bucketed = rows.to(BATCH_SCHEMA).withColumn("bucket", self._bucket(F.col(self.key)))
         # Unlike repartition, rebalance lets Spark cut a hot key's bucket into many tasks.
-        grouped = rows.withColumn("bucket", self._bucket(F.col(self.key))).hint("rebalance", "bucket")
-        draft.write(ROWS, grouped.sortWithinPartitions("bucket", self.key), ["bucket"])
+        draft.write(ROWS, bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.key), ["bucket"])
 
 
 def split_log(log: DataFrame, output: Folder, n_buckets: int | None = None) -> dict[str, LogStore]:

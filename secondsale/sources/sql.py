@@ -46,9 +46,11 @@ LOG_COUNTS_BY_KEY = " UNION ALL ".join(
     for key in ("user_id", "cat_id", "seller_id")
 )
 
+_SLICES = {"user": "user_id", "category": "cat_id", "seller": "seller_id", "pair": "user_id, seller_id"}
+
 BUSIEST_KEY_SLICES = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS slice_name, user_log.* FROM user_log
     SEMI JOIN (SELECT {keys} FROM user_log GROUP BY ALL ORDER BY count(*) DESC, {keys} LIMIT 1) USING ({keys})"""
-    for name, keys in (("user", "user_id"), ("category", "cat_id"), ("seller", "seller_id"), ("pair", "user_id, seller_id"))
+    for name, keys in _SLICES.items()
 )

@@ -3,6 +3,9 @@
 An update writes below ``<table>/version=<n>`` and then records ``_commits/<n>.json``. Readers
 follow the newest record, so files from an update that was stopped stay invisible until its retry
 overwrites them. A folder takes one writer at a time, and any number of readers.
+
+Nothing is deleted, since a reader may still be at work on a former version. Folders numbered below
+the ``base`` in the newest record are no longer part of the table, and are left to a retention rule.
 """
 
 from __future__ import annotations

@@ -25,7 +25,9 @@ def start_repeat_buyer_alerts(batches: DataFrame, output: Folder, available_now:
 
     Deliveries must land whole and in ascending order. Several may be waiting at once.
     """
-    purchases = batches.where(is_purchase()).select(*PAIR, "batch_no", "time_stamp", F.lit(1).alias("buys"), *day_moments())
+    purchases = batches.where(is_purchase()).select(
+        *PAIR, "batch_no", "time_stamp", F.lit(1).alias("buys"), *day_moments()
+    )
     updates = with_running_totals(purchases, PAIR, PURCHASE_MOMENTS)
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -48,6 +50,8 @@ def read_alerts(output: Folder) -> DataFrame:
 def _new_alerts(batch: DataFrame) -> DataFrame:
     # The calendar and the number of waiting deliveries bound a pair's arrivals.
     arrival = F.when(F.col("batch_no").isNotNull(), F.struct("batch_no", "time_stamp"))
+    # Where all earlier purchases fell on one day, that day is their mean.
+    earlier_day = F.try_divide("day_sum", "buys").cast("int")
     known_day, alert_batch = F.col("known_day"), F.col("alert_batch")
     other_days = F.filter("arrivals", lambda seen: seen["time_stamp"] != known_day)
     days_by_then = F.filter("arrivals", lambda seen: seen["batch_no"] <= alert_batch)["time_stamp"]
@@ -55,8 +59,7 @@ def _new_alerts(batch: DataFrame) -> DataFrame:
         batch.groupBy(*PAIR)
         .agg(*totals_before(PURCHASE_MOMENTS), F.sort_array(F.collect_set(arrival)).alias("arrivals"))
         .where(~bought_on_several_days())
-        # All earlier purchases fell on one day, which is therefore their mean.
-        .withColumn("known_day", F.coalesce(F.try_divide("day_sum", "buys").cast("int"), F.get("arrivals.time_stamp", 0)))
+        .withColumn("known_day", F.coalesce(earlier_day, F.get("arrivals.time_stamp", 0)))
         .withColumn("alert_batch", F.get(other_days, 0)["batch_no"])
         .where(alert_batch.isNotNull())
         .withColumn("days", F.sort_array(F.array_union(days_by_then, F.array(known_day))))

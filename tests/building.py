@@ -6,14 +6,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from secondsale import schema
 from secondsale.sources.folder import Folder
+from secondsale.sources.literal import arrow_table
 from secondsale.streaming.runner import watch
 
 SCHEMAS = {
@@ -27,26 +26,18 @@ SCHEMAS = {
     "pair_lines": schema.PAIR_LINE_SCHEMA,
 }
 
-REMARKS = [None, "", "NULL", "a,b", 'said "no"', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "  padded ", "é券", "x" * 5000]
+REMARKS = [None, "", "NULL", "a,b", 'said "no"', "back\\slash\\", '\\"', "two\nlines", "cr\rlf\r\n", "  padded "]
+REMARKS += ["lone\rreturn", "é券", "x" * 5000]
 
 # Deliberately damaged field values, and sound ones in unusual dress.
-ODD_FIELDS = ["", " ", '""', '"', '" 1 "', ' "1"', "1.0", "1.5", "1.", ".0", "-1", "+1", "01", "4", "n/a", "１", "1\t", "1 "]
-ODD_FIELDS += ["9" * 9, "9" * 10, "9" * 18, "9" * 19, "0" * 9 + "1", "1.0.0", "1 1", '""1""']
+ODD_FIELDS = ["", " ", '""', '"', '" 1 "', ' "1"', '""1""', "1.0", "1.5", "1.", ".0", "1.0.0", "-1", "+1", "01", "4"]
+ODD_FIELDS += ["n/a", "１", "1 1", "1\t", "1\u2028", "9" * 9, "9" * 10, "9" * 18, "9" * 19, "0" * 9 + "1"]
 
 
 def action(user: int, seller: int, day: int, kind: int = schema.PURCHASE, item: int = 1, category: int = 1) -> tuple:
     return user, item, category, seller, None, day, kind
 
 
-def arrow_table(rows: Sequence[tuple], columns: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
-
-
-def table(spark: SparkSession, rows: Sequence[tuple], columns: StructType | str) -> DataFrame:
-    columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    return spark.createDataFrame(arrow_table(rows, columns), columns)
-
-
 def write_marketplace(path: Path, **tables: Sequence[tuple]) -> str:
     """Write a data folder. Tables that aren't given are empty."""
     path.mkdir(exist_ok=True)
@@ -99,7 +90,8 @@ def write_odd_marketplace(path: Path) -> str:
     log = random_actions(chance, 600)
     log += [action(3, 200, 501, schema.CLICK, category=9), action(50, 201, 501), action(50, 201, 502)]
     profiles = [
-        (chance.choice([*USERS[3:], 77]), chance.choice([None, 0, 1, 2]), chance.choice([None, 0, 1])) for _ in range(50)
+        (chance.choice([*USERS[3:], 77]), chance.choice([None, 0, 1, 2]), chance.choice([None, 0, 1]))
+        for _ in range(50)
     ]
 
     def pair() -> tuple[int, int]:
@@ -120,7 +112,7 @@ def write_odd_marketplace(path: Path) -> str:
         test_pairs=test,
         log_lines=numbered(1, log[:500]) + numbered(2, log[500:]),
         profile_lines=numbered(1, profiles),
-        pair_lines=numbered(1, train, "train") + numbered(2, [(user, seller, None) for user, seller, _ in test], "test"),
+        pair_lines=numbered(1, train, "train") + numbered(2, [(*row[:2], None) for row in test], "test"),
     )
 
 

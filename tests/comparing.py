@@ -7,14 +7,15 @@ import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
-TABLES = ("user_log", "log_batches", "user_info", "train_pairs", "test_pairs", "log_lines", "profile_lines", "pair_lines")
+from tests.building import SCHEMAS
+
 SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean"}
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows that the SQL gives over a data folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(sql)
@@ -34,11 +35,13 @@ def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
         for rows in (actual, expected)
     )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+    def same(a, b) -> bool:
+        are_doubles = isinstance(a, float) and b is not None
+        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) if are_doubles else a == b
+
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(
-            math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) if isinstance(a, float) and b is not None else a == b
-            for a, b in zip(got, wanted)
-        ), f"{got} instead of {wanted}"
+        assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} instead of {wanted}"
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:

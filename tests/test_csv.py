@@ -15,8 +15,9 @@ from secondsale.plans.scoring import deliver_predictions
 from secondsale.schema import TEST_PAIR_SCHEMA
 from secondsale.sources import csv_lines
 from secondsale.sources.csv_files import QUARANTINE, load_table
+from secondsale.sources.literal import literal_table
 from secondsale.sources.prediction_file import PREDICTION_FILE
-from tests.building import ODD_FIELDS, REMARKS, settings, table
+from tests.building import ODD_FIELDS, REMARKS, settings
 from tests.comparing import assert_rows
 
 # Per layout: most digits by position, required positions, and the test of its codes.
@@ -44,7 +45,7 @@ def judge_by_hand(line: str, kind: str) -> tuple | str:
 
 def assert_judged_as_by_hand(spark, lines: list[str], kind: str) -> None:
     layout, line = RULES[kind][0], F.col("line")
-    verdicts = table(spark, [(text,) for text in lines], "line string").select(
+    verdicts = literal_table(spark, [(text,) for text in lines], "line string").select(
         line, F.when(layout.is_good(line), layout.values(line)), layout.reason(line)
     )
     for text, values, reason in verdicts.collect():
@@ -72,7 +73,7 @@ def test_random_lines(spark, lines):
 def test_line_one_is_skipped_whatever_it_says_and_bad_lines_keep_their_place(spark, tmp_path, folder):
     export = tmp_path / "export" / "profiles"
     (export / "nested").mkdir(parents=True)
-    long_file = ["﻿id,age,gender", *[f"{user},1,0" if user % 97 else f"{user},x,0" for user in range(2, 2000)]]
+    long_file = ["\ufeffid,age,gender", *[f"{user},1,0" if user % 97 else f"{user},x,0" for user in range(2, 2000)]]
     (export / "long.csv").write_text("\n".join(long_file), encoding="utf-8")
     (export / "headless.csv").write_bytes(b"5000,1,1\r\n5001,,\r\n\r\nid,age,gender\r\n5001,,\r\n")
     (export / "nested" / "blank_first.csv").write_text("\n6000,3.0,0\n  \n")
@@ -105,8 +106,8 @@ def test_a_rerun_replaces_table_and_quarantine(tmp_path, folder):
 
 
 def test_the_prediction_file_keeps_remarks_and_is_replaced_by_a_rerun(spark, folder):
-    pairs = table(spark, [(1, 1, remark) for remark in REMARKS] + [(2, 1, "#")], TEST_PAIR_SCHEMA)
-    scores = table(spark, [(2, 1, 0.75), (1, 1, 0.5)], "user_id long, seller_id long, score double")
+    pairs = literal_table(spark, [(1, 1, remark) for remark in REMARKS] + [(2, 1, "#")], TEST_PAIR_SCHEMA)
+    scores = literal_table(spark, [(2, 1, 0.75), (1, 1, 0.5)], "user_id long, seller_id long, score double")
     for _ in range(2):
         predictions = deliver_predictions(pairs, scores, folder)
     assert_rows(predictions, [(1, 1, remark, 0.5, 0) for remark in REMARKS] + [(2, 1, "#", 0.75, 1)])

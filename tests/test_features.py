@@ -9,7 +9,8 @@ from secondsale.plans import feature_build
 from secondsale.plans.feature_build import build_features, build_features_at, read_features
 from secondsale.plans.feature_refresh import FeatureStore
 from secondsale.schema import BATCH_SCHEMA, FEATURES, LOG_SCHEMA, PAIR, PROFILE_SCHEMA, TRAIN_PAIR_SCHEMA
-from tests.building import Stopped, WatchedFolder, action, table
+from secondsale.sources.literal import literal_table
+from tests.building import Stopped, WatchedFolder, action
 from tests.comparing import assert_rows
 
 LOG = [
@@ -80,11 +81,15 @@ def expected(**changed):
 
 @pytest.fixture
 def inputs(spark):
-    return table(spark, LOG, LOG_SCHEMA), table(spark, PROFILES, PROFILE_SCHEMA), table(spark, PAIRS, TRAIN_PAIR_SCHEMA)
+    return (
+        literal_table(spark, LOG, LOG_SCHEMA),
+        literal_table(spark, PROFILES, PROFILE_SCHEMA),
+        literal_table(spark, PAIRS, TRAIN_PAIR_SCHEMA),
+    )
 
 
 def test_features_equal_those_worked_out_by_hand_in_any_row_order(spark, inputs, folder):
-    shuffled = table(spark, random.Random(1).sample(LOG, len(LOG)), LOG_SCHEMA).repartition(5)
+    shuffled = literal_table(spark, random.Random(1).sample(LOG, len(LOG)), LOG_SCHEMA).repartition(5)
     features = build_features(shuffled, *inputs[1:], folder)
     assert features.columns == [*PAIR, "label", *BY_HAND]
     assert_rows(features, expected())
@@ -128,9 +133,9 @@ def test_a_resumed_run_never_reuses_tables_of_the_run_before_the_stopped_one(spa
 
 def test_a_refresh_survives_a_stop_and_counts_each_batch_once(spark, inputs, folder):
     _, profiles, pairs = inputs
-    batches = table(spark, [(1 + index % 2, *row) for index, row in enumerate(LOG[1::2])], BATCH_SCHEMA)
+    batches = literal_table(spark, [(1 + index % 2, *row) for index, row in enumerate(LOG[1::2])], BATCH_SCHEMA)
     store = FeatureStore(folder)
-    before = store.build(table(spark, LOG[::2], LOG_SCHEMA), profiles, pairs).collect()
+    before = store.build(literal_table(spark, LOG[::2], LOG_SCHEMA), profiles, pairs).collect()
 
     with pytest.raises(Stopped):
         FeatureStore(WatchedFolder(spark, folder.path, feature_build.PURCHASES)).refresh(batches, profiles, pairs)
@@ -145,7 +150,7 @@ def test_a_refresh_survives_a_stop_and_counts_each_batch_once(spark, inputs, fol
 
 def test_rows_from_the_cutoff_on_decide_labels_but_no_feature(spark, inputs, folder):
     log, profiles, _ = inputs
-    other_future = log.where(F.col("time_stamp") < 1111).union(table(spark, [action(2, 20, 1111)], LOG_SCHEMA))
+    other_future = log.where(F.col("time_stamp") < 1111).union(literal_table(spark, [action(2, 20, 1111)], LOG_SCHEMA))
     actual = build_features_at(log, profiles, 1111, folder / "actual")
     other = build_features_at(other_future, profiles, 1111, folder / "other")
     assert_rows(actual.select(*PAIR, "label"), [(1, 10, 1), (2, 20, 0), (3, 10, 1)])

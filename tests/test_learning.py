@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from secondsale.learning import experiments
 from secondsale.learning.cross_validation import ModelShelf, cross_validate
@@ -17,7 +17,7 @@ from secondsale.learning.selection import Selector, chi2_scores
 from secondsale.learning.svm import KernelSvm
 from secondsale.schema import FEATURE_GROUPS, FEATURES, PAIR, TRAIN_PAIR_SCHEMA
 from secondsale.sources.folder import Folder
-from tests.building import table
+from secondsale.sources.literal import literal_table
 from tests.comparing import assert_rows, logistic_fit, pairwise_auc
 
 NAMES = ["rising", "constant", "empty", "twin"]
@@ -26,12 +26,12 @@ NAMES = ["rising", "constant", "empty", "twin"]
 @pytest.fixture
 def four_features(spark):
     rows = [(label, value, 0.1, None, value) for label, value in zip([0, 0, 1, 1], [1, 1, 4, 6])]
-    return table(spark, rows, "label int, rising long, constant double, empty int, twin long")
+    return literal_table(spark, rows, "label int, rising long, constant double, empty int, twin long")
 
 
 def training_set(spark, points: np.ndarray, labels, folds) -> TrainingSet:
     names = tuple(f"x{index}" for index in range(points.shape[1]))
-    rows = table(spark, list(zip(labels, folds, points.tolist())), "label int, fold int, features array<double>")
+    rows = literal_table(spark, zip(labels, folds, points.tolist()), "label int, fold int, features array<double>")
     return TrainingSet(Preprocessor(Selector(names), Scaler({}, {})), rows.coalesce(2))
 
 
@@ -46,7 +46,8 @@ def rings(spark) -> TrainingSet:
 
 @pytest.fixture(scope="module")
 def all_features(spark, medium_features, tmp_path_factory) -> TrainingSet:
-    return TrainingSet.prepare(medium_features, Folder(spark, str(tmp_path_factory.mktemp("training"))), k=len(FEATURES))
+    output = Folder(spark, str(tmp_path_factory.mktemp("training")))
+    return TrainingSet.prepare(medium_features, output, k=len(FEATURES))
 
 
 def test_chi2_counts_amounts_and_ranks_ties_by_the_later_slot(four_features):
@@ -77,7 +78,7 @@ def test_a_saved_scaler_uses_the_population_deviation_and_zeroes_constants(four_
 
 
 def test_seven_rows_of_a_label_fill_the_first_folds_first(spark):
-    pairs = table(spark, [(user, 1, 0) for user in (6, 2, 4, 2, 1, 5, 7)] + [(3, 1, 1)], TRAIN_PAIR_SCHEMA)
+    pairs = literal_table(spark, [(user, 1, 0) for user in (6, 2, 4, 2, 1, 5, 7)] + [(3, 1, 1)], TRAIN_PAIR_SCHEMA)
     expected = [*zip([1, 2, 2, 4, 5, 6, 7], [0, 0, 1, 1, 2, 3, 4]), (3, 0)]
     assert_rows(assign_folds(pairs).select("user_id", "fold"), expected)
 
@@ -127,12 +128,22 @@ def test_the_svm_minimises_its_objective_on_the_other_folds_only(rings):
     assert gradient_norm(fitted) < 1e-3 * gradient_norm(0 * fitted)
 
 
+def test_the_forest_grows_gini_trees_but_keeps_the_leaves_that_the_classifier_merges(rings):
+    ours = random_forest(n_trees=1, max_depth=4)
+    shared = {param.name: value for param, value in ours.estimator.extractParamMap().items()} | {"impurity": "gini"}
+    scored = rings.rows
+    for learner in (ours, MllibLearner("merged", RandomForestClassifier(**shared))):
+        scored = cross_validate(rings, learner, [0]).with_mean_score(scored)
+    scores = scored.toPandas()
+    assert ((scores.forest_score > 0.5) == (scores.merged_score > 0.5)).all()
+    assert scores.forest_score.nunique() > scores.merged_score.nunique()
+
+
 def test_any_mllib_classifier_is_validated_saved_and_loaded(rings, folder):
     shelf, boosting = ModelShelf(folder, "run"), MllibLearner("boosting", GBTClassifier(maxIter=2, maxDepth=4))
-    fitted = cross_validate(rings, boosting, [2], shelf)
-    scores, again = (
-        models.with_mean_score(rings.rows.where("fold = 2")).toPandas() for models in (fitted, shelf.load("boosting", [2]))
-    )
+    held_out = rings.rows.where("fold = 2")
+    scores = cross_validate(rings, boosting, [2], shelf).with_mean_score(held_out).toPandas()
+    again = shelf.load("boosting", [2]).with_mean_score(held_out).toPandas()
     assert pairwise_auc(scores.boosting_score, scores.label) > 0.85
     assert scores.boosting_score.tolist() == again.boosting_score.tolist()
 
@@ -176,9 +187,8 @@ def test_ablation_equals_direct_fits(all_features):
 
 def test_experiments_have_no_result_where_a_label_is_absent(spark):
     training = training_set(spark, np.array([[0.0, 1.0], [1.0, 0.0]]), [0, 0], [0, 1])
-    assert_rows(
-        experiments.ablate_feature_groups(training, {"first": ["x0"]}), [("none", 2, None, None), ("first", 1, None, None)]
-    )
+    ablation = experiments.ablate_feature_groups(training, {"first": ["x0"]})
+    assert_rows(ablation, [("none", 2, None, None), ("first", 1, None, None)])
     search = experiments.search_svm_settings(training)
     assert_rows(search.select("setting", "auc", "is_best"), [(setting, None, setting == 1) for setting in range(1, 7)])
 

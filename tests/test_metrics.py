@@ -12,7 +12,8 @@ from secondsale.reports import queries as reports
 from secondsale.reports.audience import CategoryReach, seller_audience
 from secondsale.reports.sql import EXACT_CATEGORY_REACH, EXACT_SELLER_AUDIENCE
 from secondsale.schema import BATCH_SCHEMA, FEATURES, LOG_SCHEMA
-from tests.building import action, table
+from secondsale.sources.literal import literal_table
+from tests.building import action
 from tests.comparing import assert_rows, logistic_fit, pairwise_auc, run_sql
 
 SCORES = "fold int, score double, label int"
@@ -23,7 +24,7 @@ ONLY_NEGATIVES = [(1, 0.4, 0), (1, 0.2, 0)]
 
 @pytest.fixture
 def scores(spark):
-    return table(spark, WORKED_EXAMPLE + ONLY_NEGATIVES, SCORES)
+    return literal_table(spark, WORKED_EXAMPLE + ONLY_NEGATIVES, SCORES)
 
 
 def test_roc_curve_starts_at_the_origin_and_has_no_rate_for_an_absent_label(scores):
@@ -63,7 +64,7 @@ def test_approximate_auc_holds_for_crowded_and_for_tied_scores(spark):
     signal = chance.normal(labels, 1)
     variants = [0.5 + 1e-9 * signal, np.round(signal), np.where(signal < 1, 0, np.exp(9 * signal))]
     rows = [(fold, *row) for fold, values in enumerate(variants) for row in zip(values.tolist(), labels.tolist())]
-    estimates = metrics.approximate_auc(table(spark, [*rows, (3, 0.5, 1)], SCORES).repartition(6), ["fold"])
+    estimates = metrics.approximate_auc(literal_table(spark, [*rows, (3, 0.5, 1)], SCORES).repartition(6), ["fold"])
     counts = int(labels.sum()), int((1 - labels).sum())
     exact = [(fold, *counts, pairwise_auc(values, labels)) for fold, values in enumerate(variants)]
     assert_rows(estimates, [*exact, (3, 1, 0, None)], tolerance=0.0015)
@@ -97,7 +98,7 @@ def test_calibration_equals_a_direct_fit_on_the_other_folds(spark, odd_market):
     ],
 )
 def test_calibration_in_corner_cases(spark, others, expected):
-    calibrated = calibrate_out_of_fold(table(spark, [(0, 0.7, 1, 1), *others], RAW_SCORES))
+    calibrated = calibrate_out_of_fold(literal_table(spark, [(0, 0.7, 1, 1), *others], RAW_SCORES))
     assert_rows(calibrated.where("fold = 0").select("probability"), [(expected,)])
 
 
@@ -137,7 +138,7 @@ def test_a_large_audience_is_estimated_and_an_empty_one_is_zero(spark):
 def test_reach_counts_a_returning_user_and_a_repeated_batch_once(spark, folder):
     reach = CategoryReach(folder)
     for _ in range(2):
-        reach.add_log(table(spark, [action(1, 1, 501), action(1, 2, 601), action(2, 1, 701)], LOG_SCHEMA))
-        reach.add_batches(table(spark, [(1, *action(1, 1, 531))], BATCH_SCHEMA))
+        reach.add_log(literal_table(spark, [action(1, 1, 501), action(1, 2, 601), action(2, 1, 701)], LOG_SCHEMA))
+        reach.add_batches(literal_table(spark, [(1, *action(1, 1, 531))], BATCH_SCHEMA))
     assert_rows(reach.estimates(), [(1, "5", 2, 1, 1), (1, "6", 1, 1, 1), (1, "7", 1, 1, 1), (1, "all", 4, 2, 2)])
     assert_rows(reach.estimates_between(5, 6), [(1, "5-6", 3, 1, 2)])

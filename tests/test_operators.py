@@ -14,7 +14,8 @@ from secondsale.operators.copies import count_copies, expand_copies
 from secondsale.operators.joins import hot_keys, lookup, matching
 from secondsale.operators.ordered import equal_blocks, running_totals, top_per_group, with_successor
 from secondsale.operators.votes import most_voted
-from tests.building import AS_IF_LARGE, settings, table
+from secondsale.sources.literal import literal_table
+from tests.building import AS_IF_LARGE, settings
 from tests.comparing import assert_rows, plan_of
 
 
@@ -28,7 +29,8 @@ def as_if_large(spark):
 def ordered_rows(spark):
     """One group with most rows, one that fits a slice, and single rows."""
     groups = [0] * 300 + [1] * 20 + list(range(2, 30))
-    return table(spark, [(group, 7 * index % 1009, index % 5) for index, group in enumerate(groups)], "g int, x int, n int")
+    rows = [(group, 7 * index % 1009, index % 5) for index, group in enumerate(groups)]
+    return literal_table(spark, rows, "g int, x int, n int")
 
 
 def largest_partition_share(rows) -> float:
@@ -50,15 +52,16 @@ def test_successors_equal_lead_across_slices(ordered_rows):
 
 def test_equal_blocks_equal_ntile_even_for_copies_that_span_several(spark):
     chance = random.Random(5)
-    values = [(size, chance.choice([3, 3, 3, chance.randrange(9)])) for size in (1, 4, 5, 7, 23, 101) for _ in range(size)]
-    rows = table(spark, values, "g int, x int")
+    sizes = (1, 4, 5, 7, 23, 101)
+    values = [(size, chance.choice([3, 3, 3, chance.randrange(9)])) for size in sizes for _ in range(size)]
+    rows = literal_table(spark, values, "g int, x int")
     blocks = expand_copies(equal_blocks(count_copies(rows), ["g"], ["x"], 5), ["g", "x", "block"])
     assert_rows(blocks, rows.select("*", F.ntile(5).over(Window.partitionBy("g").orderBy("x")) - 1))
 
 
 def test_a_much_repeated_row_is_expanded_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(copies, "COPIES_PER_CHUNK", 10)
-    expanded = expand_copies(table(spark, [(1, 1001), (2, 10), (3, 1)], "key long, copies long"), ["key"])
+    expanded = expand_copies(literal_table(spark, [(1, 1001), (2, 10), (3, 1)], "key long, copies long"), ["key"])
     assert_rows(expanded.groupBy("key").count(), [(1, 1001), (2, 10), (3, 1)])
     assert largest_partition_share(expanded) < 0.3
 
@@ -83,7 +86,7 @@ def test_spark_can_split_a_lookup_between_two_aggregates(spark):
 
 def test_salting_spreads_exact_copies_and_changes_no_row(spark):
     rows = spark.range(9_000, numPartitions=16).select(F.expr("if(id % 3 = 0, id, -5)").alias("key"))
-    names = table(spark, [(-5, "hot"), (3, "cold"), (4, "unused")], "key long, name string")
+    names = literal_table(spark, [(-5, "hot"), (3, "cold"), (4, "unused")], "key long, name string")
     hot = hot_keys(rows, ["key"])
     salted = lookup(rows, names, ["key"], hot=hot)
     assert len(hot) <= 100
@@ -100,7 +103,8 @@ def test_top_rows_are_cut_before_the_shuffle(ordered_rows):
 
 def test_votes_are_weighted_skip_nulls_and_tie_to_the_smallest(spark):
     votes = [(1, 5, None, None), (1, 2, 7, None), (1, 1, 3, None), (1, 1, 3, None), (2, 3, 9, 0), (2, 2, 1, 1)]
-    winners = most_voted(table(spark, votes, "key int, weight int, a int, b int"), "key", "weight", {"a": "x", "b": "y"})
+    rows = literal_table(spark, votes, "key int, weight int, a int, b int")
+    winners = most_voted(rows, "key", "weight", {"a": "x", "b": "y"})
     assert_rows(winners, [(1, 3, None), (2, 9, 0)])
 
 

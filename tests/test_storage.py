@@ -11,17 +11,18 @@ from secondsale.functions.actions import sums
 from secondsale.plans.pair_activity import PairActivityTable
 from secondsale.schema import BATCH_SCHEMA, CLICK, LOG_SCHEMA
 from secondsale.sources.keyed_table import KeyedTable
+from secondsale.sources.literal import literal_table
 from secondsale.sources.log_store import LogStore
 from secondsale.sources.scratch import scratch_folder, temporary_folder
 from secondsale.sources.versions import latest_version
-from tests.building import Stopped, WatchedFolder, action, random_actions, settings, table
+from tests.building import Stopped, WatchedFolder, action, random_actions, settings
 from tests.comparing import assert_rows, plan_of
 
 ACTIONS = random_actions(random.Random(3), 200)
 
 
 def test_a_lookup_opens_one_bucket_and_pushes_the_key_down(spark, folder):
-    LogStore(folder, "user_id", 8).replace(table(spark, ACTIONS, LOG_SCHEMA))
+    LogStore(folder, "user_id", 8).replace(literal_table(spark, ACTIONS, LOG_SCHEMA))
     store = LogStore.open(folder)
     for user in (2, 2**62, 12345):
         assert_rows(store.rows_of(user), [row for row in ACTIONS if row[0] == user])
@@ -41,23 +42,23 @@ def test_a_hot_key_is_written_by_several_tasks(spark, folder):
 
 def test_replacing_a_store_forgets_its_rows_batches_and_layout(spark, folder):
     first = LogStore(folder, "user_id", 4)
-    first.replace(table(spark, ACTIONS, LOG_SCHEMA))
-    first.append(table(spark, [action(9, 9, 501)], LOG_SCHEMA), 1)
+    first.replace(literal_table(spark, ACTIONS, LOG_SCHEMA))
+    first.append(literal_table(spark, [action(9, 9, 501)], LOG_SCHEMA), 1)
     second = LogStore(folder, "seller_id", 2)
-    second.replace(table(spark, [], LOG_SCHEMA))
+    second.replace(literal_table(spark, [], LOG_SCHEMA))
     assert LogStore.open(folder) == second and second.read().isEmpty()
-    assert second.append(table(spark, [action(1, 1, 501)], LOG_SCHEMA), 1)
+    assert second.append(literal_table(spark, [action(1, 1, 501)], LOG_SCHEMA), 1)
     assert_rows(second.read(), [(1, *action(1, 1, 501))])
     with pytest.raises(ValueError, match="stored by seller_id"):
-        first.append(table(spark, [], LOG_SCHEMA), 2)
+        first.append(literal_table(spark, [], LOG_SCHEMA), 2)
 
 
 def test_batches_are_appended_once_despite_a_stop_and_without_rewriting(spark, folder):
     row = action(1, 1, 501)
     store = LogStore(folder, "seller_id", 4)
-    store.replace(table(spark, [row], LOG_SCHEMA))
+    store.replace(literal_table(spark, [row], LOG_SCHEMA))
     original_files = set(store.read().inputFiles())
-    batches = table(spark, [(1, *row), (4, *row), (4, *row)], BATCH_SCHEMA)
+    batches = literal_table(spark, [(1, *row), (4, *row), (4, *row)], BATCH_SCHEMA)
 
     with pytest.raises(Stopped):
         LogStore.open(WatchedFolder(spark, folder.path, "version=3")).append_batches(batches)
@@ -65,16 +66,29 @@ def test_batches_are_appended_once_despite_a_stop_and_without_rewriting(spark, f
 
     assert store.append_batches(batches) == [4]
     assert store.append_batches(batches) == []
-    assert store.append(table(spark, [row], LOG_SCHEMA), 2)
+    assert store.append(literal_table(spark, [row], LOG_SCHEMA), 2)
     assert_rows(store.read().select("batch_no"), [(0,), (1,), (2,), (4,), (4,)])
     assert original_files < set(store.read().inputFiles())
 
 
+def test_compaction_keeps_rows_batches_and_side_tables(spark, folder):
+    store, log = LogStore(folder, "user_id", 2), literal_table(spark, ACTIONS, LOG_SCHEMA)
+    for batch in (1, 2):
+        store.append(log, batch, alongside={"notes": spark.range(batch)})
+    before = store.read().collect()
+    compacted = store.compact(n_buckets=3, alongside=["notes"])
+    assert compacted == LogStore.open(folder) and len(compacted.read().inputFiles()) == 3
+    assert_rows(compacted.read(), before)
+    assert_rows(compacted.rows_of(1), [row for row in ACTIONS if row[0] == 1] * 2)
+    assert latest_version(folder).read("notes").count() == 3
+    assert not compacted.append(log, 2)
+
+
 def test_a_keyed_table_writes_only_changes_until_it_compacts(spark, folder):
     keyed = KeyedTable(folder, ["key"], max_parts=2)
 
     def merge(batch: int, *rows: tuple) -> bool:
-        return keyed.merge(table(spark, rows, "key long, n long"), [batch], sums(["n"]))
+        return keyed.merge(literal_table(spark, rows, "key long, n long"), [batch], sums(["n"]))
 
     assert merge(0, (1, 10), (2, 20)) and merge(1, (2, 1), (3, 1)) and not merge(1, (2, 1))
     assert_rows((folder / "rows").read_table("version=2"), [(2, 21), (3, 1)])
@@ -82,11 +96,11 @@ def test_a_keyed_table_writes_only_changes_until_it_compacts(spark, folder):
     assert merge(3, (1, 1))
     assert_rows(keyed.read(), [(1, 11), (2, 21), (3, 2)])
     with pytest.raises(ValueError, match="mix"):
-        keyed.merge(table(spark, [(1, 1)], "key long, n long"), [3, 4], sums(["n"]))
+        keyed.merge(literal_table(spark, [(1, 1)], "key long, n long"), [3, 4], sums(["n"]))
 
 
 def test_a_torn_commit_record_counts_as_no_commit(spark, folder):
-    keyed, changes = KeyedTable(folder, ["key"]), table(spark, [(1, 1)], "key long, n long")
+    keyed, changes = KeyedTable(folder, ["key"]), literal_table(spark, [(1, 1)], "key long, n long")
     keyed.merge(changes, [0], sums(["n"]))
     Path(folder.path, "_commits", "0000000002.json").write_text('{"base": 1, "batc')
     assert keyed.batches == {0}
@@ -96,9 +110,9 @@ def test_a_torn_commit_record_counts_as_no_commit(spark, folder):
 
 def test_a_late_row_adds_a_day_to_a_pair_only_if_the_day_is_new(spark, folder):
     activity = PairActivityTable(folder)
-    activity.merge(table(spark, [action(1, 1, 501), action(1, 1, 502, CLICK), action(2, 1, 501)], LOG_SCHEMA))
+    activity.merge(literal_table(spark, [action(1, 1, 501), action(1, 1, 502, CLICK), action(2, 1, 501)], LOG_SCHEMA))
     before = activity.read().collect()
-    batch = table(spark, [action(1, 1, 501), action(1, 1, 501, CLICK), action(3, 1, 1112)], LOG_SCHEMA)
+    batch = literal_table(spark, [action(1, 1, 501), action(1, 1, 501, CLICK), action(3, 1, 1112)], LOG_SCHEMA)
 
     with pytest.raises(Stopped):
         PairActivityTable(WatchedFolder(spark, folder.path, "version=2")).merge(batch, 1)

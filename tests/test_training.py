@@ -17,8 +17,9 @@ from secondsale.plans.training import OUT_OF_FOLD_SCORES, train
 from secondsale.reports import prospects
 from secondsale.schema import LOG_SCHEMA, PAIR, PROFILE_SCHEMA, TEST_PAIR_SCHEMA, TRAIN_PAIR_SCHEMA
 from secondsale.sources.folder import Folder
+from secondsale.sources.literal import literal_table
 from secondsale.streaming import feeds
-from tests.building import Landing, action, table
+from tests.building import Landing, action
 from tests.comparing import assert_matches_sql, assert_rows, pairwise_auc
 
 
@@ -130,8 +131,9 @@ def test_a_rerun_or_other_settings_reuse_no_model(medium_features, folder):
 
 
 def test_prospects_and_forecasts_per_seller(spark):
-    scores = table(spark, [(3, 1, 0.9), (2, 1, 0.5), (1, 1, 0.5), (1, 2, 0.1)], "user_id long, seller_id long, score double")
-    labelled = table(spark, [(1, 1, 1), (1, 1, 1), (2, 1, 0), (1, 3, 1)], TRAIN_PAIR_SCHEMA)
+    rows = [(3, 1, 0.9), (2, 1, 0.5), (1, 1, 0.5), (1, 2, 0.1)]
+    scores = literal_table(spark, rows, "user_id long, seller_id long, score double")
+    labelled = literal_table(spark, [(1, 1, 1), (1, 1, 1), (2, 1, 0), (1, 3, 1)], TRAIN_PAIR_SCHEMA)
     assert_rows(prospects.best_prospects(scores, k=2), [(1, 1, 3, 0.9), (1, 2, 1, 0.5), (2, 1, 1, 0.1)])
     assert_rows(prospects.expected_returns(scores, labelled), [(1, 3, 1.9, 1, 2 / 3), (2, 1, 0.1, 0, None)])
 
@@ -144,5 +146,14 @@ def test_a_forest_from_an_earlier_period_predicts_a_later_one(spark, medium_mark
 
 
 def test_a_backtest_without_earlier_buyers_has_no_scores(spark, folder):
-    log = table(spark, [action(1, 1, 901), action(1, 1, 1101)], LOG_SCHEMA)
-    assert_rows(backtest(log, table(spark, [], PROFILE_SCHEMA), 801, 1001, folder), [(1, 1, 1, None)])
+    log = literal_table(spark, [action(1, 1, 901), action(1, 1, 1101)], LOG_SCHEMA)
+    assert_rows(backtest(log, literal_table(spark, [], PROFILE_SCHEMA), 801, 1001, folder), [(1, 1, 1, None)])
+
+
+def test_scoring_keeps_every_odd_test_row_and_gives_equal_pairs_equal_scores(spark, odd_market):
+    predictions = queries.score_test_pairs(spark, odd_market)
+    assert_matches_sql(predictions.select(*PAIR, "remark"), odd_market, "FROM test_pairs")
+    rows = predictions.toPandas()
+    assert rows.svm_score.between(0, 1).all() and rows.forest_score.between(0, 1).all()
+    assert (rows.score == (rows.svm_score + rows.forest_score) / 2).all() and (rows.label == (rows.score > 0.5)).all()
+    assert (rows.groupby(PAIR).score.nunique() == 1).all()

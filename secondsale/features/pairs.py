@@ -27,11 +27,19 @@ def pair_totals(activity: DataFrame, only: DataFrame | None = None) -> DataFrame
     """Action counts, click days and purchase days of every user at every seller, or of the distinct pairs ``only``."""
     blocks = activity_by_block(activity, PAIR)
     if only is not None:
-        # Here the join shares the next shuffle. If the pairs are few enough to broadcast, Spark moves it to the scan.
-        blocks = blocks.join(only, PAIR, "left_semi")
+        # Here a pair has only a few rows left, and the join shares its shuffle with the aggregate.
+        blocks = blocks.join(only, PAIR)
     return blocks.groupBy(*PAIR).agg(*[F.sum(name).alias(f"pair_{name}") for name in ACTIVITY_MEASURES])
 
 
+def purchase_only_totals(activity: DataFrame, only: DataFrame) -> DataFrame:
+    """``pair_totals`` as seen from purchases alone: click days are purchase days, and nothing else happens."""
+    none = F.lit(0).cast("long")
+    return pair_totals(activity.where(F.col("buys") > 0), only).withColumns(
+        {"pair_click_days": F.col("pair_buy_days"), "pair_clicks": none, "pair_favs": none, "pair_carts": none}
+    )
+
+
 def buyers(purchases: DataFrame) -> DataFrame:
     """The purchase span of every pair with a purchase."""
     return purchases.groupBy(*PAIR).agg(*purchase_span())

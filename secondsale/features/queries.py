@@ -6,7 +6,7 @@ a new folder in the working space.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from secondsale.features import categories, demographics, history, pairs, sellers, stages
+from secondsale.features import categories, demographics, history, pairs, sellers, stages, users
 from secondsale.features.summary import LogSummary, activity_rows, purchase_rows
 from secondsale.operators.copies import expand_copies
 from secondsale.plans.feature_build import (
@@ -100,7 +100,7 @@ def user_feature_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     activity, purchases, _ = LogSummary.of(market.log)
     profiles = demographics.resolve_profiles(market.profiles)
     imputed = output.save(IMPUTED_DEMOGRAPHICS, demographics.impute_candidates(purchases, market.train_pairs, profiles))
-    return output.save(USER_FEATURES, stages.user_features(activity, purchases, imputed, profiles))
+    return output.save(USER_FEATURES, stages.user_features(users.user_totals(activity, purchases), imputed, profiles))
 
 
 def train_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,7 +126,7 @@ def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     market, store = Marketplace(spark, data_dir), FeatureStore(output_folder(spark, output_dir))
     if not store.batches:
         store.build(market.log, market.profiles, market.train_pairs)
-    return store.refresh(market.batches, market.profiles, market.train_pairs)
+    return store.refresh(market.batches)
 
 
 def label_pairs_at_cutoff(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from secondsale.features.categories import category_totals, listing_shares
 from secondsale.features.demographics import impute, seller_modes, with_user_demographics
-from secondsale.features.pairs import basket_spread, buyers, pair_totals
-from secondsale.features.sellers import item_spread, seller_totals
-from secondsale.features.users import user_totals
+from secondsale.features.pairs import basket_spread, buyers
+from secondsale.features.sellers import item_spread
 from secondsale.operators.joins import hot_keys, lookup
 from secondsale.schema import (
     FEATURES,
@@ -39,39 +38,24 @@ def category_features(marked_purchases: DataFrame, presence: DataFrame) -> DataF
     return listing_shares(marked_purchases.where("is_candidate"), category_totals(marked_purchases, presence))
 
 
-def seller_features(activity: DataFrame, marked_purchases: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
+def seller_features(seller_counts: DataFrame, marked_purchases: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
     """The 13 features that all pairs of a seller share, for every seller in the log."""
-    return (
-        seller_totals(activity)
-        .join(seller_modes(marked_purchases, resolved_profiles), "seller_id", "left")
-        .join(item_spread(marked_purchases.where("is_candidate")), "seller_id", "left")
-    )
+    modes = seller_modes(marked_purchases, resolved_profiles)
+    items = item_spread(marked_purchases.where("is_candidate"))
+    return seller_counts.join(modes, "seller_id", "left").join(items, "seller_id", "left")
 
 
 def seller_pair_features(
-    pairs: DataFrame,
-    activity: DataFrame,
+    candidates: DataFrame,
+    pair_counts: DataFrame,
     marked_purchases: DataFrame,
     of_categories: DataFrame,
     of_sellers: DataFrame,
-    purchases_only: bool = False,
 ) -> DataFrame:
-    """The 23 seller, pair, item and category features of every distinct pair.
-
-    With ``purchases_only`` a pair's own features see nothing but its purchases: its click days are
-    its purchase days, and it has no favourites or cart additions.
-    """
-    candidates = pairs.select(*PAIR).distinct()
-    if purchases_only:
-        none = F.lit(0).cast("long")
-        own = pair_totals(activity.where(F.col("buys") > 0), candidates).withColumns(
-            {"pair_click_days": F.col("pair_buy_days"), "pair_favs": none, "pair_carts": none}
-        )
-    else:
-        own = pair_totals(activity, candidates)
+    """The 23 seller, pair, item and category features of each of the distinct ``candidates``."""
     baskets = basket_spread(marked_purchases.where("is_candidate"), of_categories)
     return (
-        lookup(candidates.join(own, PAIR, "left").join(baskets, PAIR, "left"), of_sellers, ["seller_id"])
+        lookup(candidates.join(pair_counts, PAIR, "left").join(baskets, PAIR, "left"), of_sellers, ["seller_id"])
         .fillna(0, SELLER_COUNTS + PAIR_COUNTS)
         .select(*PAIR, *SELLER_PAIR_FEATURES)
     )
@@ -82,11 +66,9 @@ def imputed_buyers(marked_purchases: DataFrame, of_sellers: DataFrame, resolved_
     return impute(buyers(marked_purchases.where("is_candidate")).select(*PAIR, "buys"), of_sellers, resolved_profiles)
 
 
-def user_features(
-    activity: DataFrame, purchases: DataFrame, imputed: DataFrame, resolved_profiles: DataFrame
-) -> DataFrame:
+def user_features(user_counts: DataFrame, imputed: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
     """The eight features of every user in the log, and their clicks, which the models don't use."""
-    users = with_user_demographics(user_totals(activity, purchases), imputed, resolved_profiles)
+    users = with_user_demographics(user_counts, imputed, resolved_profiles)
     return users.select("user_id", *USER_FEATURES, "user_clicks")
 
 

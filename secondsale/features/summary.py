@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from secondsale.functions.actions import ACTION_COUNTS, action_flags, is_action, is_purchase, sums
 from secondsale.functions.days import day_bit, day_block, purchase_span
@@ -19,7 +20,12 @@ from secondsale.schema import CLICK, LISTING, PAIR
 
 
 def activity_rows(log: DataFrame) -> DataFrame:
-    """What users did at sellers: action counts, day masks and purchase span by block of days."""
+    """What users did at sellers: action counts, day masks and purchase span by block of days.
+
+    Days may be integers or dates.
+    """
+    if isinstance(log.schema["time_stamp"].dataType, DateType):
+        log = log.withColumn("time_stamp", F.unix_date("time_stamp"))
     buy_day = F.when(is_purchase(), F.col("time_stamp"))
     return log.select(
         *PAIR,

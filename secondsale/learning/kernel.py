@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from secondsale.functions.vectors import dot, squared_distance
+from secondsale.functions.vectors import squared_distance
 from secondsale.operators.ordered import with_successor
 from secondsale.schema import PAIR
 from secondsale.sources.folder import Folder
@@ -76,18 +76,26 @@ class KernelMap:
 
         return map_features(features)
 
+    def approximate_kernel(self, left: str, right: str) -> Column:
+        """The dot product of two mapped vectors. Mapping features anew costs less than shuffling vectors."""
+        mapped = self.mapper()
+
+        @F.arrow_udf("double")
+        def mapped_dot(first: pa.Array, second: pa.Array) -> pa.Array:
+            return pa.array(np.einsum("ij,ij->i", mapped(first), mapped(second)))
+
+        return mapped_dot(left, right)
 
-def compare_neighbours(pairs: DataFrame, gamma: float) -> DataFrame:
+    def exact_kernel(self, left: str, right: str) -> Column:
+        return F.exp(-self.gamma * squared_distance(left, right))
+
+
+def compare_neighbours(pairs: DataFrame, kernel_map: KernelMap) -> DataFrame:
     """The exact and the approximate kernel between each pair and its seller's pair of the next user.
 
-    ``pairs`` has one row per pair, with its ``features`` and its ``mapped`` vector.
+    ``pairs`` has one row per pair, with its ``features``.
     """
-    following = pairs.select(
-        F.col("user_id").alias("next_user_id"),
-        "seller_id",
-        F.col("features").alias("next_features"),
-        F.col("mapped").alias("next_mapped"),
-    )
+    following = pairs.select(F.col("user_id").alias("next_user_id"), "seller_id", F.col("features").alias("next"))
     return (
         with_successor(pairs.select(*PAIR), ["seller_id"], "user_id", "next_user_id")
         .join(following, ["next_user_id", "seller_id"])
@@ -95,7 +103,7 @@ def compare_neighbours(pairs: DataFrame, gamma: float) -> DataFrame:
         .select(
             *PAIR,
             "next_user_id",
-            F.exp(-gamma * squared_distance("features", "next_features")).alias("exact_kernel"),
-            dot("mapped", "next_mapped").alias("approx_kernel"),
+            kernel_map.exact_kernel("features", "next").alias("exact_kernel"),
+            kernel_map.approximate_kernel("features", "next").alias("approx_kernel"),
         )
     )

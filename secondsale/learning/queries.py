@@ -113,7 +113,7 @@ def approx_kernel_map(spark: SparkSession, data_dir: str, output_dir: str | None
     preprocessor.save(output / MODELS)
     kernel_map.save(output / MODELS)
     mapped = preprocessor.transform(distinct_pairs(features)).withColumn("mapped", kernel_map.mapped_column())
-    return compare_neighbours(output.save("mapped_pairs", mapped), kernel_map.gamma)
+    return compare_neighbours(output.save("mapped_pairs", mapped), KernelMap.load(output / MODELS))
 
 
 def forest_cv_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

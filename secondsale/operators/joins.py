@@ -40,7 +40,8 @@ def lookup(
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], hot: Sequence[int] = ()) -> DataFrame:
     """The rows whose keys occur in ``wanted``, however often they occur there."""
-    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi", hot)
+    # Not a semi-join, which Spark may move below the very aggregate that was meant to shrink the rows first.
+    return lookup(rows, wanted.select(*keys).distinct(), keys, "inner", hot)
 
 
 def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> tuple[DataFrame, DataFrame]:

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from secondsale.features import stages
 from secondsale.features.demographics import resolve_profiles
 from secondsale.features.history import label_pairs, log_before
-from secondsale.features.pairs import mark_candidates
+from secondsale.features.pairs import mark_candidates, pair_totals, purchase_only_totals
+from secondsale.features.sellers import seller_totals
 from secondsale.features.summary import LogSummary
+from secondsale.features.users import user_totals
+from secondsale.schema import PAIR
 from secondsale.session import run_concurrently
 from secondsale.sources.folder import Folder
-from secondsale.sources.saved_tables import SavedTables, read_complete
+from secondsale.sources.saved_tables import SavedTables, fingerprint, read_complete
 
 PURCHASES = "purchases"
 CATEGORY_FEATURES = "category_features"
@@ -35,8 +38,8 @@ class FeatureBuild:
     final     features
     ========  ======================================================================================
 
-    With ``resume``, which is for a stopped run on the same inputs, the tables that it completed are
-    read instead of computed. Without it, every table is replaced.
+    With ``resume``, the tables that a stopped run completed are read instead of computed, provided
+    that it had the same input files and options. Otherwise every table is replaced.
     """
 
     def __init__(
@@ -53,7 +56,8 @@ class FeatureBuild:
         self._pairs = pairs
         self._purchases_only = purchases_only
         self._spark = output.spark
-        self._saved = SavedTables(output, {"purchases_only": purchases_only}, resume)
+        inputs = fingerprint(summary.activity, profiles, pairs)
+        self._saved = SavedTables(output, {"inputs": inputs, "purchases_only": purchases_only}, resume)
 
     def purchases(self) -> DataFrame:
         return self._saved.get(PURCHASES, lambda: mark_candidates(self._summary.purchases, self._pairs))
@@ -68,13 +72,15 @@ class FeatureBuild:
 
     def sellers(self) -> DataFrame:
         return self._saved.get(
-            SELLER_FEATURES, lambda: stages.seller_features(self._summary.activity, self.purchases(), self.profiles())
+            SELLER_FEATURES, lambda: stages.seller_features(self._seller_counts(), self.purchases(), self.profiles())
         )
 
     def seller_pairs(self) -> DataFrame:
         def compute() -> DataFrame:
-            saved = self.purchases(), self.categories(), self.sellers()
-            return stages.seller_pair_features(self._pairs, self._summary.activity, *saved, self._purchases_only)
+            candidates = self._pairs.select(*PAIR).distinct()
+            return stages.seller_pair_features(
+                candidates, self._pair_counts(candidates), self.purchases(), self.categories(), self.sellers()
+            )
 
         return self._saved.get(SELLER_PAIR_FEATURES, compute)
 
@@ -85,8 +91,7 @@ class FeatureBuild:
 
     def users(self) -> DataFrame:
         return self._saved.get(
-            USER_FEATURES,
-            lambda: stages.user_features(self._summary.activity, self.purchases(), self.imputed(), self.profiles()),
+            USER_FEATURES, lambda: stages.user_features(self._user_counts(), self.imputed(), self.profiles())
         )
 
     def through_seller_stage(self) -> DataFrame:
@@ -107,6 +112,16 @@ class FeatureBuild:
         run_concurrently(self._spark, self.categories, self.sellers)
         return run_concurrently(self._spark, *tables)
 
+    def _seller_counts(self) -> DataFrame:
+        return seller_totals(self._summary.activity)
+
+    def _pair_counts(self, candidates: DataFrame) -> DataFrame:
+        totals = purchase_only_totals if self._purchases_only else pair_totals
+        return totals(self._summary.activity, candidates)
+
+    def _user_counts(self) -> DataFrame:
+        return user_totals(self._summary.activity, self.purchases())
+
 
 def build_features(
     log: DataFrame,
@@ -120,6 +135,7 @@ def build_features(
     """Run the whole job, and return every row of ``pairs`` with its 31 features as read back.
 
     Any table with ``user_id`` and ``seller_id`` will do for ``pairs``; its other columns pass through.
+    The inputs are scanned several times, each time for a few columns, so they should be stored tables.
     """
     return FeatureBuild(LogSummary.of(log), profiles, pairs, output, purchases_only, resume).features()
 

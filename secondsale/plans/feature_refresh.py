@@ -1,16 +1,23 @@
 """Feature tables that follow the log as later batches arrive."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from secondsale.features.pairs import pair_totals
+from secondsale.features.sellers import seller_totals
 from secondsale.features.summary import LogSummary
+from secondsale.features.users import user_totals
+from secondsale.functions.actions import sums
+from secondsale.operators.joins import lookup, matching
+from secondsale.plans import feature_build
 from secondsale.plans.feature_build import FeatureBuild, read_features
-from secondsale.schema import INITIAL_BATCH
+from secondsale.schema import FEATURES, INITIAL_BATCH, PAIR, PAIR_COUNTS, SELLER_COUNTS
 from secondsale.session import map_concurrently
 from secondsale.sources.folder import Folder
+from secondsale.sources.saved_tables import read_complete
+from secondsale.sources.scratch import temporary_folder
 from secondsale.sources.versions import Version, batch_numbers, latest_version, next_version
 
 TABLES = "tables"
@@ -18,12 +25,10 @@ TABLES = "tables"
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """The feature tables together with the log summary that they were computed from.
+    """The feature tables of fixed pairs, together with a summary of the log that they were computed from.
 
-    A refresh summarises only the new rows and appends that to the stored summary; the log itself
-    is never read again. The feature tables are then derived anew, because one purchase moves its
-    category's totals and with them the shares of every pair that bought there. Readers see the
-    former tables until the new ones are complete.
+    A refresh appends the summary of the new rows and merges their effect into the tables; the log
+    is never read again. Readers see the former tables until the new ones are complete.
     """
 
     folder: Folder
@@ -38,25 +43,69 @@ class FeatureStore:
 
     def build(self, log: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
         """Start over from a log, and return the feature table."""
-        return self._advance(latest_version(self.folder).emptied(), log, [INITIAL_BATCH], profiles, pairs)
+        with next_version(latest_version(self.folder).emptied(), [INITIAL_BATCH]) as draft:
+            return FeatureBuild(_append_summary(draft, log), profiles, pairs, draft.folder(TABLES)).features()
 
-    def refresh(self, batches: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
+    def refresh(self, batches: DataFrame) -> DataFrame:
         """Take in the rows of every ``batch_no`` that isn't included yet, and return the feature table."""
         current = latest_version(self.folder)
         new = [number for number in batch_numbers(batches) if number not in current.batches]
         if not new:
             return self.read()
-        return self._advance(current, batches.where(F.col("batch_no").isin(new)), new, profiles, pairs)
+        with temporary_folder(self.folder.spark) as work, next_version(current, new) as draft:
+            summary = _append_summary(draft, batches.where(F.col("batch_no").isin(new)))
+            new_activity = summary.activity.where(F.col("version") == draft.number)
+            affected = work.save("activity", matching(summary.activity, new_activity, ["user_id"]))
+            return _Refresh(summary, affected, current, draft).features()
 
-    def _advance(
-        self, current: Version, log: DataFrame, batches: Collection[int], profiles: DataFrame, pairs: DataFrame
-    ) -> DataFrame:
-        addition = LogSummary.of(log).compacted()._asdict()
-        with next_version(current, batches) as draft:
 
-            def append(name: str) -> DataFrame:
-                draft.write(name, addition[name])
-                return draft.read(name, addition[name].schema).drop("version")
+def _append_summary(draft: Version, log: DataFrame) -> LogSummary:
+    """Add the summary of these rows to the store, and return the whole with each row's ``version``."""
+    addition = LogSummary.of(log).compacted()._asdict()
 
-            summary = LogSummary(*map_concurrently(self.folder.spark, append, addition))
-            return FeatureBuild(summary, profiles, pairs, draft.folder(TABLES)).features()
+    def append(name: str) -> DataFrame:
+        draft.write(name, addition[name])
+        return draft.read(name, addition[name].schema)
+
+    return LogSummary(*map_concurrently(log.sparkSession, append, addition))
+
+
+class _Refresh(FeatureBuild):
+    """A feature build that counts activity, the bulk of the log, only for the users with new rows.
+
+    ``affected`` holds all activity of those users, old and new. What follows from purchases alone is
+    derived anew from their summary, because one purchase moves its category's totals and with them
+    the shares of every pair that bought there.
+    """
+
+    def __init__(self, summary: LogSummary, affected: DataFrame, previous: Version, draft: Version) -> None:
+        self._previous = previous.folder(TABLES)
+        self._is_new = F.col("version") == draft.number
+        self._affected = affected
+        profiles = read_complete(self._previous, feature_build.RESOLVED_PROFILES)
+        super().__init__(summary, profiles, read_features(self._previous).drop(*FEATURES), draft.folder(TABLES))
+
+    def _seller_counts(self) -> DataFrame:
+        """A seller's counts are sums over users, so the affected users' former part is swapped for their new one."""
+        former_part = seller_totals(self._affected.where(~self._is_new))
+        return (
+            read_complete(self._previous, feature_build.SELLER_FEATURES)
+            .select(*former_part.columns)
+            .unionByName(former_part.withColumns({name: -F.col(name) for name in SELLER_COUNTS}))
+            .unionByName(seller_totals(self._affected))
+            .groupBy("seller_id")
+            .agg(*sums(SELLER_COUNTS))
+        )
+
+    def _pair_counts(self, candidates: DataFrame) -> DataFrame:
+        recounted = pair_totals(self._affected, candidates).select(*PAIR, *PAIR_COUNTS)
+        return self._in_place_of_former(recounted, feature_build.SELLER_PAIR_FEATURES)
+
+    def _user_counts(self) -> DataFrame:
+        recounted = user_totals(self._affected, self._affected.where(F.col("buys") > 0))
+        return self._in_place_of_former(recounted, feature_build.USER_FEATURES)
+
+    def _in_place_of_former(self, recounted: DataFrame, table: str) -> DataFrame:
+        former = read_complete(self._previous, table).select(*recounted.columns)
+        affected_users = self._affected.where(self._is_new).select("user_id").distinct()
+        return lookup(former, affected_users, ["user_id"], "left_anti").unionByName(recounted)

@@ -18,6 +18,7 @@ from secondsale.learning.preprocessing import TrainingSet
 from secondsale.learning.svm import KernelSvm
 from secondsale.session import map_concurrently
 from secondsale.sources.folder import Folder
+from secondsale.sources.saved_tables import fingerprint
 
 OUT_OF_FOLD_SCORES = "out_of_fold_scores"
 REPORT = "report"
@@ -91,18 +92,19 @@ def train(
     """Train five models per learner, by default kernel SVMs and random forests, on a labelled feature table.
 
     Selector, scaler and folds are saved before the first fit, and each model as soon as it is done.
-    A run replaces the one before it in ``output``. With ``resume``, which is for a stopped run on the
-    same features, it keeps what that run completed and fits only the rest. ``max_fits`` stops a run
+    A run replaces the one before it in ``output``. With ``resume``, it keeps what a stopped run on
+    the same feature files completed, and fits only the rest. ``max_fits`` stops a run
     after that many new models, so that a long training can be spread over several cluster slots.
     """
     learners = learners or (KernelSvm(), random_forest())
-    run_id = (output.read_record(TRAINING_RECORD) or {}).get("run_id") if resume else None
-    if run_id:
-        training = TrainingSet.load(output)
+    inputs, earlier = fingerprint(features), output.read_record(TRAINING_RECORD) or {}
+    if resume and earlier.get("inputs") == inputs:
+        training, run_id = TrainingSet.load(output), earlier["run_id"]
     else:
         output.write_record(TRAINING_RECORD, {})
         training, run_id = TrainingSet.prepare(features, output), uuid.uuid4().hex
-    output.write_record(TRAINING_RECORD, {"run_id": run_id})
+    record = {"run_id": run_id, "inputs": inputs}
+    output.write_record(TRAINING_RECORD, record)
 
     shelf = ModelShelf(output, run_id)
     reused = frozenset((learner.name, fold) for learner in learners for fold in FOLDS if shelf.holds(learner, fold))
@@ -116,5 +118,5 @@ def train(
 
     families = map_concurrently(output.spark, complete, learners)
     if due == missing:
-        output.write_record(TRAINING_RECORD, {"run_id": run_id, "families": [family.name for family in families]})
+        output.write_record(TRAINING_RECORD, record | {"families": [family.name for family in families]})
     return TrainingRun(output, training, [family for family in families if family.models], reused)

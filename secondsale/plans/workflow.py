@@ -27,7 +27,7 @@ def extract_features(
     export_dir: str, output: Folder, *, purchases_only: bool = False, resume: bool = False
 ) -> DataFrame:
     """Load an export's CSV files and build the features of its training and test pairs together."""
-    log, profiles, train_pairs, test_pairs = load_tables(export_dir, output / LOADED)
+    log, profiles, train_pairs, test_pairs = load_tables(export_dir, output / LOADED, resume=resume)
     pairs = combine_pair_sets(train_pairs, test_pairs)
     return build_features(log, profiles, pairs, output / FEATURES, purchases_only=purchases_only, resume=resume)
 

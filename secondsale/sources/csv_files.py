@@ -4,6 +4,7 @@ Files are read as splittable text, so one huge file is shared among many tasks.
 once, and good rows are never shuffled.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, Window
@@ -14,6 +15,7 @@ from secondsale.session import map_concurrently
 from secondsale.sources import csv_lines
 from secondsale.sources.csv_lines import Layout
 from secondsale.sources.folder import Folder
+from secondsale.sources.saved_tables import SavedTables
 from secondsale.sources.scratch import temporary_folder
 
 QUARANTINE = "quarantine"
@@ -86,18 +88,28 @@ def _quarantined(staged: DataFrame, splits: DataFrame, layout: Layout) -> DataFr
     return csv_lines.bad_lines(numbered, layout).select("file", "line_no", "reason", "line")
 
 
-def load_table(export_dir: str, table: str, output: Folder) -> DataFrame:
-    """Load ``<export_dir>/<table>/`` to ``<output>/<table>`` and ``<output>/quarantine/<table>``.
+def load_tables(
+    export_dir: str, output: Folder, tables: Sequence[str] = tuple(LAYOUTS), resume: bool = False
+) -> list[DataFrame]:
+    """Load each ``<export_dir>/<table>/`` to ``<output>/<table>`` and ``<output>/quarantine/<table>``.
 
-    A rerun replaces both. Returns the typed table as read back.
+    Returns the typed tables as read back: by default log, profiles, training pairs and test pairs.
+    A rerun replaces them. With ``resume`` it keeps those that a stopped run completed.
     """
-    lines = scan_lines(output.spark.read, f"{export_dir}/{table}")
-    with temporary_folder(output.spark) as work:
-        parsed = parse_lines(lines, LAYOUTS[table], work)
+    saved = SavedTables(output, {"export_dir": export_dir}, resume)
+
+    def good_rows(table: str, work: Folder) -> DataFrame:
+        parsed = parse_lines(scan_lines(output.spark.read, f"{export_dir}/{table}"), LAYOUTS[table], work)
         (output / QUARANTINE).write_table(table, parsed.bad)
-        return output.save(table, parsed.good)
+        return parsed.good
+
+    def load(table: str) -> DataFrame:
+        with temporary_folder(output.spark) as work:
+            return saved.get(table, lambda: good_rows(table, work))
 
+    return map_concurrently(output.spark, load, tables)
 
-def load_tables(export_dir: str, output: Folder, tables: tuple[str, ...] = tuple(LAYOUTS)) -> list[DataFrame]:
-    """Load several tables of an export: by default log, profiles, training pairs and test pairs."""
-    return map_concurrently(output.spark, lambda table: load_table(export_dir, table, output), tables)
+
+def load_table(export_dir: str, table: str, output: Folder) -> DataFrame:
+    """``load_tables`` for one table."""
+    return load_tables(export_dir, output, [table])[0]

@@ -1,5 +1,6 @@
 """The tables of a job that can be stopped and resumed."""
 
+import hashlib
 import threading
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -42,6 +43,16 @@ class SavedTables:
         self._output.write_record(PROGRESS, {"options": self._options, "complete": self._schemas})
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A hash of the names of the tables' files. Spark names files anew at every write, so a rewrite changes it."""
+    digest = hashlib.sha256()
+    for table in tables:
+        # Joined in the JVM, because fetching a large table's file names one by one would take minutes.
+        names = table.sparkSession._jvm.org.apache.hadoop.util.StringUtils.arrayToString(table._jdf.inputFiles())
+        digest.update(repr(sorted(names.split(","))).encode())
+    return digest.hexdigest()
+
+
 def read_complete(output: Folder, name: str) -> DataFrame:
     """A table of the latest run in the folder, provided that the run has completed it."""
     schemas = output.require_record(PROGRESS)["complete"]

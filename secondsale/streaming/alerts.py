@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from secondsale.functions.actions import is_purchase
 from secondsale.schema import PAIR
 from secondsale.sources.folder import Folder
-from secondsale.sources.versions import latest_version, next_version
 from secondsale.streaming.changes import (
     PURCHASE_MOMENTS,
     bought_on_several_days,
@@ -15,36 +14,20 @@ from secondsale.streaming.changes import (
     totals_before,
     with_running_totals,
 )
-from secondsale.streaming.runner import start_stateful
-
-ALERTS = "alerts"
+from secondsale.streaming.runner import appending_once, start_stateful
 
 
 def start_repeat_buyer_alerts(batches: DataFrame, output: Folder, available_now: bool = False) -> StreamingQuery:
     """Append an alert for each pair in the delivery, told by ``batch_no``, that makes it a repeat buyer.
 
+    An alert names that ``alert_batch`` and the pair's two earliest purchase days known by its end.
     Deliveries must land whole and in ascending order. Several may be waiting at once.
     """
     purchases = batches.where(is_purchase()).select(
         *PAIR, "batch_no", "time_stamp", F.lit(1).alias("buys"), *day_moments()
     )
     updates = with_running_totals(purchases, PAIR, PURCHASE_MOMENTS)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        current = latest_version(output)
-        if batch_id in current.batches:
-            # A replayed micro-batch writes nothing, but has to run for its state to be committed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with next_version(current, [batch_id]) as draft:
-            draft.write(ALERTS, _new_alerts(batch))
-
-    return start_stateful(updates, append, output, available_now)
-
-
-def read_alerts(output: Folder) -> DataFrame:
-    """One row per repeat buyer: the ``alert_batch``, and the two earliest purchase days known by its end."""
-    return latest_version(output).read(ALERTS).drop("version")
+    return start_stateful(updates, appending_once(output, lambda batch, _: _new_alerts(batch)), output, available_now)
 
 
 def _new_alerts(batch: DataFrame) -> DataFrame:

@@ -28,6 +28,10 @@ def test_the_steps_run_singly_and_each_reads_what_the_last_one_saved(spark, tmp_
         cli.main(["test", *output], spark)
     cli.main(["test", "train", *output], spark)
 
+    saved_models = {path: path.stat().st_mtime_ns for path in (tmp_path / "run").rglob("model.json")}
+    cli.main(["features", "train", "--resume", "--input", str(tmp_path / "export"), *output], spark)
+    assert len(saved_models) == 10 and all(path.stat().st_mtime_ns == time for path, time in saved_models.items())
+
     assert "blend" in capsys.readouterr().out
     predictions = pd.concat(map(pd.read_csv, (tmp_path / "run" / "scores" / "predictions_csv").glob("*.csv")))
     assert predictions.columns.tolist() == ["user_id", "seller_id", "score", "label"]

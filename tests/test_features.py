@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from secondsale.features.summary import LogSummary
 from secondsale.plans import feature_build
-from secondsale.plans.feature_build import build_features, build_features_at, read_features
+from secondsale.plans.feature_build import FeatureBuild, build_features, build_features_at, read_features
 from secondsale.plans.feature_refresh import FeatureStore
 from secondsale.schema import BATCH_SCHEMA, FEATURES, LOG_SCHEMA, PAIR, PROFILE_SCHEMA, TRAIN_PAIR_SCHEMA
 from secondsale.sources.literal import literal_table
@@ -95,6 +96,18 @@ def test_features_equal_those_worked_out_by_hand_in_any_row_order(spark, inputs,
     assert_rows(features, expected())
 
 
+def test_days_may_be_dates(inputs, folder):
+    log, profiles, pairs = inputs
+    dated = log.withColumn("time_stamp", F.expr("make_date(2020, time_stamp div 100, time_stamp % 100)"))
+    assert_rows(build_features(dated, profiles, pairs, folder), expected())
+
+
+def test_nothing_is_reused_once_an_input_has_been_rewritten(inputs, folder):
+    log, profiles, pairs = inputs
+    FeatureBuild(LogSummary.of(folder.save("log", log.where("user_id = 1"))), profiles, pairs, folder).categories()
+    assert_rows(build_features(folder.save("log", log), profiles, pairs, folder, resume=True), expected())
+
+
 def test_a_rerun_with_another_option_replaces_every_table_even_if_told_to_resume(spark, inputs, folder):
     build_features(*inputs, folder)
     again = WatchedFolder(spark, folder.path)
@@ -138,13 +151,13 @@ def test_a_refresh_survives_a_stop_and_counts_each_batch_once(spark, inputs, fol
     before = store.build(literal_table(spark, LOG[::2], LOG_SCHEMA), profiles, pairs).collect()
 
     with pytest.raises(Stopped):
-        FeatureStore(WatchedFolder(spark, folder.path, feature_build.PURCHASES)).refresh(batches, profiles, pairs)
+        FeatureStore(WatchedFolder(spark, folder.path, feature_build.PURCHASES)).refresh(batches)
     assert_rows(store.read(), before)
 
-    store.refresh(batches.where("batch_no = 2"), profiles, pairs)
-    assert_rows(store.refresh(batches, profiles, pairs), expected())
+    store.refresh(batches.where("batch_no = 2"))
+    assert_rows(store.refresh(batches), expected())
     idle = WatchedFolder(spark, folder.path)
-    assert_rows(FeatureStore(idle).refresh(batches, profiles, pairs), expected())
+    assert_rows(FeatureStore(idle).refresh(batches), expected())
     assert (store.batches, idle.written) == ({0, 1, 2}, [])
 
 

@@ -86,16 +86,17 @@ def test_seven_rows_of_a_label_fill_the_first_folds_first(spark):
 def test_the_kernel_map_is_close_to_the_kernel_and_is_saved(spark, odd_market, folder):
     compared = approx_kernel_map(spark, odd_market, folder.path).toPandas()
     stored = folder.read_table("mapped_pairs").toPandas().sort_values(["seller_id", "user_id"])
-    points = np.stack(stored.features)
+    points, vectors = np.stack(stored.features), np.stack(stored.mapped).astype(float)
     follows = stored.seller_id.to_numpy()[1:] == stored.seller_id.to_numpy()[:-1]
     kernel = np.exp(-0.005 * ((points[1:] - points[:-1]) ** 2).sum(axis=1))
-    expected = stored[PAIR][:-1].assign(next_user_id=stored.user_id.to_numpy()[1:], kernel=kernel)[follows]
-    assert_rows(compared.drop(columns="approx_kernel").itertuples(index=False), expected.itertuples(index=False))
+    dots = (vectors[1:] * vectors[:-1]).sum(axis=1)
+    expected = stored[PAIR][:-1].assign(next_user_id=stored.user_id.to_numpy()[1:], kernel=kernel, dots=dots)[follows]
+    assert_rows(compared.itertuples(index=False), expected.itertuples(index=False), tolerance=1e-7)
 
     error = (compared.exact_kernel - compared.approx_kernel).abs()
     assert error.mean() < 0.03 and error.quantile(0.95) < 0.1
     mapped_again = KernelMap.load(folder / "models").mapper()(pa.array(points.tolist()))
-    np.testing.assert_allclose(mapped_again, np.stack(stored.mapped), atol=1e-7)
+    np.testing.assert_allclose(mapped_again, vectors, atol=1e-7)
 
 
 def test_the_kernel_svm_separates_rings_where_a_linear_model_fails(rings):

@@ -19,6 +19,7 @@ from secondsale.schema import LOG_SCHEMA, PAIR, PROFILE_SCHEMA, TEST_PAIR_SCHEMA
 from secondsale.sources.folder import Folder
 from secondsale.sources.literal import literal_table
 from secondsale.streaming import feeds
+from secondsale.streaming.runner import read_appended
 from tests.building import Landing, action
 from tests.comparing import assert_matches_sql, assert_rows, pairwise_auc
 
@@ -102,11 +103,11 @@ def test_loaded_models_score_exactly_as_the_fitted_ones(trained, medium_features
 def test_a_stream_of_requests_gets_the_batch_scores(spark, trained, medium_features, pair_scores, tmp_path, folder):
     batch = {(row.user_id, row.seller_id): row.score for row in pair_scores.collect()}
     requests = [(*pair, "note") for pair in list(batch)[:40]]
-    features, landing = feeds.store_pair_features(medium_features, folder), Landing(spark, tmp_path, TEST_PAIR_SCHEMA)
+    features, landing = medium_features, Landing(spark, tmp_path, TEST_PAIR_SCHEMA)
     for delivery in (requests, [*requests[:3], (-1, -1, None)]):
         landing.deliver(delivery)
         feeds.start_scoring(landing.stream(), features, trained.ensemble, folder, available_now=True).awaitTermination()
-    predictions = folder.read_table(feeds.PREDICTIONS)
+    predictions = read_appended(folder)
     expected = [(*request, batch[request[:2]], int(batch[request[:2]] > 0.5)) for request in requests + requests[:3]]
     assert_rows(predictions.where("user_id > 0"), expected, tolerance=0)
     assert 0 <= predictions.where("user_id < 0").first().score <= 1

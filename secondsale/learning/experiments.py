@@ -29,7 +29,7 @@ def forest_importances(training: TrainingSet, forests: FoldModels) -> DataFrame:
     selector = training.preprocessor.selector
     rows = []
     for fold, model in forests.models.items():
-        if training.labels_in(fold):
+        if training.count(fold):
             grown = isinstance(model, MllibModel)
             shares = model.fitted.featureImportances.toArray().tolist() if grown else itertools.repeat(0.0)
             rows += [(fold, *feature) for feature in zip(selector.slots, selector.kept, shares)]
@@ -47,7 +47,6 @@ def search_svm_settings(
         for setting, (cost, gamma) in enumerate(itertools.product(sorted(costs), sorted(gammas)), start=1)
     ]
     learners = [KernelSvm(cost, gamma, name=name) for _, name, cost, gamma in grid]
-    n_valid = sum(count for (other, _), count in training.counts.items() if other == fold)
     trained = map_concurrently(spark, lambda learner: cross_validate(training, learner, [fold]), learners)
 
     held_out = training.rows.where(F.col("fold") == fold)
@@ -60,8 +59,8 @@ def search_svm_settings(
         "setting",
         "cost",
         "gamma",
-        F.lit(training.n_rows - n_valid).cast("long").alias("n_train"),
-        F.lit(n_valid).cast("long").alias("n_valid"),
+        F.lit(training.count() - training.count(fold)).cast("long").alias("n_train"),
+        F.lit(training.count(fold)).cast("long").alias("n_valid"),
         "auc",
         (F.col("setting") == best).alias("is_best"),
     )

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secondsale.learning.folds import FOLD_KEYS, counted_folds
@@ -14,11 +13,13 @@ from secondsale.learning.scaling import Scaler
 from secondsale.learning.selection import N_SELECTED, Selector
 from secondsale.operators.copies import expand_copies
 from secondsale.schema import FEATURES, PAIR
-from secondsale.session import run_concurrently
+from secondsale.session import run_concurrently, tasks_for
 from secondsale.sources.folder import Folder
 
 TRAINING_ROWS = "training_rows"
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 1_000_000
+
+# Each task of a fit sends back megabytes of statistics, however few rows it has.
+MIN_ROWS_PER_TASK = 10_000
 
 
 def distinct_pairs(features: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ class TrainingSet:
         )
         preprocessor.save(output)
         counted = folds.join(preprocessor.transform(distinct_pairs(features)), PAIR)
-        rows = expand_copies(counted, FOLD_KEYS, _tasks_for(output.spark, n_rows))
+        rows = expand_copies(counted, FOLD_KEYS, tasks_for(output.spark, n_rows, MIN_ROWS_PER_TASK))
         return cls(preprocessor, output.save(TRAINING_ROWS, rows))
 
     @classmethod
@@ -86,13 +87,9 @@ class TrainingSet:
         """The number of rows for each fold and label that occur."""
         return {(fold, label): n_rows for fold, label, n_rows in self.rows.groupBy("fold", "label").count().collect()}
 
-    def rows_outside(self, fold: int, n_fits: int = 1) -> DataFrame:
-        """A fold's training rows, in as many tasks as suits one of ``n_fits`` fits that run side by side."""
-        return self.rows.where(F.col("fold") != fold).coalesce(_tasks_for(self.rows.sparkSession, self.n_rows, n_fits))
-
-    @property
-    def n_rows(self) -> int:
-        return sum(self.counts.values())
+    def count(self, fold: int | None = None, label: int | None = None) -> int:
+        """The number of rows, or of those with the given fold or label."""
+        return sum(n for key, n in self.counts.items() if fold in (None, key[0]) and label in (None, key[1]))
 
     def labels_in(self, fold: int) -> set[int]:
         return {label for other, label in self.counts if other == fold}
@@ -100,8 +97,7 @@ class TrainingSet:
     def labels_outside(self, fold: int) -> set[int]:
         return {label for other, label in self.counts if other != fold}
 
-
-def _tasks_for(spark: SparkSession, n_rows: int, n_fits: int = 1) -> int:
-    """Enough tasks to keep the cores busy, but no more: each sends back statistics of a fixed, large size."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
-    return max(math.ceil(busy_cores / n_fits), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+    def rows_outside(self, fold: int, n_fits: int = 1) -> DataFrame:
+        """A fold's training rows, in as many tasks as suits one of ``n_fits`` fits that run side by side."""
+        n_tasks = tasks_for(self.rows.sparkSession, self.count(), MIN_ROWS_PER_TASK, n_fits)
+        return self.rows.where(F.col("fold") != fold).coalesce(n_tasks)

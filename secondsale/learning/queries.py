@@ -22,7 +22,6 @@ from secondsale.learning.svm import KernelSvm
 from secondsale.plans import workflow
 from secondsale.plans.backtest import backtest
 from secondsale.plans.training import TrainingRun, train
-from secondsale.plans.workflow import MODELS
 from secondsale.schema import FEATURES, PAIR
 from secondsale.sources.folder import Folder
 from secondsale.sources.scratch import output_folder
@@ -30,6 +29,9 @@ from secondsale.sources.tables import Marketplace
 
 BACKTEST_CUTOFF = 801
 
+# Kept apart from the models, whose own selector and scaler must not change under them.
+PREPROCESSING = "preprocessing"
+
 
 def _training_features(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, Folder]:
     output = output_folder(spark, output_dir)
@@ -38,7 +40,7 @@ def _training_features(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _cross_validated(spark: SparkSession, data_dir: str, output_dir: str | None, *learners: Learner) -> TrainingRun:
     features, output = _training_features(spark, data_dir, output_dir)
-    return train(features, output / MODELS, learners)
+    return train(features, output / workflow.MODELS, learners)
 
 
 def prepare_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Folder:
@@ -70,9 +72,9 @@ def chi2_feature_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_best_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the 23 features with the best chi-squared scores, and store the selector and the reduced table."""
     features, output = _training_features(spark, data_dir, output_dir)
-    scores = (output / MODELS).save("chi2_scores", chi2_scores(features))
+    scores = (output / PREPROCESSING).save("chi2_scores", chi2_scores(features))
     selector = Selector.from_scores(scores)
-    selector.save(output / MODELS)
+    selector.save(output / PREPROCESSING)
     output.write_table("selected_features", selector.transform(features))
     new_slot = (F.array_position(F.lit(selector.slots), F.col("slot")) - 1).cast("int").alias("new_slot")
     return scores.where(F.col("chi2_rank") <= N_SELECTED).select("slot", "feature", "chi2", "chi2_rank", new_slot)
@@ -88,7 +90,7 @@ def standardize_features(spark: SparkSession, data_dir: str, output_dir: str | N
     """The training features with mean 0 and deviation 1. The scaler is stored for later runs."""
     features, output = _training_features(spark, data_dir, output_dir)
     scaler = Scaler.fit(features)
-    scaler.save(output / MODELS)
+    scaler.save(output / PREPROCESSING)
     return scaler.transform(features)
 
 
@@ -96,8 +98,8 @@ def apply_saved_preprocessing(spark: SparkSession, data_dir: str, output_dir: st
     """The test pairs' model input, value by value, from a stored selector and scaler fitted on training pairs."""
     output = output_folder(spark, output_dir)
     features = train_test_feature_table(spark, data_dir, (output / workflow.FEATURES).path)
-    Preprocessor.fit(features.where(F.col("pair_set") == TRAIN)).save(output / MODELS)
-    preprocessor = Preprocessor.load(output / MODELS)
+    Preprocessor.fit(features.where(F.col("pair_set") == TRAIN)).save(output / PREPROCESSING)
+    preprocessor = Preprocessor.load(output / PREPROCESSING)
     slot = F.lit(preprocessor.selector.slots)[F.col("new_slot")].alias("slot")
     return (
         preprocessor.transform(features.where(F.col("pair_set") == TEST))
@@ -110,10 +112,10 @@ def approx_kernel_map(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the SVM's kernel map and every pair's mapped vector, and show how close these come to the kernel."""
     features, output = _training_features(spark, data_dir, output_dir)
     preprocessor, kernel_map = Preprocessor.fit(features), KernelMap.draw(N_SELECTED, SEED)
-    preprocessor.save(output / MODELS)
-    kernel_map.save(output / MODELS)
+    preprocessor.save(output / PREPROCESSING)
+    kernel_map.save(output / PREPROCESSING)
     mapped = preprocessor.transform(distinct_pairs(features)).withColumn("mapped", kernel_map.mapped_column())
-    return compare_neighbours(output.save("mapped_pairs", mapped), KernelMap.load(output / MODELS))
+    return compare_neighbours(output.save("mapped_pairs", mapped), KernelMap.load(output / PREPROCESSING))
 
 
 def forest_cv_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -48,15 +48,14 @@ class TrainingRun:
 
         AUC is measured on the fold that a model left out, confusion counts on the rows it trained on.
         """
-        scores, validated = self._saved_scores, auc(self._scores_by_model(), ["model", "fold"])
-        decisions = reduce(DataFrame.unionByName, [_training_decisions(scores, family) for family in self.families])
-        n_pos = sum(count for (_, label), count in self.training.counts.items() if label == 1)
+        validated = auc(self._scores_by_model(), ["model", "fold"])
+        decisions = reduce(DataFrame.unionByName, map(self._training_decisions, self.families))
         n_valid = F.col("n_pos") + F.col("n_neg")
         report = validated.join(confusion_counts(decisions, ["model", "fold"]), ["model", "fold"], "left").select(
             "model",
             "fold",
-            (self.training.n_rows - n_valid).alias("n_train"),
-            (n_pos - F.col("n_pos")).alias("n_train_pos"),
+            (self.training.count() - n_valid).alias("n_train"),
+            (self.training.count(label=1) - F.col("n_pos")).alias("n_train_pos"),
             n_valid.alias("n_valid"),
             "auc",
             *[F.when(F.col("model") != "blend", F.coalesce(name, F.lit(0))).alias(name) for name in CONFUSION_COUNTS],
@@ -71,14 +70,13 @@ class TrainingRun:
         models = {family.name: family.score_column for family in self.families} | {"blend": "score"}
         return stack_scores(self._saved_scores, ["fold", "label"], models).dropna(subset="score")
 
-
-def _training_decisions(scores: DataFrame, family: FoldModels) -> DataFrame:
-    return scores.select(
-        F.lit(family.name).alias("model"),
-        F.col("fold").alias("own_fold"),
-        "label",
-        F.explode(family.decisions_column).alias("fold", "predicted"),
-    ).where(F.col("fold") != F.col("own_fold"))
+    def _training_decisions(self, family: FoldModels) -> DataFrame:
+        return self._saved_scores.select(
+            F.lit(family.name).alias("model"),
+            F.col("fold").alias("own_fold"),
+            "label",
+            F.explode(family.decisions_column).alias("fold", "predicted"),
+        ).where(F.col("fold") != F.col("own_fold"))
 
 
 def train(
@@ -93,8 +91,8 @@ def train(
 
     Selector, scaler and folds are saved before the first fit, and each model as soon as it is done.
     A run replaces the one before it in ``output``. With ``resume``, it keeps what a stopped run on
-    the same feature files completed, and fits only the rest. ``max_fits`` stops a run
-    after that many new models, so that a long training can be spread over several cluster slots.
+    the same feature files completed, and fits only the rest. ``max_fits`` stops a run after that
+    many new models, so that a long training can be spread over several cluster slots.
     """
     learners = learners or (KernelSvm(), random_forest())
     inputs, earlier = fingerprint(features), output.read_record(TRAINING_RECORD) or {}

@@ -1,5 +1,6 @@
-"""A Spark session with the settings that the jobs count on, and a way to overlap jobs in it."""
+"""A Spark session with the settings that the jobs count on, and ways to keep its cores busy."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
@@ -23,6 +24,7 @@ SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 8
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def build_session(app_name: str = "secondsale", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,6 +32,16 @@ def build_session(app_name: str = "secondsale", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tasks_for(spark: SparkSession, n_rows: int, min_rows: int, n_jobs: int = 1) -> int:
+    """How many tasks suit work that is costly per row and per task, for each of ``n_jobs`` jobs run side by side.
+
+    Spark sizes tasks by bytes, which would leave cores idle. Each core gets a task here, as long
+    as that has ``min_rows`` to make up for its fixed cost.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // min_rows)
+    return max(math.ceil(busy_cores / n_jobs), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark job per item side by side, so that the tail of one doesn't idle the cluster.
 

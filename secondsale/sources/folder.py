@@ -24,6 +24,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
+    def exists(self) -> bool:
+        file_system, path = self.locate()
+        return file_system.exists(path)
+
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write a table in place of an earlier one of that name."""
         writer = rows.write.mode("overwrite")

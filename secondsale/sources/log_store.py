@@ -80,7 +80,7 @@ class LogStore:
         with next_version(current, [], replace=True) as draft:
             compacted._write(draft, self.read())
             for table in alongside:
-                draft.write(table, current.read(table).drop("version"))
+                draft.write(table, current.read(table, sparse=True).drop("version"))
         return compacted
 
     def read(self) -> DataFrame:

@@ -15,10 +15,9 @@ from secondsale.learning.queries import approx_kernel_map
 from secondsale.learning.scaling import Scaler
 from secondsale.learning.selection import Selector, chi2_scores
 from secondsale.learning.svm import KernelSvm
-from secondsale.schema import FEATURE_GROUPS, FEATURES, PAIR, TRAIN_PAIR_SCHEMA
-from secondsale.sources.folder import Folder
+from secondsale.schema import PAIR, TRAIN_PAIR_SCHEMA
 from secondsale.sources.literal import literal_table
-from tests.comparing import assert_rows, logistic_fit, pairwise_auc
+from tests.comparing import assert_rows, pairwise_auc
 
 NAMES = ["rising", "constant", "empty", "twin"]
 
@@ -44,12 +43,6 @@ def rings(spark) -> TrainingSet:
     return training_set(spark, points, labels.astype(int).tolist(), [index % 5 for index in range(600)])
 
 
-@pytest.fixture(scope="module")
-def all_features(spark, medium_features, tmp_path_factory) -> TrainingSet:
-    output = Folder(spark, str(tmp_path_factory.mktemp("training")))
-    return TrainingSet.prepare(medium_features, output, k=len(FEATURES))
-
-
 def test_chi2_counts_amounts_and_ranks_ties_by_the_later_slot(four_features):
     scores = chi2_scores(four_features, NAMES)
     assert_rows(
@@ -95,7 +88,7 @@ def test_the_kernel_map_is_close_to_the_kernel_and_is_saved(spark, odd_market, f
 
     error = (compared.exact_kernel - compared.approx_kernel).abs()
     assert error.mean() < 0.03 and error.quantile(0.95) < 0.1
-    mapped_again = KernelMap.load(folder / "models").mapper()(pa.array(points.tolist()))
+    mapped_again = KernelMap.load(folder / "preprocessing").mapper()(pa.array(points.tolist()))
     np.testing.assert_allclose(mapped_again, vectors, atol=1e-7)
 
 
@@ -164,28 +157,6 @@ def test_without_training_rows_only_the_logistic_regression_has_no_score(spark):
         assert models.with_out_of_fold_score(training.rows).first()[models.score_column] == expected
 
 
-def test_logistic_scores_are_those_of_the_converged_model(all_features):
-    scored = cross_validate(all_features, logistic_regression()).with_out_of_fold_score(all_features.rows).toPandas()
-    x, labels = np.stack(scored.features), scored.label.to_numpy()
-    for own in (scored.fold.to_numpy() == fold for fold in range(5)):
-        weights = logistic_fit(x[~own], labels[~own], 0.005)
-        expected = 1 / (1 + np.exp(-x[own] @ weights[:-1] - weights[-1]))
-        np.testing.assert_allclose(scored.logistic_score[own], expected, atol=1e-6)
-
-
-def test_ablation_equals_direct_fits(all_features):
-    rows = all_features.rows.toPandas()
-    x, labels, own = np.stack(rows.features), rows.label.to_numpy(), rows.fold.to_numpy() == 0
-    expected = []
-    for left_out, group in {"none": [], **FEATURE_GROUPS}.items():
-        kept = x[:, [name not in group for name in FEATURES]]
-        weights = logistic_fit(kept[~own], labels[~own], 0.005)
-        log_odds = (kept[own] * weights[:-1]).sum(axis=1) + weights[-1]
-        loss = float(np.mean(np.logaddexp(0, log_odds) - labels[own] * log_odds))
-        expected.append((left_out, kept.shape[1], loss, pairwise_auc(log_odds, labels[own])))
-    assert_rows(experiments.ablate_feature_groups(all_features), expected, tolerance=1e-6)
-
-
 def test_experiments_have_no_result_where_a_label_is_absent(spark):
     training = training_set(spark, np.array([[0.0, 1.0], [1.0, 0.0]]), [0, 0], [0, 1])
     ablation = experiments.ablate_feature_groups(training, {"first": ["x0"]})

@@ -102,9 +102,14 @@ def test_calibration_in_corner_cases(spark, others, expected):
     assert_rows(calibrated.where("fold = 0").select("probability"), [(expected,)])
 
 
-def test_feature_quantiles_are_values_of_the_right_rank(medium_features):
-    table_with_gap = medium_features.withColumn("user_gender", F.lit(None).cast("int"))
-    values, quantiles = table_with_gap.toPandas(), diagnostics.feature_quantiles(table_with_gap).collect()
+@pytest.mark.parametrize("profiles_known", [True, False])
+def test_feature_quantiles_are_values_of_the_right_rank(spark, medium_market, medium_features, profiles_known):
+    if profiles_known:
+        features, quantiles = medium_features, evaluation.approx_feature_quantiles(spark, medium_market).collect()
+    else:
+        features = medium_features.withColumn("user_gender", F.lit(None).cast("int"))
+        quantiles = diagnostics.feature_quantiles(features).collect()
+    values = features.toPandas()
     assert len(quantiles) == len(FEATURES) * 2 * 5
     for row in quantiles:
         column = values.loc[values.label == row.label, row.feature].dropna().astype(float).sort_values().to_numpy()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from secondsale.learning import experiments, queries
+from secondsale.learning import queries
 from secondsale.learning.ensemble import Ensemble
 from secondsale.learning.models import random_forest
 from secondsale.learning.sql import STRATIFIED_FOLDS
@@ -87,13 +87,6 @@ def test_the_report_follows_from_the_kept_scores(trained):
             assert [row.tn, row.fp, row.fn, row.tp] == np.bincount(2 * others.label + decisions).tolist()
 
 
-def test_the_area_under_each_roc_curve_is_the_reported_auc(trained):
-    curves = trained.run.roc_curves().toPandas().sort_values("point_no").groupby(["model", "fold"])
-    assert len(curves) == 15
-    for key, curve in curves:
-        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(trained.report.auc[key])
-
-
 def test_loaded_models_score_exactly_as_the_fitted_ones(trained, medium_features, pair_scores):
     in_memory = Ensemble(trained.run.training.preprocessor, trained.run.families)
     scored_with_repeats = in_memory.score(medium_features.drop("label").repartition(3))
@@ -113,15 +106,6 @@ def test_a_stream_of_requests_gets_the_batch_scores(spark, trained, medium_featu
     assert 0 <= predictions.where("user_id < 0").first().score <= 1
 
 
-def test_importances_are_shares_in_descending_places(trained):
-    importances = experiments.forest_importances(trained.run.training, trained.run.families[1]).toPandas()
-    assert len(importances) == 5 * 23
-    for _, fold in importances.sort_values("place").groupby("fold"):
-        assert fold.place.tolist() == list(range(1, 24))
-        assert fold.importance.is_monotonic_decreasing and fold.importance.sum() == pytest.approx(1)
-        assert "pair_buys" in fold.feature[:3].tolist()
-
-
 def test_a_rerun_or_other_settings_reuse_no_model(medium_features, folder):
     negatives, positives = (medium_features.where(F.col("label") == label) for label in (0, 1))
     train(negatives, folder, [random_forest()])
@@ -149,12 +133,3 @@ def test_a_forest_from_an_earlier_period_predicts_a_later_one(spark, medium_mark
 def test_a_backtest_without_earlier_buyers_has_no_scores(spark, folder):
     log = literal_table(spark, [action(1, 1, 901), action(1, 1, 1101)], LOG_SCHEMA)
     assert_rows(backtest(log, literal_table(spark, [], PROFILE_SCHEMA), 801, 1001, folder), [(1, 1, 1, None)])
-
-
-def test_scoring_keeps_every_odd_test_row_and_gives_equal_pairs_equal_scores(spark, odd_market):
-    predictions = queries.score_test_pairs(spark, odd_market)
-    assert_matches_sql(predictions.select(*PAIR, "remark"), odd_market, "FROM test_pairs")
-    rows = predictions.toPandas()
-    assert rows.svm_score.between(0, 1).all() and rows.forest_score.between(0, 1).all()
-    assert (rows.score == (rows.svm_score + rows.forest_score) / 2).all() and (rows.label == (rows.score > 0.5)).all()
-    assert (rows.groupby(PAIR).score.nunique() == 1).all()

@@ -81,13 +81,13 @@ def ablate_feature_groups(
     if min(len(training.labels_in(fold)), len(training.labels_outside(fold))) < 2:
         return variants.withColumns(dict.fromkeys(["log_loss", "auc"], F.lit(None).cast("double")))
 
-    def log_odds(indices: list[int]) -> Column:
+    def log_odds(rows: DataFrame, indices: list[int]) -> Column:
         features = F.expr(f"array({', '.join(f'features[{index}]' for index in indices)})")
-        rows = training.rows_outside(fold, len(remaining)).withColumn("features", features)
-        fitted = logistic_regression().fit_rows(rows).fitted
+        other_folds = rows.where(F.col("fold") != fold).withColumn("features", features)
+        fitted = logistic_regression().fit_rows(other_folds).fitted
         return dot(features, F.lit(fitted.coefficients.toArray().tolist())) + fitted.intercept
 
-    scores = dict(zip(remaining, map_concurrently(spark, log_odds, remaining.values())))
+    scores = dict(zip(remaining, training.map_fits(log_odds, list(remaining.values()))))
     held_out = training.rows.where(F.col("fold") == fold).withColumns(scores)
     histogram = score_histogram(stack_scores(held_out, ["label"], dict(zip(scores, scores))), ["model"])
     n_rows = F.col("n_pos") + F.col("n_neg")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from secondsale.functions.scores import hard_label
 from secondsale.learning.preprocessing import TrainingSet
-from secondsale.session import map_concurrently
 from secondsale.sources.folder import Folder
 
 SEED = 2019
@@ -103,7 +102,7 @@ class MllibModel:
 
 @dataclass(frozen=True)
 class MllibLearner:
-    """Any MLlib classifier that gives probabilities, or regressor that averages labels. Folds are fitted at once."""
+    """Any MLlib classifier that gives probabilities, or regressor that averages labels."""
 
     name: str
     estimator: Predictor
@@ -115,10 +114,7 @@ class MllibLearner:
         return {"estimator": type(self.estimator).__name__, **values}
 
     def fit(self, training: TrainingSet, folds: Sequence[int], done: Callable[[int, Model], None]) -> None:
-        def fit_fold(fold: int) -> None:
-            done(fold, self.fit_rows(training.rows_outside(fold, len(folds))))
-
-        map_concurrently(training.rows.sparkSession, fit_fold, folds)
+        training.map_fits(lambda rows, fold: done(fold, self.fit_rows(rows.where(F.col("fold") != fold))), folds)
 
     def fit_rows(self, rows: DataFrame) -> MllibModel:
         vectors = rows.select("label", array_to_vector("features").alias("features"))

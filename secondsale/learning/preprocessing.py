@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +14,7 @@ from secondsale.learning.scaling import Scaler
 from secondsale.learning.selection import N_SELECTED, Selector
 from secondsale.operators.copies import expand_copies
 from secondsale.schema import FEATURES, PAIR
-from secondsale.session import run_concurrently, tasks_for
+from secondsale.session import MAX_ROWS_PER_TASK, Item, Result, map_concurrently, run_concurrently, tasks_for
 from secondsale.sources.folder import Folder
 
 TRAINING_ROWS = "training_rows"
@@ -97,7 +98,14 @@ class TrainingSet:
     def labels_outside(self, fold: int) -> set[int]:
         return {label for other, label in self.counts if other != fold}
 
-    def rows_outside(self, fold: int, n_fits: int = 1) -> DataFrame:
-        """A fold's training rows, in as many tasks as suits one of ``n_fits`` fits that run side by side."""
-        n_tasks = tasks_for(self.rows.sparkSession, self.count(), MIN_ROWS_PER_TASK, n_fits)
-        return self.rows.where(F.col("fold") != fold).coalesce(n_tasks)
+    def map_fits(self, fit: Callable[[DataFrame, Item], Result], items: Sequence[Item]) -> list[Result]:
+        """Call ``fit(rows, item)`` for each item, sharing the cores among the fits.
+
+        Fits run side by side only as far as one alone leaves cores idle, since MLlib caches a copy
+        of the rows for each.
+        """
+        spark = self.rows.sparkSession
+        room = spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // max(self.count(), 1)
+        at_once = max(min(len(items), room), 1)
+        rows = self.rows.coalesce(tasks_for(spark, self.count(), MIN_ROWS_PER_TASK, at_once))
+        return map_concurrently(spark, lambda item: fit(rows, item), items, at_once)

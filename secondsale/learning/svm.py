@@ -3,7 +3,7 @@
 It minimises half the squared weights plus ``cost`` times the summed hinge loss, over the vectors
 of a ``KernelMap``. The corner of the hinge is smoothed so that Newton's method applies; see
 Chapelle, "Training a Support Vector Machine in the Primal", 2007. All folds then converge together
-in under ten passes over the rows, and the mapped vectors, ten times the size of the features, are
+in about ten passes over the rows, and the mapped vectors, ten times the size of the features, are
 never stored. MLlib's ``LinearSVC`` would need them cached, and some hundred passes per fold.
 """
 

@@ -42,12 +42,14 @@ def tasks_for(spark: SparkSession, n_rows: int, min_rows: int, n_jobs: int = 1)
     return max(math.ceil(busy_cores / n_jobs), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
 
 
-def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Run one Spark job per item side by side, so that the tail of one doesn't idle the cluster.
 
     All jobs run to their end before the first failure is raised.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
 

@@ -13,19 +13,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from secondsale.functions.actions import is_purchase
 from secondsale.schema import BATCH_SCHEMA, INITIAL_BATCH, LOG_COLUMNS
 from secondsale.session import map_concurrently
 from secondsale.sources.folder import Folder
+from secondsale.sources.literal import literal_table
 from secondsale.sources.versions import Version, batch_numbers, latest_version, next_version
 
 SPLIT_KEYS = ("user_id", "cat_id", "seller_id")
 ROWS_PER_BUCKET = 50_000_000
 MIN_BUCKETS, MAX_BUCKETS = 16, 16_384
 ROWS, LAYOUT = "rows", "layout"
-STORED_SCHEMA = StructType([*BATCH_SCHEMA.fields, StructField("bucket", IntegerType())])
 
 
 def buckets_for(n_rows: int) -> int:
@@ -55,11 +54,9 @@ class LogStore:
 
         ``alongside`` holds further named tables that are to be appended in the same commit.
         """
-        current = latest_version(self.folder)
+        current = self._checked_version()
         if batch_no in current.batches:
             return False
-        if current.n_parts and (stored := LogStore.open(self.folder)) != self:
-            raise ValueError(f"{self.folder.path} is stored by {stored.key} in {stored.n_buckets} buckets")
         with next_version(current, [batch_no]) as draft:
             self._write(draft, log.withColumn("batch_no", F.lit(batch_no)))
             for table, rows in (alongside or {}).items():
@@ -80,24 +77,32 @@ class LogStore:
         with next_version(current, [], replace=True) as draft:
             compacted._write(draft, self.read())
             for table in alongside:
-                draft.write(table, current.read(table, sparse=True).drop("version"))
+                draft.write(table, self.read_alongside(table))
         return compacted
 
     def read(self) -> DataFrame:
         """All rows, with the ``batch_no`` under which each arrived."""
-        return self._rows().select(*BATCH_SCHEMA.fieldNames())
+        current = latest_version(self.folder)
+        return _rows_in(current, current.parts(ROWS))
 
-    def rows_of(self, value: int) -> DataFrame:
-        """The log rows with one value of the key."""
-        wanted = F.lit(value).cast("long")
-        in_bucket = self._rows().where(F.col("bucket") == self._bucket(wanted))
-        return in_bucket.where(F.col(self.key) == wanted).select(*LOG_COLUMNS)
+    def read_alongside(self, table: str) -> DataFrame:
+        """A table that some of the batches brought with them."""
+        current = latest_version(self.folder)
+        return current.read_parts(table, filter(Folder.exists, current.parts(table))).drop("version")
 
-    def _rows(self) -> DataFrame:
-        version = latest_version(self.folder)
-        if not version.n_parts:
-            return self.folder.spark.createDataFrame([], STORED_SCHEMA)
-        return version.read(ROWS, STORED_SCHEMA)
+    def rows_of(self, value: int) -> DataFrame:
+        """The log rows with one value of the key. The other buckets aren't even listed."""
+        current, wanted = self._checked_version(), F.lit(value).cast("long")
+        bucket = self.folder.spark.range(1, numPartitions=1).select(self._bucket(wanted)).first()[0]
+        folders = [part / f"bucket={bucket}" for part in current.parts(ROWS)]
+        rows = _rows_in(current, list(filter(Folder.exists, folders)))
+        return rows.where(F.col(self.key) == wanted).drop("batch_no")
+
+    def _checked_version(self) -> Version:
+        current = latest_version(self.folder)
+        if current.n_parts and (stored := LogStore.open(self.folder)) != self:
+            raise ValueError(f"{self.folder.path} is stored by {stored.key} in {stored.n_buckets} buckets")
+        return current
 
     def _bucket(self, value: Column) -> Column:
         return F.pmod(F.xxhash64(value), F.lit(self.n_buckets)).cast("int")
@@ -110,6 +115,12 @@ class LogStore:
         draft.write(ROWS, bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.key), ["bucket"])
 
 
+def _rows_in(version: Version, folders: list[Folder]) -> DataFrame:
+    if not folders:
+        return literal_table(version.root.spark, [], BATCH_SCHEMA)
+    return version.read_parts(ROWS, folders, BATCH_SCHEMA).select(*BATCH_SCHEMA.names)
+
+
 def split_log(log: DataFrame, output: Folder, n_buckets: int | None = None) -> dict[str, LogStore]:
     """Store the log by user, by category and by seller in ``<output>/by_<key>``, replacing earlier copies."""
     n_buckets = n_buckets or buckets_for(log.count())

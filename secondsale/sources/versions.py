@@ -46,17 +46,20 @@ class Version:
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         (self.root / table).write_table(f"version={self.number}", rows, partition_by)
 
-    def read(self, table: str, schema: StructType | None = None, sparse: bool = False) -> DataFrame:
-        """The table's rows, with the number of the update that wrote each in ``version``.
-
-        A ``sparse`` table is one that only some of the updates wrote to.
-        """
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """The table's rows, with the number of the update that wrote each in ``version``."""
         if not self.n_parts:
             raise FileNotFoundError(f"Nothing has been committed to {self.root.path}")
+        return self.read_parts(table, self.parts(table), schema)
+
+    def parts(self, table: str) -> list[Folder]:
+        """The table's folder in each of the updates that make up this version."""
+        return [self.root / table / f"version={number}" for number in range(self.base, self.number + 1)]
+
+    def read_parts(self, table: str, folders: Iterable[Folder], schema: StructType | None = None) -> DataFrame:
+        """Like ``read``, for some of the ``parts`` or of their partitions."""
         reader = self.root.spark.read.option("basePath", (self.root / table).path)
-        parts = [self.root / table / f"version={number}" for number in range(self.base, self.number + 1)]
-        paths = [part.path for part in parts if not sparse or part.exists()]
-        return (reader if schema is None else reader.schema(schema)).parquet(*paths)
+        return (reader if schema is None else reader.schema(schema)).parquet(*[folder.path for folder in folders])
 
 
 def latest_version(root: Folder) -> Version:

@@ -29,7 +29,7 @@ def test_a_lookup_opens_one_bucket_and_pushes_the_key_down(spark, folder):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
         plan = plan_of(store.rows_of(2))
     assert "EqualTo(user_id,2)" in plan
-    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert len(store.rows_of(2).inputFiles()) == 1 < len(store.read().inputFiles())
 
 
 def test_a_hot_key_is_written_by_several_tasks(spark, folder):
@@ -80,8 +80,10 @@ def test_compaction_keeps_rows_batches_and_side_tables(spark, folder):
     assert compacted == LogStore.open(folder) and len(compacted.read().inputFiles()) == 3
     assert_rows(compacted.read(), before)
     assert_rows(compacted.rows_of(1), [row for row in ACTIONS if row[0] == 1] * 2)
-    assert latest_version(folder).read("notes").count() == 3
+    assert compacted.read_alongside("notes").count() == 3
     assert not compacted.append(log, 2)
+    with pytest.raises(ValueError, match="in 3 buckets"):
+        store.rows_of(1)
 
 
 def test_a_keyed_table_writes_only_changes_until_it_compacts(spark, folder):

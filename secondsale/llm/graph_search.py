@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, from one robust-pruned graph per shard.
 
-The index is a table with a row per node, so it is built once and searched by later jobs. Every block of
-queries runs a beam search in every shard, and what it finds is scored exactly and merged.
+The index is a table with a row per node, so it is built once and searched by later jobs. Edges join
+vectors of similar direction, and a search follows them by the inner product itself. Every block of queries
+runs a beam search in every shard, and what it finds is scored exactly and merged.
 """
 
 from dataclasses import dataclass
@@ -16,11 +17,20 @@ from pyspark.sql import functions as F
 from secondsale.llm.arrays import bounds_of, places
 from secondsale.llm.batches import lists
 from secondsale.llm.pruned_graph import GraphSettings, build_graph, nearest_nodes
-from secondsale.llm.vectors import HITS, QUERIES_PER_BLOCK, best_hits, deal, inner_products, matrices, usable_vectors, visit
+from secondsale.llm.vectors import (
+    HITS,
+    QUERIES_PER_BLOCK,
+    best_hits,
+    deal,
+    inner_products,
+    matrices,
+    usable_vectors,
+    visit,
+)
 from secondsale.sources.folder import Folder
 
 SHARD_ROWS = 8_192
-BEAM = 80
+BEAM = 100
 NODE_SCHEMA = "part int, node long, vec_ids array<long>, vector array<double>, edges array<int>"
 
 
@@ -83,19 +93,14 @@ def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
-def _lifted(vectors: np.ndarray) -> np.ndarray:
-    """One more component brings all to length 1, after which the largest inner product is the smallest distance."""
-    scaled = _scaled(vectors)
-    return np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - np.square(scaled).sum(axis=1)))])
-
-
 def _build_shard(shard: pa.Table, settings: GraphSettings) -> pa.Table:
     shard = shard.sort_by("vec_id")
     distinct, which = np.unique(matrices(shard)[0], axis=0, return_inverse=True)
-    # In random order, the first nodes are spread well enough to be the entries of every search.
-    order = np.random.default_rng(settings.seed).permutation(len(distinct))
+    # Long vectors win most inner products. Inserted first, they become the graph's entries and hubs.
+    shuffled = np.random.default_rng(settings.seed).permutation(len(distinct))
+    order = np.lexsort((shuffled, -np.linalg.norm(_scaled(distinct), axis=1).round(3)))
     vectors, node = distinct[order], np.argsort(order)[which]
-    edges = build_graph(_lifted(vectors), settings)
+    edges = build_graph(_scaled(vectors, axis=1), settings)
     rows = np.arange(len(vectors) + 1)
     return pa.table(
         {

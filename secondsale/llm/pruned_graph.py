@@ -10,6 +10,7 @@ import numpy as np
 
 from secondsale.llm.arrays import places, starts_run
 
+# A search starts from this many of the first nodes, and as many that are spread over all.
 N_ENTRIES = 32
 _SEARCHES_AT_ONCE = 256
 
@@ -26,11 +27,11 @@ class GraphSettings:
 def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """Insert the points in growing batches. A greedy search proposes each one's neighbours, which link back to it.
 
-    The last edge of every node is a link in one ring, so that a search can reach all nodes.
+    The last edge of every node is a link in one random ring, so that a search can reach all nodes and leave any cluster.
     """
     n, degree = len(points), settings.degree
     # Links back pile up in the spare columns, so that a node is not pruned anew for every one.
-    edges = np.repeat(np.arange(n, dtype=np.int32)[:, None], degree + degree // 2, axis=1)
+    edges = np.repeat(np.arange(n, dtype=np.int32)[:, None], degree + 1 + degree // 2, axis=1)
     inserted = 1
     while inserted < n:
         new = np.arange(inserted, min(n, inserted + min(1 + inserted // 4, _SEARCHES_AT_ONCE)))
@@ -40,7 +41,9 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
         inserted += len(new)
     crowded = np.flatnonzero(edges[:, degree] != np.arange(n))
     edges[crowded, :degree] = robust_prune(points, crowded, edges[crowded], settings)
-    return np.column_stack([edges[:, :degree], np.roll(np.arange(n, dtype=np.int32), -1)])
+    ring = np.random.default_rng(settings.seed).permutation(n)
+    edges[ring, degree] = np.roll(ring, -1)
+    return edges[:, : degree + 1]
 
 
 def beam_search(
@@ -50,8 +53,8 @@ def beam_search(
 
     Each step follows the edges of the nearest node in the beam that has not been expanded, until none is left.
     """
-    entries, every = np.arange(min(N_ENTRIES, n_nodes)), np.arange(len(queries))[:, None]
-    seen = np.zeros((len(queries), n_nodes), bool)
+    entries = np.union1d(np.arange(N_ENTRIES) % n_nodes, np.arange(N_ENTRIES) * n_nodes // N_ENTRIES)
+    every, seen = np.arange(len(queries))[:, None], np.zeros((len(queries), n_nodes), bool)
     beam = np.full((len(queries), width), -1, np.int32)
     distance, is_open = np.full(beam.shape, np.inf, np.float32), np.zeros(beam.shape, bool)
     offered, passed = np.tile(entries, (len(queries), 1)), []

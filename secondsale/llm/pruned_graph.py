@@ -13,21 +13,23 @@ from secondsale.llm.arrays import places, starts_run
 # A search starts from this many of the first nodes, and as many that are spread over all.
 N_ENTRIES = 32
 _SEARCHES_AT_ONCE = 256
+_N_FELLOWS = 16
 
 
 @dataclass(frozen=True)
 class GraphSettings:
     degree: int = 40
     build_beam: int = 48
-    # A neighbour stands in for a candidate only if it is nearer to it than the node is, by this factor.
-    alpha: float = 1.2
+    # A neighbour stands in for a candidate only if it is nearer to it than the node is, by the factor of the pass.
+    # The last pass serves the noisy copies of one vector, for all of which the original would stand in.
+    alphas: tuple[float, ...] = (1.0, 1.2, 2.0)
     seed: int = 2019
 
 
 def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """Insert the points in growing batches. A greedy search proposes each one's neighbours, which link back to it.
 
-    The last edge of every node is a link in one random ring, so that a search can reach all nodes and leave any cluster.
+    One edge of every node is a link in one random ring, so that a search can reach all nodes and leave any cluster.
     """
     n, degree = len(points), settings.degree
     # Links back pile up in the spare columns, so that a node is not pruned anew for every one.
@@ -36,7 +38,10 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
     while inserted < n:
         new = np.arange(inserted, min(n, inserted + min(1 + inserted // 4, _SEARCHES_AT_ONCE)))
         _, passed = beam_search(points, edges, points[new], settings.build_beam, inserted)
-        edges[new, :degree] = robust_prune(points, new, passed, settings)
+        # The search cannot find the batch's own earlier points, which may be all that a new cluster has.
+        distances = np.where(new < new[:, None], -points[new] @ points[new].T, np.inf)
+        fellows = np.minimum(new[np.argsort(distances, axis=1)[:, :_N_FELLOWS]], new[:, None])
+        edges[new, :degree] = robust_prune(points, new, np.hstack([passed, fellows]), settings)
         _link_back(points, edges, new, settings)
         inserted += len(new)
     crowded = np.flatnonzero(edges[:, degree] != np.arange(n))
@@ -85,7 +90,7 @@ def nearest_nodes(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, wi
 def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """Choose each node's edges, nearest first, leaving out candidates that a chosen neighbour stands in for.
 
-    A strict pass keeps the few edges that lead in different directions, long ones too. The relaxed pass fills up.
+    A strict pass keeps the few edges that lead in different directions, long ones too. Relaxed ones fill up.
     """
     chosen_edges = np.repeat(nodes[:, None], settings.degree, axis=1)
     for first in range(0, len(nodes), _SEARCHES_AT_ONCE):
@@ -96,7 +101,7 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
         between = squared[:, :, None] + squared[:, None, :] - 2 * relative @ relative.transpose(0, 2, 1)
         squared[(offered < 0) | (offered == own[:, None])] = np.inf
         to_nearest_chosen, degree = np.full_like(squared, np.inf), np.zeros(len(own), np.int64)
-        for alpha in (1, settings.alpha):
+        for alpha in settings.alphas:
             while True:
                 eligible = np.where(alpha**2 * to_nearest_chosen > squared, squared, np.inf)
                 row = np.flatnonzero((eligible.min(axis=1) < np.inf) & (degree < settings.degree))

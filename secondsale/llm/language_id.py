@@ -161,9 +161,13 @@ def declared_language(html: Column) -> Column:
 
 
 def visible_text(html: Column) -> Column:
-    """A page without its scripts, styles, comments, tags and entities, which are in no language."""
-    markup = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
-    return F.regexp_replace(html, markup, " ")
+    """A page's own words, without markup. Its site's frame, which may be in another language, is left out too.
+
+    That is everything outside its ``main`` and ``article`` elements if it has any, and all menus and footers.
+    """
+    unframed = F.regexp_replace(html, r"(?is)<(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)", " ")
+    content = F.regexp_extract_all(unframed, F.lit(r"(?is)<(main|article)\b.*?(?:</\1\s*>|\z)"), 0)
+    return F.regexp_replace(F.coalesce(F.nullif(F.array_join(content, " "), F.lit("")), unframed), r"<[^<>]*>|&#?\w+;", " ")
 
 
 def _host(address: Column) -> Column:

@@ -53,14 +53,16 @@ class KernelMap:
     def n_components(self) -> int:
         return 2 * len(self.frequencies[0])
 
-    def mapper(self) -> Callable[[pa.ListArray], np.ndarray]:
-        """The map as a closure over plain arrays, which executors can run without this package."""
+    def mapper(self, same_digits: bool = True) -> Callable[[pa.ListArray], np.ndarray]:
+        """The map as a closure over plain arrays, which executors can run without this package.
+
+        Scoring needs a row's last digits to be the same wherever it is in a batch. BLAS doesn't promise that.
+        """
         frequencies = np.array(self.frequencies)
 
         def mapped(features: pa.ListArray) -> np.ndarray:
             matrix = features.flatten().to_numpy().reshape(-1, len(frequencies))
-            # Unlike a BLAS product, einsum gives a row the same last digits wherever it is in a batch.
-            angles = np.einsum("ij,jk->ik", matrix, frequencies)
+            angles = np.einsum("ij,jk->ik", matrix, frequencies) if same_digits else matrix @ frequencies
             return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
 
         return mapped

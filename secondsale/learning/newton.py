@@ -1,6 +1,5 @@
 """Newton's method for several small convex problems that share their passes over the data."""
 
-import warnings
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -10,6 +9,10 @@ MAX_PASSES = 100
 LONGEST_STEP = 16.0
 
 
+class NotConverged(ArithmeticError):
+    """The weights reached are not a solution, and must not be saved as a model."""
+
+
 class Expansion(NamedTuple):
     """Loss, gradient and Hessian at a point. The first axis of each runs over the problems."""
 
@@ -41,8 +44,7 @@ def minimize(expand: Callable[[np.ndarray], Expansion], start: np.ndarray, toler
         solved |= improved & (promised <= tolerance * best_loss)
         if solved.all():
             return best + steps
-    warnings.warn(f"Newton's method did not converge in {MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
-    return best
+    raise NotConverged(f"Newton's method did not converge in {MAX_PASSES} passes")
 
 
 def _shortened(steps: np.ndarray, limits: np.ndarray) -> np.ndarray:

@@ -1,17 +1,17 @@
 """A soft-margin SVM with an RBF kernel and calibrated probabilities.
 
 It minimises half the squared weights plus ``cost`` times the summed hinge loss, over the vectors
-of a ``KernelMap``. The corner of the hinge is smoothed so that Newton's method applies; see
-Chapelle, "Training a Support Vector Machine in the Primal", 2007. All folds then converge together
-in about ten passes over the rows, and the mapped vectors, ten times the size of the features, are
-never stored. MLlib's ``LinearSVC`` would need them cached, and some hundred passes per fold.
+of a ``KernelMap``. Newton's method needs a smooth loss, so it starts on a hyperbola that rounds the
+hinge's corner widely, and follows the solution while the corner is sharpened step by step, until the
+duality gap of the plain hinge is small. All folds share some fifteen passes over the rows, and the
+mapped vectors, ten times the size of the features, are never stored. MLlib's ``LinearSVC`` would need
+them cached, and some hundred passes per fold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Any
 
 import numpy as np
@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 from secondsale.learning.calibration import Sigmoid, fit_sigmoids
 from secondsale.learning.kernel import GAMMA, N_COMPONENTS, KernelMap
 from secondsale.learning.models import SEED, UNDECIDED, Model, Prediction
-from secondsale.learning.newton import Expansion, minimize
+from secondsale.learning.newton import Expansion, NotConverged, minimize
 from secondsale.learning.preprocessing import TrainingSet
 from secondsale.operators.partition_sums import sum_statistics
 from secondsale.sources.folder import Folder
 from secondsale.sources.scratch import temporary_folder
 
-TOLERANCE = 1e-4
+# The widths of the rounded corner, in turn. A solution on the way only has to be a good start for the next.
+SMOOTHINGS = [2 * 0.5**step for step in range(30)]
+TOLERANCE_ON_THE_WAY, TOLERANCE = 5e-3, 1e-3
 
 
 @dataclass(frozen=True)
@@ -63,12 +65,12 @@ class KernelSvmModel:
 
 @dataclass(frozen=True)
 class KernelSvm:
-    """The loss is exactly the hinge except within ``smoothing`` of the margin, where it is quadratic."""
+    """Training ends when the duality gap, which bounds the distance to the least objective, is within ``max_gap``."""
 
     cost: float = 35.0
     gamma: float = GAMMA
     n_components: int = N_COMPONENTS
-    smoothing: float = 0.5
+    max_gap: float = 0.008
     seed: int = SEED
     name: str = "svm"
     score_without_rows: float | None = UNDECIDED
@@ -80,53 +82,64 @@ class KernelSvm:
     def fit(self, training: TrainingSet, folds: Sequence[int], done: Callable[[int, Model], None]) -> None:
         rows = training.rows.select("fold", "label", "features")
         kernel_map = KernelMap.draw(training.n_features, self.seed, self.gamma, self.n_components)
-        expand = partial(self._expand, rows, rows.rdd.getNumPartitions(), kernel_map, folds)
-        # At smoothing 1, zero weights put every row on the quadratic part: a least-squares start.
-        origin = np.zeros((len(folds), kernel_map.n_components + 1))
-        start = expand(origin, smoothing=1.0).newton_steps()
-        weights = minimize(partial(expand, smoothing=self.smoothing), start, TOLERANCE)
+        weights = self._solve(_Objective(rows, kernel_map, folds, self.cost))
         sigmoids = _calibrate(rows, kernel_map, folds, weights)
         for fold, fold_weights in zip(folds, weights.tolist()):
             done(fold, KernelSvmModel(kernel_map, fold_weights, sigmoids[fold]))
 
-    def _expand(
-        self,
-        rows: DataFrame,
-        n_partitions: int,
-        kernel_map: KernelMap,
-        folds: Sequence[int],
-        weights: np.ndarray,
-        smoothing: float,
-    ) -> Expansion:
-        """The objective of every fold, divided by ``cost``, from one pass over the rows."""
-        n_folds, size = weights.shape
-        statistics = _hinge_statistics(kernel_map, folds, weights, smoothing)
-        sums = sum_statistics(rows, statistics, n_partitions).reshape(n_folds, -1)
+    def _solve(self, objective: _Objective) -> np.ndarray:
+        start, previous = np.zeros(objective.shape), None
+        for smoothing in SMOOTHINGS:
+            objective.smoothing = smoothing
+            weights = minimize(objective.expand, start, TOLERANCE_ON_THE_WAY)
+            if objective.gap <= self.max_gap:
+                return minimize(objective.expand, weights, TOLERANCE)
+            # Solutions move about in proportion to the smoothing, so the next lies half as far on.
+            start, previous = weights if previous is None else weights + (weights - previous) / 2, weights
+        raise NotConverged(f"The SVM's duality gap stayed at {objective.gap:.2g} of its objective")
+
+
+class _Objective:
+    """Every fold's objective, divided by the cost. ``gap`` is the largest relative duality gap at the last weights."""
+
+    def __init__(self, rows: DataFrame, kernel_map: KernelMap, folds: Sequence[int], cost: float) -> None:
+        self._rows, self._n_partitions = rows, rows.rdd.getNumPartitions()
+        self._kernel_map, self._folds, self._cost = kernel_map, folds, cost
+        self.shape = len(folds), kernel_map.n_components + 1
+        self.smoothing, self.gap = SMOOTHINGS[0], np.inf
+
+    def expand(self, weights: np.ndarray) -> Expansion:
+        """One pass over the rows."""
+        n_folds, size = self.shape
+        statistics = _hinge_statistics(self._kernel_map, self._folds, weights, self.smoothing)
+        sums = sum_statistics(self._rows, statistics, self._n_partitions).reshape(n_folds, -1)
         penalised = np.column_stack([weights[:, :-1], np.zeros(n_folds)])
-        return Expansion(
-            sums[:, 0] + (penalised**2).sum(axis=1) / (2 * self.cost),
-            sums[:, 1 : size + 1] + penalised / self.cost,
-            # The bias is free. Its entry on this diagonal only keeps the steps finite.
-            sums[:, size + 1 :].reshape(n_folds, size, size) + np.eye(size) / self.cost,
-        )
+        loss = sums[:, 0] + (penalised**2).sum(axis=1) / (2 * self._cost)
+        self.gap = (sums[:, 1] / loss).max()
+        hessian, (row, column) = np.empty((n_folds, size, size)), np.triu_indices(size)
+        hessian[:, row, column] = hessian[:, column, row] = sums[:, size + 2 :]
+        # The bias is free. Its entry on the diagonal only keeps the steps finite.
+        return Expansion(loss, sums[:, 2 : size + 2] + penalised / self._cost, hessian + np.eye(size) / self._cost)
 
 
 def _hinge_statistics(
     kernel_map: KernelMap, folds: Sequence[int], weights: np.ndarray, smoothing: float
 ) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """Per fold, a batch's summed loss with its gradient and Hessian, laid end to end."""
-    mapped = kernel_map.mapper()
+    """Per fold, a batch's loss, duality gap, gradient and upper half of the Hessian, laid end to end."""
+    mapped = kernel_map.mapper(same_digits=False)
 
     def statistics(batch: pa.RecordBatch) -> np.ndarray:
         signs = 2.0 * batch["label"].to_numpy() - 1
         signed = np.column_stack([mapped(batch["features"]), np.ones(len(signs))]) * signs[:, None]
-        parts = []
-        for fold, shortfall in zip(folds, 1 - weights @ signed.T):
-            trains = batch["fold"].to_numpy() != fold
-            slope = np.clip((shortfall + smoothing) / (2 * smoothing), 0, 1) * trains
-            loss = smoothing * slope**2 + np.maximum(shortfall - smoothing, 0) * trains
-            curved = signed[trains & (np.abs(shortfall) <= smoothing)]
-            parts += [[loss.sum()], -slope @ signed, (curved.T @ curved).ravel() / (2 * smoothing)]
+        parts, upper = [], np.triu_indices(signed.shape[1])
+        for fold, fold_weights in zip(folds, weights):
+            own = signed[batch["fold"].to_numpy() != fold]
+            shortfall = 1 - own @ fold_weights
+            rounded = np.hypot(shortfall, smoothing)
+            slope = (1 + shortfall / rounded) / 2
+            parts += [[(shortfall + rounded).sum() / 2, shortfall @ ((shortfall > 0) - slope)], -slope @ own]
+            own *= (smoothing / np.sqrt(2 * rounded**3))[:, None]
+            parts.append((own.T @ own)[upper])
         return np.concatenate(parts)
 
     return statistics

@@ -1,31 +1,57 @@
-"""Command line: ``python -m secondsale {features,train,test,all} --output FOLDER [--input FOLDER]``."""
+"""Command line: ``python -m secondsale STEP... --output FOLDER``, with the inputs that the steps need."""
 
 import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from secondsale.learning import experiments
+from secondsale.learning.models import MAX_DEPTH, MIN_LEAF_ROWS, random_forest
+from secondsale.learning.preprocessing import TrainingSet
+from secondsale.learning.svm import KernelSvm
 from secondsale.plans import workflow
 from secondsale.session import build_session
-from secondsale.sources.csv_files import LAYOUTS
+from secondsale.sources.csv_files import LAYOUTS, export_paths
 from secondsale.sources.folder import Folder
 from secondsale.sources.prediction_file import PREDICTION_FILE
 
-STEPS = ("features", "train", "test")
+USUAL_STEPS = ("features", "train", "test")
+STEPS = ("features", "depths", "train", "test", "score")
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser("secondsale", description="Predict who will buy from a seller again.")
-    parser.add_argument("steps", nargs="+", choices=[*STEPS, "all"], help="the steps to run, always in this order")
-    parser.add_argument("--input", help=f"folder with CSV files in the subfolders {', '.join(LAYOUTS)}")
+    parser.add_argument(
+        "steps",
+        nargs="+",
+        choices=[*STEPS, "all"],
+        help=f"the steps to run, always in this order; all stands for {', '.join(USUAL_STEPS)}",
+    )
     parser.add_argument("--output", required=True, help="folder for tables, models and predictions")
-    parser.add_argument("--purchases-only", action="store_true", help="take a pair's own features from purchases alone")
     parser.add_argument("--resume", action="store_true", help="reuse what a stopped run on the same input completed")
+
+    inputs = parser.add_argument_group("features")
+    inputs.add_argument("--input", help=f"folder with the subfolders {', '.join(LAYOUTS)}; the last is optional")
+    for table in LAYOUTS:
+        inputs.add_argument(f"--{table.replace('_', '-')}", metavar="PATH", help="file or folder; overrides --input")
+    inputs.add_argument("--format", choices=["csv", "parquet"], default="csv", help="of the inputs (default: csv)")
+    inputs.add_argument("--purchases-only", action="store_true", help="take a pair's own features from purchases alone")
+
+    forest = parser.add_argument_group("depths and train")
+    forest.add_argument("--depths", type=int, nargs="+", default=experiments.DEPTHS, help="tree depths to compare")
+    forest.add_argument("--max-depth", type=int, default=MAX_DEPTH, help="tree depth to train with, up to 30")
+    forest.add_argument("--min-leaf-rows", type=int, help=f"default: 1 for depths, {MIN_LEAF_ROWS} for train")
+
+    parser.add_argument_group("score").add_argument("--pairs", help="CSV file of new pairs, with any further columns")
+
     arguments = parser.parse_args(argv)
     if "all" in arguments.steps:
-        arguments.steps = STEPS
-    if "features" in arguments.steps and not arguments.input:
-        parser.error("the features step needs --input")
+        arguments.steps += USUAL_STEPS
+    has_inputs = arguments.input or (arguments.log and arguments.profiles and arguments.train_pairs)
+    if "features" in arguments.steps and not has_inputs:
+        parser.error("the features step needs --input, or else --log, --profiles and --train-pairs")
+    if "score" in arguments.steps and not arguments.pairs:
+        parser.error("the score step needs --pairs")
     return arguments
 
 
@@ -33,13 +59,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = parse_arguments(argv)
     output = Folder(spark or build_session(), arguments.output)
     if "features" in arguments.steps:
-        workflow.extract_features(
-            arguments.input, output, purchases_only=arguments.purchases_only, resume=arguments.resume
-        )
+        paths = export_paths(Folder(output.spark, arguments.input)) if arguments.input else {}
+        paths |= {table: path for table in LAYOUTS if (path := getattr(arguments, table))}
+        build = workflow.extract_features if arguments.format == "csv" else workflow.features_from_tables
+        build(paths, output, purchases_only=arguments.purchases_only, resume=arguments.resume)
         print(f"Features are in {(output / workflow.FEATURES).path}")
+    if "depths" in arguments.steps:
+        training = TrainingSet.prepare(workflow.saved_features(output, workflow.TRAIN), output / "depth_search")
+        experiments.search_forest_depths(training, arguments.depths, arguments.min_leaf_rows or 1).show()
     if "train" in arguments.steps:
-        report = workflow.train_on_saved_features(output, resume=arguments.resume).report()
-        report.orderBy("model", "fold").show()
+        forest = random_forest(max_depth=arguments.max_depth, min_leaf_rows=arguments.min_leaf_rows or MIN_LEAF_ROWS)
+        run = workflow.train_on_saved_features(output, learners=[KernelSvm(), forest], resume=arguments.resume)
+        run.report().orderBy("model", "fold").show()
     if "test" in arguments.steps:
         workflow.predict(output)
+    if "score" in arguments.steps:
+        workflow.predict_file(output, arguments.pairs)
+    if {"test", "score"} & set(arguments.steps):
         print(f"Predictions are in {(output / workflow.SCORES / PREDICTION_FILE).path}")

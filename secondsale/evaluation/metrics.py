@@ -16,6 +16,7 @@ CONFUSION_COUNTS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 N_QUANTILES = 1_000
 SKETCH_ACCURACY = 10_000
+MAX_SKETCHED_COPIES = 100_000
 
 
 def _count_where(rows: DataFrame, condition: Column) -> Column:
@@ -66,24 +67,28 @@ def approximate_auc(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Each label is represented by ``N_QUANTILES`` evenly spaced quantiles, which bounds the error by
     1 / N_QUANTILES + 2 / SKETCH_ACCURACY, about 0.0012, however the scores are spread or tied.
+
+    Sketches take no weights, so a row's copies are spelt out where it is. A score with too many for
+    that is set beside the sketch, as a point with their weight.
     """
-    if "copies" in rows.columns:
-        raise ValueError("Quantile sketches take no weights; expand the copies first")
+    copies = F.col("copies") if "copies" in rows.columns else F.lit(1)
+    is_heavy = copies > MAX_SKETCHED_COPIES
+    weights = F.when(is_heavy, F.array(copies)).otherwise(F.array_repeat(F.lit(1), copies.cast("int")))
     levels = F.expr(f"array({', '.join(f'{(step + 0.5) / N_QUANTILES}D' for step in range(N_QUANTILES))})")
-    summaries = rows.groupBy(*by, "label").agg(
-        F.count("*").alias("n_rows"), F.percentile_approx("score", levels, SKETCH_ACCURACY).alias("quantiles")
+    points = (
+        rows.withColumn("weight", F.explode(weights))
+        .groupBy(*by, "label", F.when(is_heavy, F.col("score")).alias("heavy_score"))
+        .agg(F.sum("weight").alias("n_rows"), F.percentile_approx("score", levels, SKETCH_ACCURACY).alias("quantiles"))
+        .select(*by, "label", (F.col("n_rows") / N_QUANTILES).alias("copies"), F.explode("quantiles").alias("score"))
     )
-    quantiles = summaries.withColumn("score", F.explode("quantiles"))
-    exact_counts = [
-        F.max(F.when(F.col("label") == label, F.col("n_rows")).otherwise(0)).alias(name)
-        for name, label in (("all_pos", 1), ("all_neg", 0))
-    ]
     return (
-        quantiles.groupBy(*by, "score")
-        .agg(*_label_counts(quantiles), *exact_counts)
+        score_histogram(points, by)
         .withColumn("tp", F.sum("n_pos").over(Window.partitionBy(*by).orderBy(F.desc("score"))))
         .groupBy(*by)
-        .agg(F.max("all_pos").alias("n_pos"), F.max("all_neg").alias("n_neg"), area_under_curve().alias("approx_auc"))
+        .agg(
+            *[F.round(F.sum(name)).cast("long").alias(name) for name in ("n_pos", "n_neg")],
+            F.round(area_under_curve(), 9).alias("approx_auc"),
+        )
     )
 
 

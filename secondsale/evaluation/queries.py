@@ -56,7 +56,7 @@ def auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fold's AUC of the blended baselines, estimated from sketches of bounded size."""
-    return metrics.approximate_auc(expand_copies(_scored_folds(spark, data_dir), FOLD_KEYS), ["fold"])
+    return metrics.approximate_auc(_scored_folds(spark, data_dir), ["fold"])
 
 
 def blend_auc_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ and a tie always goes to the smallest code.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondsale.features.pairs import buyers
 from secondsale.operators.joins import lookup, matching
 from secondsale.operators.votes import most_voted
 from secondsale.schema import DEMOGRAPHICS, PAIR, SELLER_DEMOGRAPHICS, USER_DEMOGRAPHICS
@@ -31,9 +30,9 @@ def impute(rows: DataFrame, modes: DataFrame, resolved_profiles: DataFrame) -> D
     return lookup(with_modes, resolved_profiles, ["user_id"]).withColumns(filled).drop(*SELLER_DEMOGRAPHICS)
 
 
-def impute_candidates(purchases: DataFrame, pairs: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
-    """Demographics of the pairs' purchases, as one row per pair that stands for ``buys`` purchases."""
-    all_buyers = buyers(purchases).select(*PAIR, "buys")
+def impute_candidates(buyers: DataFrame, pairs: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
+    """Demographics of the pairs' purchases, from and as one row per pair that stands for ``buys`` purchases."""
+    all_buyers = buyers.select(*PAIR, "buys")
     return impute(matching(all_buyers, pairs, PAIR), seller_modes(all_buyers, resolved_profiles), resolved_profiles)
 
 

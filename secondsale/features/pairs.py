@@ -8,7 +8,7 @@ from secondsale.features.sellers import spread
 from secondsale.features.summary import compact_purchases
 from secondsale.functions.actions import ACTION_COUNTS, is_purchase, sums
 from secondsale.functions.days import days_in_block, purchase_span
-from secondsale.operators.joins import hot_keys, lookup, matching
+from secondsale.operators.joins import hot_keys, lookup, matching, possibly_matching
 from secondsale.schema import LISTING, PAIR
 
 ACTIVITY_MEASURES = [*ACTION_COUNTS, "click_days", "buy_days"]
@@ -24,11 +24,12 @@ def activity_by_block(activity: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def pair_totals(activity: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Action counts, click days and purchase days of every user at every seller, or of the distinct pairs ``only``."""
-    blocks = activity_by_block(activity, PAIR)
-    if only is not None:
-        # Here a pair has only a few rows left, and the join shares its shuffle with the aggregate.
-        blocks = blocks.join(only, PAIR)
+    """Action counts, click days and purchase days of every user at every seller, or of the pairs in ``only``."""
+    if only is None:
+        blocks = activity_by_block(activity, PAIR)
+    else:
+        # Most other pairs go before the first shuffle. The exact join waits until a hot pair has few rows left.
+        blocks = activity_by_block(possibly_matching(activity, only, PAIR), PAIR).join(only.distinct(), PAIR)
     return blocks.groupBy(*PAIR).agg(*[F.sum(name).alias(f"pair_{name}") for name in ACTIVITY_MEASURES])
 
 

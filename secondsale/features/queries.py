@@ -61,7 +61,7 @@ def imputed_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer's age range and gender for each purchase of a training pair, gaps filled from the seller."""
     market = Marketplace(spark, data_dir)
     profiles = demographics.resolve_profiles(market.profiles)
-    imputed = demographics.impute_candidates(purchase_rows(market.log), market.train_pairs, profiles)
+    imputed = demographics.impute_candidates(pairs.buyers(purchase_rows(market.log)), market.train_pairs, profiles)
     return expand_copies(imputed.withColumnRenamed("buys", "copies"), PAIR).select(*PAIR, *DEMOGRAPHICS)
 
 
@@ -75,7 +75,7 @@ def seller_item_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def _training_build(spark: SparkSession, data_dir: str, output_dir: str | None) -> FeatureBuild:
     market = Marketplace(spark, data_dir)
     output = output_folder(spark, output_dir)
-    return FeatureBuild(LogSummary.of(market.log), market.profiles, market.train_pairs, output)
+    return FeatureBuild.start(market.log, market.profiles, market.train_pairs, output)
 
 
 def pair_category_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,7 +99,8 @@ def user_feature_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     market, output = Marketplace(spark, data_dir), output_folder(spark, output_dir)
     activity, purchases, _ = LogSummary.of(market.log)
     profiles = demographics.resolve_profiles(market.profiles)
-    imputed = output.save(IMPUTED_DEMOGRAPHICS, demographics.impute_candidates(purchases, market.train_pairs, profiles))
+    imputed = demographics.impute_candidates(pairs.buyers(purchases), market.train_pairs, profiles)
+    imputed = output.save(IMPUTED_DEMOGRAPHICS, imputed)
     return output.save(USER_FEATURES, stages.user_features(users.user_totals(activity, purchases), imputed, profiles))
 
 

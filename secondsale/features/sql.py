@@ -159,12 +159,11 @@ SELLER_PAIR_FEATURE_TABLE = over(_SELLER_PAIR_FEATURES)
 USER_FEATURE_TABLE = over(_USER_FEATURES)
 TRAIN_FEATURE_TABLE = over(FEATURES_FRAGMENT)
 
-TRAIN_TEST_FEATURE_TABLE = over(
-    FEATURES_FRAGMENT,
-    pairs="""(
+_BOTH_PAIR_SETS = """(
     SELECT 'train' AS pair_set, user_id, seller_id, label FROM train_pairs
-    UNION ALL SELECT 'test', user_id, seller_id, NULL FROM test_pairs)""",
-)
+    UNION ALL SELECT 'test', user_id, seller_id, NULL FROM test_pairs)"""
+
+TRAIN_TEST_FEATURE_TABLE = over(FEATURES_FRAGMENT, pairs=_BOTH_PAIR_SETS)
 
 PURCHASE_ONLY_FEATURE_TABLE = over(f"""
     SELECT features.* REPLACE (
@@ -174,6 +173,12 @@ PURCHASE_ONLY_FEATURE_TABLE = over(f"""
 
 REFRESHED_FEATURE_TABLE = over(FEATURES_FRAGMENT, log="(FROM user_log UNION ALL BY NAME FROM log_batches)")
 
+REFRESHED_TEST_FEATURES = over(
+    f"SELECT DISTINCT * EXCLUDE (pair_set, label) FROM ({FEATURES_FRAGMENT}) WHERE pair_set = 'test'",
+    log="(FROM user_log UNION ALL BY NAME FROM log_batches)",
+    pairs=_BOTH_PAIR_SETS,
+)
+
 PAIRS_LABELLED_AT_CUTOFF = """
     SELECT user_id, seller_id, bool_or(time_stamp >= 1001)::INT AS label
     FROM user_log WHERE action_type = 2 GROUP BY ALL HAVING bool_or(time_stamp < 1001)"""

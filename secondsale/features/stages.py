@@ -74,5 +74,8 @@ def user_features(user_counts: DataFrame, imputed: DataFrame, resolved_profiles:
 
 def assemble(pairs: DataFrame, of_users: DataFrame, of_pairs: DataFrame) -> DataFrame:
     """Every row of the pair table with its own columns, followed by the 31 features."""
-    with_users = lookup(pairs, of_users, ["user_id"], hot=hot_keys(pairs, ["user_id"])).fillna(0, USER_COUNTS)
-    return lookup(with_users, of_pairs, PAIR, hot=hot_keys(pairs, PAIR)).select(*pairs.columns, *FEATURES)
+    hot_users = hot_keys(pairs, ["user_id"])
+    # A pair can be hot only if its user is.
+    hot_pairs = hot_keys(pairs, PAIR) if hot_users else []
+    with_users = lookup(pairs, of_users, ["user_id"], hot=hot_users).fillna(0, USER_COUNTS)
+    return lookup(with_users, of_pairs, PAIR, hot=hot_pairs).select(*pairs.columns, *FEATURES)

@@ -49,9 +49,25 @@ def purchase_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def compact_purchases(purchases: DataFrame) -> DataFrame:
-    """One row per user and listing."""
-    return purchases.groupBy("user_id", *LISTING).agg(*purchase_span())
+def presence_rows(log: DataFrame) -> DataFrame:
+    """Where sellers are active, with the favourites and cart additions that they got there."""
+    return log.select("cat_id", "seller_id", *action_flags()).drop("clicks", "buys")
+
+
+def compact_activity(activity: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts and day masks, in one row per key and block of days."""
+    masks = [F.bit_or(name).alias(name) for name in ("click_mask", "buy_mask")]
+    return activity.groupBy(*keys, "day_block").agg(*sums(ACTION_COUNTS), *masks)
+
+
+def compact_purchases(purchases: DataFrame, *marks: str) -> DataFrame:
+    """One row per user and listing. ``marks`` are further columns that follow from these."""
+    return purchases.groupBy("user_id", *LISTING, *marks).agg(*purchase_span())
+
+
+def compact_presence(presence: DataFrame) -> DataFrame:
+    """One row per category and seller."""
+    return presence.groupBy("cat_id", "seller_id").agg(*sums(["favs", "carts"]))
 
 
 class LogSummary(NamedTuple):
@@ -63,14 +79,4 @@ class LogSummary(NamedTuple):
 
     @classmethod
     def of(cls, log: DataFrame) -> LogSummary:
-        return cls(activity_rows(log), purchase_rows(log), log.select("cat_id", "seller_id"))
-
-    def compacted(self) -> LogSummary:
-        """The same summary with one row per key, which is the form worth storing."""
-        activity = self.activity.groupBy(*PAIR, "day_block").agg(
-            *sums(name for name in ACTION_COUNTS if name != "buys"),
-            *purchase_span(),
-            F.bit_or("click_mask").alias("click_mask"),
-            F.bit_or("buy_mask").alias("buy_mask"),
-        )
-        return LogSummary(activity, compact_purchases(self.purchases), self.presence.distinct())
+        return cls(activity_rows(log), purchase_rows(log), presence_rows(log))

@@ -20,6 +20,7 @@ from secondsale.sources.folder import Folder
 
 SEED = 2019
 UNDECIDED = 0.5
+N_TREES, MAX_DEPTH, MIN_LEAF_ROWS = 60, 7, 20
 
 
 class Prediction(NamedTuple):
@@ -121,7 +122,9 @@ class MllibLearner:
         return MllibModel(self.estimator.copy().fit(vectors))
 
 
-def random_forest(n_trees: int = 60, max_depth: int = 7, min_leaf_rows: int = 20, seed: int = SEED) -> MllibLearner:
+def random_forest(
+    n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, min_leaf_rows: int = MIN_LEAF_ROWS, seed: int = SEED
+) -> MllibLearner:
     """Bootstrapped Gini trees, whose mean leaf share of label 1 is the probability.
 
     On 0/1 labels the Gini impurity is exactly twice the variance, so MLlib's regressor grows the

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,13 +15,14 @@ from secondsale.learning.scaling import Scaler
 from secondsale.learning.selection import N_SELECTED, Selector
 from secondsale.operators.copies import expand_copies
 from secondsale.schema import FEATURES, PAIR
-from secondsale.session import MAX_ROWS_PER_TASK, Item, Result, map_concurrently, run_concurrently, tasks_for
+from secondsale.session import MAX_ROWS_PER_TASK, Item, Result, map_concurrently, run_concurrently
 from secondsale.sources.folder import Folder
 
 TRAINING_ROWS = "training_rows"
 
-# Each task of a fit sends back megabytes of statistics, however few rows it has.
-MIN_ROWS_PER_TASK = 10_000
+# A forest draws its samples partition by partition, so the rows' layout must follow from the rows alone.
+MIN_PARTS = 3
+ROWS_PER_PART = 100_000
 
 
 def distinct_pairs(features: DataFrame) -> DataFrame:
@@ -55,7 +57,10 @@ class Preprocessor:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored rows with ``user_id``, ``seller_id``, ``label``, ``fold`` and the array ``features``.
+    """Stored rows with ``user_id``, ``seller_id``, ``label``, ``fold``, the array ``features``, and ``part``.
+
+    Every fit has a row in the partition that ``part`` names, of ``n_parts``. The same seed therefore
+    gives the same model on any cluster.
 
     Selector and scaler are fitted on all rows, before the division into folds, so a fold's
     validation result is slightly optimistic. ``selection_by_fold`` shows whether that matters.
@@ -63,6 +68,7 @@ class TrainingSet:
 
     preprocessor: Preprocessor
     rows: DataFrame
+    n_parts: int
 
     @classmethod
     def prepare(cls, features: DataFrame, output: Folder, k: int = N_SELECTED) -> TrainingSet:
@@ -72,12 +78,14 @@ class TrainingSet:
         )
         preprocessor.save(output)
         counted = folds.join(preprocessor.transform(distinct_pairs(features)), PAIR)
-        rows = expand_copies(counted, FOLD_KEYS, tasks_for(output.spark, n_rows, MIN_ROWS_PER_TASK))
-        return cls(preprocessor, output.save(TRAINING_ROWS, rows))
+        n_parts = max(MIN_PARTS, math.ceil(n_rows / ROWS_PER_PART))
+        rows = expand_copies(counted, FOLD_KEYS, n_parts).withColumn("part", F.spark_partition_id())
+        output.write_record(TRAINING_ROWS, {"n_parts": n_parts})
+        return cls(preprocessor, output.save(TRAINING_ROWS, rows), n_parts)
 
     @classmethod
     def load(cls, folder: Folder) -> TrainingSet:
-        return cls(Preprocessor.load(folder), folder.read_table(TRAINING_ROWS))
+        return cls(Preprocessor.load(folder), folder.read_table(TRAINING_ROWS), **folder.require_record(TRAINING_ROWS))
 
     @property
     def n_features(self) -> int:
@@ -99,13 +107,13 @@ class TrainingSet:
         return {label for other, label in self.counts if other != fold}
 
     def map_fits(self, fit: Callable[[DataFrame, Item], Result], items: Sequence[Item]) -> list[Result]:
-        """Call ``fit(rows, item)`` for each item, sharing the cores among the fits.
+        """Call ``fit(rows, item)`` for each item, with the rows in their parts and in order.
 
-        Fits run side by side only as far as one alone leaves cores idle, since MLlib caches a copy
-        of the rows for each.
+        The cores decide only how many fits run side by side. That is as far as one alone leaves some
+        idle, since MLlib caches a copy of the rows for each.
         """
         spark = self.rows.sparkSession
         room = spark.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK // max(self.count(), 1)
         at_once = max(min(len(items), room), 1)
-        rows = self.rows.coalesce(tasks_for(spark, self.count(), MIN_ROWS_PER_TASK, at_once))
+        rows = self.rows.repartitionById(self.n_parts, "part").sortWithinPartitions(*FOLD_KEYS)
         return map_concurrently(spark, lambda item: fit(rows, item), items, at_once)

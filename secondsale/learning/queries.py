@@ -21,6 +21,7 @@ from secondsale.learning.selection import N_SELECTED, Selector, chi2_scores, sel
 from secondsale.learning.svm import KernelSvm
 from secondsale.plans import workflow
 from secondsale.plans.backtest import backtest
+from secondsale.plans.rescoring import LivePredictions
 from secondsale.plans.training import TrainingRun, train
 from secondsale.schema import FEATURES, PAIR
 from secondsale.sources.folder import Folder
@@ -176,6 +177,20 @@ def score_test_pairs(spark: SparkSession, data_dir: str, output_dir: str | None
     return workflow.predict(prepare_scoring(spark, data_dir, output_dir), Marketplace(spark, data_dir).test_pairs)
 
 
+def rescore_after_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry the later batches through to stored predictions, making these first if need be, and show what changed."""
+    market, predictions = Marketplace(spark, data_dir), LivePredictions(output_folder(spark, output_dir))
+    if not predictions.batches:
+        predictions.start(market.log, market.profiles, market.train_pairs, market.test_pairs)
+    return predictions.refresh(market.batches)
+
+
+def forest_depth_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forests of depth 5, 10 and 30 with leaves of any size, compared in size and on fold 0."""
+    features, output = _training_features(spark, data_dir, output_dir)
+    return experiments.search_forest_depths(TrainingSet.prepare(features, output / "depth_search"))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Which of the selected features each fold's forest relies on."""
     run = _cross_validated(spark, data_dir, output_dir, random_forest())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -32,7 +33,8 @@ class Scaler:
         )
         means, deviations = dict.fromkeys(names, 0.0), dict.fromkeys(names, 1.0)
         for slot, mean, deviation, lowest, highest in moments.collect():
-            means[names[slot]], deviations[names[slot]] = (mean, deviation) if lowest < highest else (lowest, 1.0)
+            fitted = _without_noise(mean, deviation) if lowest < highest else (lowest, 1.0)
+            means[names[slot]], deviations[names[slot]] = fitted
         return cls(means, deviations)
 
     @classmethod
@@ -47,3 +49,9 @@ class Scaler:
 
     def transform(self, features: DataFrame) -> DataFrame:
         return features.withColumns({name: self.scaled(name) for name in self.means})
+
+
+def _without_noise(mean: float, deviation: float) -> tuple[float, float]:
+    """Drop the last digits, which depend on the order of summing and could tip a value over a tree's threshold."""
+    digits = 11 - math.floor(math.log10(deviation))
+    return round(mean, digits), round(deviation, digits)

@@ -7,12 +7,32 @@ from pyspark.sql import functions as F
 
 # A key with more than this share of the rows is hot, so there are at most 100 of them.
 HOT_SHARE = 0.01
+MIN_HOT_ROWS = 32
 MAX_SALTS = 1_024
 
+# The Bloom filter has at most this many rows of 64 bits, whatever the number of keys.
+FILTER_WORDS = 1 << 21
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of all hot keys, and perhaps of some others: 100 at most, found in one scan without a sort."""
-    return rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    """Hashes of the hot keys, found in one scan by a sketch whose counts are right to a thousandth of the rows."""
+    frequent = F.expr(f"approx_top_k(key, {round(1 / HOT_SHARE)}, 3000)")
+    found, n_rows = rows.select(F.xxhash64(*keys).alias("key")).agg(frequent, F.count("*")).first()
+    return [key for key, count in found if count > max(HOT_SHARE * n_rows, MIN_HOT_ROWS)]
+
+
+def possibly_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose integer keys occur in ``wanted``, and some others, without shuffling the rows.
+
+    A broadcast Bloom filter of fixed size decides. With ten million keys it lets 3% of the other rows
+    pass, and with hundreds of millions nearly all, so an exact join has to follow.
+    """
+    draw = F.xxhash64(*[F.col(key).cast("long") for key in keys]).alias("_draw")
+    word = F.shiftrightunsigned("_draw", 12).bitwiseAND(FILTER_WORDS - 1).alias("_word")
+    bits = F.expr("shiftleft(1L, int(_draw & 63)) | shiftleft(1L, int(shiftright(_draw, 6) & 63))")
+    words = wanted.select(draw).groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", draw).select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
 
 
 def lookup(

@@ -1,7 +1,5 @@
 """The feature job: from log, profiles and pairs to stored feature tables, restartable by stage."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from secondsale.features import stages
@@ -9,14 +7,16 @@ from secondsale.features.demographics import resolve_profiles
 from secondsale.features.history import label_pairs, log_before
 from secondsale.features.pairs import mark_candidates, pair_totals, purchase_only_totals
 from secondsale.features.sellers import seller_totals
-from secondsale.features.summary import LogSummary
+from secondsale.features.summary import LogSummary, compact_presence
 from secondsale.features.users import user_totals
 from secondsale.schema import PAIR
 from secondsale.session import run_concurrently
+from secondsale.sources.fingerprints import fingerprint
 from secondsale.sources.folder import Folder
-from secondsale.sources.saved_tables import SavedTables, fingerprint, read_complete
+from secondsale.sources.saved_tables import SavedTables, read_complete
 
 PURCHASES = "purchases"
+PRESENCE = "seller_presence"
 CATEGORY_FEATURES = "category_features"
 RESOLVED_PROFILES = "resolved_profiles"
 SELLER_FEATURES = "seller_features"
@@ -32,14 +32,13 @@ class FeatureBuild:
     ========  ======================================================================================
     Stage     Tables in the output folder
     ========  ======================================================================================
-    category  purchases, category_features
+    category  purchases, seller_presence, category_features
     seller    resolved_profiles, seller_features, seller_pair_features, imputed_demographics
     user      user_features
     final     features
     ========  ======================================================================================
 
-    With ``resume``, the tables that a stopped run completed are read instead of computed, provided
-    that it had the same input files and options. Otherwise every table is replaced.
+    The log is scanned four times: for purchases, sellers' presence, the candidates' activity and users' activity.
     """
 
     def __init__(
@@ -47,25 +46,42 @@ class FeatureBuild:
         summary: LogSummary,
         profiles: DataFrame,
         pairs: DataFrame,
-        output: Folder,
+        saved: SavedTables,
         purchases_only: bool = False,
-        resume: bool = False,
     ) -> None:
         self._summary = summary
         self._profiles = profiles
         self._pairs = pairs
         self._purchases_only = purchases_only
-        self._spark = output.spark
-        inputs = fingerprint(summary.activity, profiles, pairs)
-        self._saved = SavedTables(output, {"inputs": inputs, "purchases_only": purchases_only}, resume)
+        self._spark = pairs.sparkSession
+        self._saved = saved
+
+    @classmethod
+    def start(
+        cls,
+        log: DataFrame,
+        profiles: DataFrame,
+        pairs: DataFrame,
+        output: Folder,
+        purchases_only: bool = False,
+        resume: bool = False,
+    ) -> "FeatureBuild":
+        """A run that replaces every table, or with ``resume`` reads those that a stopped run completed.
+
+        It resumes only with the same options, and on the same selections from unchanged files.
+        """
+        inputs = fingerprint(log, profiles, pairs)
+        saved = SavedTables(output, {"inputs": inputs, "purchases_only": purchases_only} if inputs else None, resume)
+        return cls(LogSummary.of(log), profiles, pairs, saved, purchases_only)
 
     def purchases(self) -> DataFrame:
-        return self._saved.get(PURCHASES, lambda: mark_candidates(self._summary.purchases, self._pairs))
+        return self._saved.get(PURCHASES, self._marked_purchases)
+
+    def presence(self) -> DataFrame:
+        return self._saved.get(PRESENCE, self._presence)
 
     def categories(self) -> DataFrame:
-        return self._saved.get(
-            CATEGORY_FEATURES, lambda: stages.category_features(self.purchases(), self._summary.presence)
-        )
+        return self._saved.get(CATEGORY_FEATURES, lambda: stages.category_features(self.purchases(), self.presence()))
 
     def profiles(self) -> DataFrame:
         return self._saved.get(RESOLVED_PROFILES, lambda: resolve_profiles(self._profiles))
@@ -79,7 +95,7 @@ class FeatureBuild:
         def compute() -> DataFrame:
             candidates = self._pairs.select(*PAIR).distinct()
             return stages.seller_pair_features(
-                candidates, self._pair_counts(candidates), self.purchases(), self.categories(), self.sellers()
+                candidates, self._pair_counts(), self.purchases(), self.categories(), self.sellers()
             )
 
         return self._saved.get(SELLER_PAIR_FEATURES, compute)
@@ -96,28 +112,37 @@ class FeatureBuild:
 
     def through_seller_stage(self) -> DataFrame:
         """Save all tables of the category and seller stages, and return the seller and pair features."""
-        return self._after_shared_tables(self.seller_pairs, self.imputed)[0]
+        self._shared_tables()
+        return run_concurrently(self._spark, self.seller_pairs, self.imputed)[0]
 
     def features(self) -> DataFrame:
         """The final table. Training and test pairs that were built together are stored apart."""
-        return self._saved.get(
-            FEATURE_TABLE,
-            lambda: stages.assemble(self._pairs, *self._after_shared_tables(self.users, self.seller_pairs)),
-            partition_by=["pair_set"] if "pair_set" in self._pairs.columns else [],
-        )
 
-    def _after_shared_tables(self, *tables: Callable[[], DataFrame]) -> list[DataFrame]:
+        def compute() -> DataFrame:
+            # The seller stage is complete before the user stage begins, so that a stop there costs none of it.
+            of_pairs = self.through_seller_stage()
+            return stages.assemble(self._pairs, self.users(), of_pairs)
+
+        return self._saved.get(FEATURE_TABLE, compute, ["pair_set"] if "pair_set" in self._pairs.columns else [])
+
+    def _shared_tables(self) -> None:
         """Tables that don't depend on each other are built side by side."""
-        run_concurrently(self._spark, self.purchases, self.profiles)
+        run_concurrently(self._spark, self.purchases, self.presence, self.profiles)
         run_concurrently(self._spark, self.categories, self.sellers)
-        return run_concurrently(self._spark, *tables)
+
+    def _marked_purchases(self) -> DataFrame:
+        return mark_candidates(self._summary.purchases, self._pairs)
+
+    def _presence(self) -> DataFrame:
+        return compact_presence(self._summary.presence)
 
     def _seller_counts(self) -> DataFrame:
-        return seller_totals(self._summary.activity)
+        stored = self.purchases().unionByName(self.presence(), allowMissingColumns=True)
+        return seller_totals(stored.fillna(0, ["buys", "favs", "carts"]))
 
-    def _pair_counts(self, candidates: DataFrame) -> DataFrame:
+    def _pair_counts(self) -> DataFrame:
         totals = purchase_only_totals if self._purchases_only else pair_totals
-        return totals(self._summary.activity, candidates)
+        return totals(self._summary.activity, self._pairs.select(*PAIR))
 
     def _user_counts(self) -> DataFrame:
         return user_totals(self._summary.activity, self.purchases())
@@ -137,7 +162,7 @@ def build_features(
     Any table with ``user_id`` and ``seller_id`` will do for ``pairs``; its other columns pass through.
     The inputs are scanned several times, each time for a few columns, so they should be stored tables.
     """
-    return FeatureBuild(LogSummary.of(log), profiles, pairs, output, purchases_only, resume).features()
+    return FeatureBuild.start(log, profiles, pairs, output, purchases_only, resume).features()
 
 
 def build_features_at(log: DataFrame, profiles: DataFrame, cutoff: int, output: Folder) -> DataFrame:

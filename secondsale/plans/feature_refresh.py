@@ -5,33 +5,31 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondsale.features.pairs import pair_totals
-from secondsale.features.sellers import seller_totals
-from secondsale.features.summary import LogSummary
+from secondsale.features.pairs import mark_candidates, pair_totals
+from secondsale.features.summary import LogSummary, compact_activity, compact_presence, compact_purchases
 from secondsale.features.users import user_totals
-from secondsale.functions.actions import sums
-from secondsale.operators.joins import lookup, matching
+from secondsale.operators.joins import matching, possibly_matching
 from secondsale.plans import feature_build
 from secondsale.plans.feature_build import FeatureBuild, read_features
-from secondsale.schema import FEATURES, INITIAL_BATCH, PAIR, PAIR_COUNTS, SELLER_COUNTS
-from secondsale.session import map_concurrently
+from secondsale.schema import FEATURES, INITIAL_BATCH, LISTING, PAIR, PAIR_COUNTS
+from secondsale.session import run_concurrently
 from secondsale.sources.folder import Folder
-from secondsale.sources.saved_tables import read_complete
-from secondsale.sources.scratch import temporary_folder
+from secondsale.sources.saved_tables import SavedTables, read_complete
 from secondsale.sources.versions import Version, batch_numbers, latest_version, next_version
 
-TABLES = "tables"
+TABLES, USER_DAYS, PAIR_DAYS, NEW_PURCHASES = "tables", "user_days", "pair_days", "new_purchases"
 
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """The feature tables of fixed pairs, together with a summary of the log that they were computed from.
+    """The feature tables of fixed pairs, together with the days on which each user and each of the pairs was active.
 
-    A refresh appends the summary of the new rows and merges their effect into the tables; the log
-    is never read again. Readers see the former tables until the new ones are complete.
+    Those days are all that a refresh needs beyond the tables, so the log is never read again. Readers see
+    the former tables until the new ones are complete. After ``max_parts`` updates, the days are compacted.
     """
 
     folder: Folder
+    max_parts: int = 16
 
     @property
     def batches(self) -> frozenset[int]:
@@ -44,68 +42,92 @@ class FeatureStore:
     def build(self, log: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
         """Start over from a log, and return the feature table."""
         with next_version(latest_version(self.folder).emptied(), [INITIAL_BATCH]) as draft:
-            return FeatureBuild(_append_summary(draft, log), profiles, pairs, draft.folder(TABLES)).features()
+            draft.layout["built_in"] = draft.number
+            return _FirstBuild(LogSummary.of(log), profiles, pairs, draft).features()
 
     def refresh(self, batches: DataFrame) -> DataFrame:
         """Take in the rows of every ``batch_no`` that isn't included yet, and return the feature table."""
-        current = latest_version(self.folder)
+        current = latest_version(self.folder).committed()
         new = [number for number in batch_numbers(batches) if number not in current.batches]
         if not new:
             return self.read()
-        with temporary_folder(self.folder.spark) as work, next_version(current, new) as draft:
-            summary = _append_summary(draft, batches.where(F.col("batch_no").isin(new)))
-            new_activity = summary.activity.where(F.col("version") == draft.number)
-            affected = work.save("activity", matching(summary.activity, new_activity, ["user_id"]))
-            return _Refresh(summary, affected, current, draft).features()
+        with next_version(current, new, replace=current.n_parts >= self.max_parts) as draft:
+            return _Refresh(LogSummary.of(batches.where(F.col("batch_no").isin(new))), current, draft).features()
 
 
-def _append_summary(draft: Version, log: DataFrame) -> LogSummary:
-    """Add the summary of these rows to the store, and return the whole with each row's ``version``."""
-    addition = LogSummary.of(log).compacted()._asdict()
+class _FirstBuild(FeatureBuild):
+    """A feature build that stores the days on its way, and counts users and pairs from them."""
 
-    def append(name: str) -> DataFrame:
-        draft.write(name, addition[name])
-        return draft.read(name, addition[name].schema)
+    def __init__(self, summary: LogSummary, profiles: DataFrame, pairs: DataFrame, draft: Version) -> None:
+        self._draft = draft
+        super().__init__(summary, profiles, pairs, SavedTables(draft.folder(TABLES), None, resume=False))
 
-    return LogSummary(*map_concurrently(log.sparkSession, append, addition))
+    def features(self) -> DataFrame:
+        activity = self._summary.activity
+        of_pairs = matching(compact_activity(possibly_matching(activity, self._pairs, PAIR), PAIR), self._pairs, PAIR)
+        self._user_days, self._pair_days, _ = run_concurrently(
+            self._spark,
+            lambda: self._add_days(USER_DAYS, compact_activity(activity, ["user_id"]), ["user_id"]),
+            lambda: self._add_days(PAIR_DAYS, of_pairs, PAIR),
+            self._shared_tables,
+        )
+        return super().features()
+
+    def _add_days(self, table: str, days: DataFrame, keys: list[str]) -> DataFrame:
+        self._draft.write(table, days)
+        return self._draft.read(table, days.schema)
+
+    def _pair_counts(self) -> DataFrame:
+        return pair_totals(self._pair_days)
+
+    def _user_counts(self) -> DataFrame:
+        return user_totals(self._user_days, self.purchases())
 
 
-class _Refresh(FeatureBuild):
-    """A feature build that counts activity, the bulk of the log, only for the users with new rows.
+class _Refresh(_FirstBuild):
+    """A feature build whose summary holds only the new rows, and that merges their effect into the former tables.
 
-    ``affected`` holds all activity of those users, old and new. What follows from purchases alone is
-    derived anew from their summary, because one purchase moves its category's totals and with them
-    the shares of every pair that bought there.
+    Purchases are merged key by key, and only the users and pairs with new rows are counted again. The
+    profiles stay where they are. What follows from purchases is derived anew from the merged ones, because
+    one purchase moves its category's totals and with them the shares of every pair that bought there.
     """
 
-    def __init__(self, summary: LogSummary, affected: DataFrame, previous: Version, draft: Version) -> None:
-        self._previous = previous.folder(TABLES)
-        self._is_new = F.col("version") == draft.number
-        self._affected = affected
-        profiles = read_complete(self._previous, feature_build.RESOLVED_PROFILES)
-        super().__init__(summary, profiles, read_features(self._previous).drop(*FEATURES), draft.folder(TABLES))
-
-    def _seller_counts(self) -> DataFrame:
-        """A seller's counts are sums over users, so the affected users' former part is swapped for their new one."""
-        former_part = seller_totals(self._affected.where(~self._is_new))
-        return (
-            read_complete(self._previous, feature_build.SELLER_FEATURES)
-            .select(*former_part.columns)
-            .unionByName(former_part.withColumns({name: -F.col(name) for name in SELLER_COUNTS}))
-            .unionByName(seller_totals(self._affected))
-            .groupBy("seller_id")
-            .agg(*sums(SELLER_COUNTS))
-        )
+    def __init__(self, news: LogSummary, previous: Version, draft: Version) -> None:
+        self._previous = previous
+        first_tables = previous.root / TABLES / f"version={previous.layout['built_in']}"
+        profiles = read_complete(first_tables, feature_build.RESOLVED_PROFILES)
+        super().__init__(news, profiles, self._former(feature_build.FEATURE_TABLE).drop(*FEATURES), draft)
+
+    def profiles(self) -> DataFrame:
+        return self._profiles
+
+    def _former(self, table: str) -> DataFrame:
+        return read_complete(self._previous.folder(TABLES), table)
+
+    def _add_days(self, table: str, days: DataFrame, keys: list[str]) -> DataFrame:
+        if self._draft.n_parts == 1:
+            days = compact_activity(self._previous.read(table, days.schema).drop("version").unionByName(days), keys)
+        return super()._add_days(table, days, keys)
+
+    def _marked_purchases(self) -> DataFrame:
+        keys, former = ["user_id", *LISTING], self._former(feature_build.PURCHASES)
+        new = self._saved.get(NEW_PURCHASES, lambda: mark_candidates(self._summary.purchases, self._pairs))
+        merged = compact_purchases(former.join(new, keys, "left_semi").unionByName(new), "is_candidate")
+        return merged.unionByName(former.join(new, keys, "left_anti"))
+
+    def _presence(self) -> DataFrame:
+        return compact_presence(self._former(feature_build.PRESENCE).unionByName(self._summary.presence))
 
-    def _pair_counts(self, candidates: DataFrame) -> DataFrame:
-        recounted = pair_totals(self._affected, candidates).select(*PAIR, *PAIR_COUNTS)
-        return self._in_place_of_former(recounted, feature_build.SELLER_PAIR_FEATURES)
+    def _pair_counts(self) -> DataFrame:
+        active = self._summary.activity.select(*PAIR)
+        recounted = pair_totals(self._pair_days.join(active, PAIR, "left_semi")).select(*PAIR, *PAIR_COUNTS)
+        return self._in_place_of_former(recounted, active, feature_build.SELLER_PAIR_FEATURES)
 
     def _user_counts(self) -> DataFrame:
-        recounted = user_totals(self._affected, self._affected.where(F.col("buys") > 0))
-        return self._in_place_of_former(recounted, feature_build.USER_FEATURES)
+        active = self._summary.activity.select("user_id")
+        own_rows = (rows.join(active, "user_id", "left_semi") for rows in (self._user_days, self.purchases()))
+        return self._in_place_of_former(user_totals(*own_rows), active, feature_build.USER_FEATURES)
 
-    def _in_place_of_former(self, recounted: DataFrame, table: str) -> DataFrame:
-        former = read_complete(self._previous, table).select(*recounted.columns)
-        affected_users = self._affected.where(self._is_new).select("user_id").distinct()
-        return lookup(former, affected_users, ["user_id"], "left_anti").unionByName(recounted)
+    def _in_place_of_former(self, recounted: DataFrame, active: DataFrame, table: str) -> DataFrame:
+        unchanged = self._former(table).select(*recounted.columns).join(active, active.columns, "left_anti")
+        return unchanged.unionByName(recounted)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from secondsale.functions.actions import ACTION_COUNTS, is_action, sums
 from secondsale.functions.days import day_set
-from secondsale.operators.joins import matching
+from secondsale.operators.joins import matching, possibly_matching
 from secondsale.schema import CLICK, INITIAL_BATCH, PAIR, PURCHASE
 from secondsale.sources.folder import Folder
 from secondsale.sources.keyed_table import KeyedTable
@@ -30,6 +30,8 @@ class PairActivityTable:
 
     def merge(self, log: DataFrame, batch_no: int = INITIAL_BATCH, only: DataFrame | None = None) -> bool:
         """Add one batch of log rows, for the pairs in ``only`` if given; False if it was merged before."""
+        if only is not None:
+            log = possibly_matching(log, only, PAIR)
         changes = log.groupBy(*PAIR).agg(
             *[F.count_if(is_action(code)).alias(name) for name, code in zip(COUNTS, ACTION_COUNTS.values())],
             *_days_with_counts({name: day_set(is_action(code)) for name, code in DAY_COUNTS.items()}),

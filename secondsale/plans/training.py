@@ -17,8 +17,8 @@ from secondsale.learning.models import Learner, random_forest
 from secondsale.learning.preprocessing import TrainingSet
 from secondsale.learning.svm import KernelSvm
 from secondsale.session import map_concurrently
+from secondsale.sources.fingerprints import fingerprint
 from secondsale.sources.folder import Folder
-from secondsale.sources.saved_tables import fingerprint
 
 OUT_OF_FOLD_SCORES = "out_of_fold_scores"
 REPORT = "report"
@@ -35,9 +35,13 @@ class TrainingRun:
     reused: frozenset[tuple[str, int]]
 
     def out_of_fold_scores(self) -> DataFrame:
-        """Every training row with each family's score and decisions, and the blended ``score``."""
-        scored = reduce(lambda rows, family: family.with_out_of_fold_score(rows), self.families, self.training.rows)
-        return scored.drop("features").withColumn("score", blend(*[family.score_column for family in self.families]))
+        """Every training row with each family's score and decisions, and the blended ``score``.
+
+        There is a blend only for the folds in which every family has its model.
+        """
+        scored = reduce(lambda rows, family: family.with_out_of_fold_score(rows), self._begun, self.training.rows)
+        scores = [family.score_column if family.models else F.lit(None).cast("double") for family in self.families]
+        return scored.drop("features", "part").withColumn("score", blend(*scores))
 
     def roc_curves(self) -> DataFrame:
         """Save and return the ROC curve of each model, and of the blend, on the fold that it left out."""
@@ -49,7 +53,7 @@ class TrainingRun:
         AUC is measured on the fold that a model left out, confusion counts on the rows it trained on.
         """
         validated = auc(self._scores_by_model(), ["model", "fold"])
-        decisions = reduce(DataFrame.unionByName, map(self._training_decisions, self.families))
+        decisions = reduce(DataFrame.unionByName, map(self._training_decisions, self._begun))
         n_valid = F.col("n_pos") + F.col("n_neg")
         report = validated.join(confusion_counts(decisions, ["model", "fold"]), ["model", "fold"], "left").select(
             "model",
@@ -62,12 +66,16 @@ class TrainingRun:
         )
         return self.output.save(REPORT, report)
 
+    @property
+    def _begun(self) -> list[FoldModels]:
+        return [family for family in self.families if family.models]
+
     @cached_property
     def _saved_scores(self) -> DataFrame:
         return self.output.save(OUT_OF_FOLD_SCORES, self.out_of_fold_scores())
 
     def _scores_by_model(self) -> DataFrame:
-        models = {family.name: family.score_column for family in self.families} | {"blend": "score"}
+        models = {family.name: family.score_column for family in self._begun} | {"blend": "score"}
         return stack_scores(self._saved_scores, ["fold", "label"], models).dropna(subset="score")
 
     def _training_decisions(self, family: FoldModels) -> DataFrame:
@@ -91,12 +99,12 @@ def train(
 
     Selector, scaler and folds are saved before the first fit, and each model as soon as it is done.
     A run replaces the one before it in ``output``. With ``resume``, it keeps what a stopped run on
-    the same feature files completed, and fits only the rest. ``max_fits`` stops a run after that
-    many new models, so that a long training can be spread over several cluster slots.
+    the same selection from unchanged files completed, and fits only the rest. ``max_fits`` stops a run
+    after that many new models, so that a long training can be spread over several cluster slots.
     """
     learners = learners or (KernelSvm(), random_forest())
     inputs, earlier = fingerprint(features), output.read_record(TRAINING_RECORD) or {}
-    if resume and earlier.get("inputs") == inputs:
+    if resume and inputs and earlier.get("inputs") == inputs:
         training, run_id = TrainingSet.load(output), earlier["run_id"]
     else:
         output.write_record(TRAINING_RECORD, {})
@@ -117,4 +125,4 @@ def train(
     families = map_concurrently(output.spark, complete, learners)
     if due == missing:
         output.write_record(TRAINING_RECORD, record | {"families": [family.name for family in families]})
-    return TrainingRun(output, training, [family for family in families if family.models], reused)
+    return TrainingRun(output, training, families, reused)

@@ -1,34 +1,53 @@
-"""The three steps from raw CSV files to the prediction file. Each reads what the one before it saved.
-
-===========  ==========================================================================
-Subfolder    Content
-===========  ==========================================================================
-``loaded``   Typed log, profiles and pairs, and the quarantine of bad lines
-``features`` Stage tables and the final feature table
-``models``   Selector, scaler, folds, ten models, out-of-fold scores and the report
-``scores``   Scores per pair, predictions per test row, and the CSV file
-===========  ==========================================================================
+"""The steps from raw input to the prediction file. Each reads what the one before it saved.
+
+=============  ==========================================================================
+Subfolder      Content
+=============  ==========================================================================
+``loaded``     Typed log, profiles and pairs, and the quarantine of bad lines
+``features``   Stage tables and the final feature table
+``models``     Selector, scaler, folds, ten models, out-of-fold scores and the report
+``new_pairs``  A pair file that came after training, its quarantine and its features
+``scores``     Scores per pair, predictions per test row, and the CSV file
+=============  ==========================================================================
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secondsale.features.stages import TEST, TRAIN, combine_pair_sets
 from secondsale.plans.feature_build import build_features, read_features
-from secondsale.plans.scoring import deliver_predictions, score_pairs
+from secondsale.plans.scoring import PREDICTIONS, deliver_predictions, score_pairs, with_predictions
 from secondsale.plans.training import TrainingRun, train
-from secondsale.sources.csv_files import load_tables
+from secondsale.sources.csv_files import load_files
 from secondsale.sources.folder import Folder
+from secondsale.sources.pair_file import PairFile
+from secondsale.sources.prediction_file import write_predictions
+
+LOADED, FEATURES, MODELS, NEW_PAIRS, SCORES = "loaded", "features", "models", "new_pairs", "scores"
 
-LOADED, FEATURES, MODELS, SCORES = "loaded", "features", "models", "scores"
+# Says where the run's typed ``log``, ``profiles``, ``train_pairs`` and any ``test_pairs`` are.
+INPUTS = "inputs"
 
 
 def extract_features(
-    export_dir: str, output: Folder, *, purchases_only: bool = False, resume: bool = False
+    csv_paths: Mapping[str, str], output: Folder, *, purchases_only: bool = False, resume: bool = False
+) -> DataFrame:
+    """Load each input from its CSV file or folder of files, and go on as ``features_from_tables``."""
+    load_files(csv_paths, output / LOADED, resume)
+    loaded = {table: (output / LOADED / table).path for table in csv_paths}
+    return features_from_tables(loaded, output, purchases_only=purchases_only, resume=resume)
+
+
+def features_from_tables(
+    paths: Mapping[str, str], output: Folder, *, purchases_only: bool = False, resume: bool = False
 ) -> DataFrame:
-    """Load an export's CSV files and build the features of its training and test pairs together."""
-    log, profiles, train_pairs, test_pairs = load_tables(export_dir, output / LOADED, resume=resume)
-    pairs = combine_pair_sets(train_pairs, test_pairs)
+    """From Parquet inputs, build the features of the training pairs, together with any test pairs."""
+    output.write_record(INPUTS, {"paths": dict(paths), "purchases_only": purchases_only})
+    log, profiles, pairs = (_input(output, table) for table in ("log", "profiles", "train_pairs"))
+    if "test_pairs" in paths:
+        pairs = combine_pair_sets(pairs, _input(output, "test_pairs"))
     return build_features(log, profiles, pairs, output / FEATURES, purchases_only=purchases_only, resume=resume)
 
 
@@ -45,13 +64,43 @@ def train_on_saved_features(output: Folder, **options) -> TrainingRun:
     return train(saved_features(output, TRAIN), output / MODELS, **options)
 
 
-def score_saved_features(output: Folder) -> DataFrame:
-    """Score each stored test pair with the saved ensemble."""
-    return score_pairs(saved_features(output, TEST), output / MODELS, output / SCORES)
+def score_saved_features(output: Folder, requested: DataFrame | None = None) -> DataFrame:
+    """Score each stored test pair, or else each requested one, with the saved ensemble."""
+    return score_pairs(saved_features(output, TEST), output / MODELS, output / SCORES, requested)
 
 
 def predict(output: Folder, test_pairs: DataFrame | None = None) -> DataFrame:
-    """Score the test pairs, by default the loaded ones, and write the prediction file."""
+    """Score pairs, by default the run's own test pairs, and write the prediction file.
+
+    A pair without stored features counts as having no activity. ``predict_file`` builds features for new pairs.
+    """
     if test_pairs is None:
-        test_pairs = (output / LOADED).read_table("test_pairs")
-    return deliver_predictions(test_pairs, score_saved_features(output), output / SCORES)
+        test_pairs = _input(output, "test_pairs")
+    return deliver_predictions(test_pairs, score_saved_features(output, test_pairs), output / SCORES)
+
+
+def predict_file(output: Folder, pair_file: str) -> DataFrame:
+    """Score a CSV file of pairs that the run has never seen, and keep its own columns in the prediction file.
+
+    Their features are built together with those of the training pairs, from the run's inputs. Nothing is fitted.
+    """
+    requested = PairFile.load(pair_file, output / NEW_PAIRS)
+    build_features(
+        _input(output, "log"),
+        _input(output, "profiles"),
+        combine_pair_sets(_input(output, "train_pairs"), requested.rows),
+        output / NEW_PAIRS / FEATURES,
+        purchases_only=output.require_record(INPUTS)["purchases_only"],
+    )
+    scores = score_pairs(saved_features(output / NEW_PAIRS, TEST), output / MODELS, output / SCORES)
+    stored = (output / SCORES).save(PREDICTIONS, with_predictions(requested.rows, scores))
+    predictions = requested.with_own_names(stored, "score", "label")
+    write_predictions(predictions, output / SCORES)
+    return predictions
+
+
+def _input(output: Folder, table: str) -> DataFrame:
+    paths = output.require_record(INPUTS)["paths"]
+    if table not in paths:
+        raise FileNotFoundError(f"The run in {output.path} was given no {table}")
+    return output.spark.read.parquet(paths[table])

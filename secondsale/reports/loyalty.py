@@ -7,9 +7,10 @@ from secondsale.features.demographics import impute_candidates, resolve_profiles
 from secondsale.features.pairs import buyers
 from secondsale.features.summary import compact_purchases, purchase_rows
 from secondsale.functions.actions import is_action, is_purchase
-from secondsale.functions.days import is_repeat, month_of, purchase_span
+from secondsale.functions.days import day_set, is_repeat, month_of, purchase_span
 from secondsale.operators.ordered import top_per_group
 from secondsale.schema import CART, CLICK, DEMOGRAPHICS, FAVOURITE, LISTING, PAIR, USER_DEMOGRAPHICS
+from secondsale.sources.scratch import materialize
 
 LEADING_ACTIONS = (CLICK, CART, FAVOURITE)
 
@@ -71,15 +72,12 @@ def category_loyalty(log: DataFrame) -> DataFrame:
 def action_conversion(log: DataFrame) -> DataFrame:
     """Per seller and kind of action: its users, and those who bought on one or on two days from then on."""
     first_days = [F.min(F.when(is_action(code), F.col("time_stamp"))) for code in LEADING_ACTIONS]
-    leads = (
-        log.where(F.col("action_type").isin(*LEADING_ACTIONS))
-        .groupBy(*PAIR)
-        .agg(F.map_from_arrays(F.lit(list(LEADING_ACTIONS)), F.array(*first_days)).alias("first_days"))
-    )
-    # A pair's set of purchase days is bounded by the calendar.
-    buy_days = log.where(is_purchase()).groupBy(*PAIR).agg(F.collect_set("time_stamp").alias("buy_days"))
     return (
-        leads.join(buy_days, PAIR, "left")
+        log.groupBy(*PAIR)
+        .agg(
+            F.map_from_arrays(F.lit(list(LEADING_ACTIONS)), F.array(*first_days)).alias("first_days"),
+            day_set(is_purchase()).alias("buy_days"),
+        )
         .select("seller_id", "buy_days", F.explode("first_days").alias("action_type", "first_day"))
         .where(F.col("first_day").isNotNull())
         .withColumn("later_days", F.array_size(F.filter("buy_days", lambda day: day >= F.col("first_day"))))
@@ -132,8 +130,8 @@ def cohort_retention(log: DataFrame) -> DataFrame:
 
 def returns_by_demographics(log: DataFrame, profiles: DataFrame, labelled_pairs: DataFrame) -> DataFrame:
     """Return rates by the age range and gender that the features use, with imputed values kept apart."""
-    stated = resolve_profiles(profiles)
-    imputed = impute_candidates(purchase_rows(log), labelled_pairs, stated)
+    stated = materialize(resolve_profiles(profiles))
+    imputed = impute_candidates(materialize(buyers(purchase_rows(log))), labelled_pairs, stated)
     settled = with_user_demographics(log.select("user_id").distinct(), imputed, stated)
     age_imputed, gender_imputed = (
         F.col(feature).isNotNull() & F.col(name).isNull() for name, feature in zip(DEMOGRAPHICS, USER_DEMOGRAPHICS)

@@ -21,6 +21,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One feature build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No row of a stream is too late, so state never expires. It belongs on disk rather than on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -32,14 +38,14 @@ def build_session(app_name: str = "secondsale", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def tasks_for(spark: SparkSession, n_rows: int, min_rows: int, n_jobs: int = 1) -> int:
-    """How many tasks suit work that is costly per row and per task, for each of ``n_jobs`` jobs run side by side.
+def tasks_for(spark: SparkSession, n_rows: int, min_rows: int) -> int:
+    """How many tasks suit work that is costly per row and per task, and whose result they don't affect.
 
     Spark sizes tasks by bytes, which would leave cores idle. Each core gets a task here, as long
     as that has ``min_rows`` to make up for its fixed cost.
     """
     busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // min_rows)
-    return max(math.ceil(busy_cores / n_jobs), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+    return max(busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
 
 
 def map_concurrently(

@@ -4,7 +4,7 @@ Files are read as splittable text, so one huge file is shared among many tasks.
 once, and good rows are never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, Window
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from secondsale.session import map_concurrently
 from secondsale.sources import csv_lines
 from secondsale.sources.csv_lines import Layout
+from secondsale.sources.fingerprints import fingerprint_files
 from secondsale.sources.folder import Folder
 from secondsale.sources.saved_tables import SavedTables
 from secondsale.sources.scratch import temporary_folder
@@ -88,18 +89,22 @@ def _quarantined(staged: DataFrame, splits: DataFrame, layout: Layout) -> DataFr
     return csv_lines.bad_lines(numbered, layout).select("file", "line_no", "reason", "line")
 
 
-def load_tables(
-    export_dir: str, output: Folder, tables: Sequence[str] = tuple(LAYOUTS), resume: bool = False
-) -> list[DataFrame]:
-    """Load each ``<export_dir>/<table>/`` to ``<output>/<table>`` and ``<output>/quarantine/<table>``.
+def export_paths(export: Folder) -> dict[str, str]:
+    """The subfolder of each table in an export. There need not be test pairs."""
+    return {table: (export / table).path for table in LAYOUTS if table != "test_pairs" or (export / table).exists()}
 
-    Returns the typed tables as read back: by default log, profiles, training pairs and test pairs.
-    A rerun replaces them. With ``resume`` it keeps those that a stopped run completed.
+
+def load_files(paths: Mapping[str, str], output: Folder, resume: bool = False) -> list[DataFrame]:
+    """Load each table's file, or folder of files, to ``<output>/<table>`` and ``<output>/quarantine/<table>``.
+
+    Returns the typed tables as read back. A rerun replaces them. With ``resume`` it keeps those that a
+    stopped run completed, unless a file has been added, removed or changed since.
     """
-    saved = SavedTables(output, {"export_dir": export_dir}, resume)
+    inputs = {"paths": dict(paths), "files": fingerprint_files(output.spark, paths.values())}
+    saved = SavedTables(output, inputs, resume)
 
     def good_rows(table: str, work: Folder) -> DataFrame:
-        parsed = parse_lines(scan_lines(output.spark.read, f"{export_dir}/{table}"), LAYOUTS[table], work)
+        parsed = parse_lines(scan_lines(output.spark.read, paths[table]), LAYOUTS[table], work)
         (output / QUARANTINE).write_table(table, parsed.bad)
         return parsed.good
 
@@ -107,7 +112,12 @@ def load_tables(
         with temporary_folder(output.spark) as work:
             return saved.get(table, lambda: good_rows(table, work))
 
-    return map_concurrently(output.spark, load, tables)
+    return map_concurrently(output.spark, load, paths)
+
+
+def load_tables(export_dir: str, output: Folder, tables: Sequence[str]) -> list[DataFrame]:
+    """``load_files`` for some of the subfolders of an export."""
+    return load_files({table: f"{export_dir}/{table}" for table in tables}, output)
 
 
 def load_table(export_dir: str, table: str, output: Folder) -> DataFrame:

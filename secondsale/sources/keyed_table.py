@@ -1,12 +1,21 @@
-"""A stored table with one row per key, into which batches are merged."""
+"""A stored table with one row per key, into which batches are merged.
 
+Keys are hashed into buckets and sorted within each file. A bucket consists of its last full write and the
+later versions that changed some of its rows, and the commit record lists these for every bucket. A merge
+opens only the buckets that its keys fall in, and writes only the rows that it changes.
+"""
+
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from secondsale.operators.joins import possibly_matching
 from secondsale.sources.folder import Folder
+from secondsale.sources.literal import literal_table
 from secondsale.sources.scratch import temporary_folder
 from secondsale.sources.versions import Version, latest_version, next_version
 
@@ -15,14 +24,16 @@ ROWS = "rows"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A merge writes only the rows that it changes, and readers take each key's newest row.
+    """A bucket is written in full again once a reader would have to combine more than ``max_parts`` versions of it.
 
-    Once a reader would have to combine more than ``max_parts`` merges, the table is rewritten whole.
+    The first batch decides the number of buckets. If they are found to have grown to twice ``rows_per_bucket``,
+    the table is dealt out anew.
     """
 
     folder: Folder
     keys: Sequence[str]
     max_parts: int = 16
+    rows_per_bucket: int = 2_000_000
 
     @property
     def batches(self) -> frozenset[int]:
@@ -30,8 +41,8 @@ class KeyedTable:
         return latest_version(self.folder).batches
 
     def read(self) -> DataFrame:
-        version = latest_version(self.folder)
-        return self._newest(version, version.read(ROWS))
+        version = latest_version(self.folder).committed()
+        return self._current_rows(version, range(len(version.layout["buckets"])))
 
     def merge(self, changes: DataFrame, batches: Collection[int], combine: Sequence[Column]) -> bool:
         """Insert new keys and update known ones; return False if the batches were merged before.
@@ -39,34 +50,86 @@ class KeyedTable:
         ``changes`` has the table's columns and one row per key. ``combine`` holds one aggregate per
         column, which folds a key's stored row and its change into one.
         """
-        current = latest_version(self.folder)
-        if not current.n_parts or current.batches.issuperset(batches):
-            return self.merge_stored(changes, batches, combine)
+        if self.batches.issuperset(batches):
+            return False
         with temporary_folder(self.folder.spark) as work:
             return self.merge_stored(work.save("changes", changes), batches, combine)
 
     def merge_stored(self, changes: DataFrame, batches: Collection[int], combine: Sequence[Column]) -> bool:
-        """``merge`` for changes that are read from files, and so are cheap to read twice.
-
-        Their size is then known too. If it is small, Spark broadcasts their keys, and the table is
-        scanned but not shuffled.
-        """
+        """``merge`` for changes that are read from files, and so are cheap to count and to read twice."""
         current = latest_version(self.folder)
         if current.batches.issuperset(batches):
             return False
         if known := current.batches.intersection(batches):
             raise ValueError(f"The changes mix new batches with the merged batches {sorted(known)}")
-        rewrite = current.n_parts >= self.max_parts
-        if current.n_parts:
-            stored = current.read(ROWS, changes.schema)
-            affected = stored if rewrite else stored.join(changes, list(self.keys), "left_semi")
-            changes = self._newest(current, affected).unionByName(changes).groupBy(*self.keys).agg(*combine)
-        with next_version(current, batches, replace=rewrite) as draft:
-            draft.write(ROWS, changes)
+
+        parts = current.layout.get("buckets") or [[]] * self._buckets_for(changes.count())
+        touched = self._buckets_of(changes, len(parts))
+        rows = self._combined(current, touched, changes, combine) if current.n_parts else changes
+        if due := {bucket for bucket in touched if len(parts[bucket]) >= self.max_parts}:
+            n_rows = self._current_rows(current, due).count() * len(parts) // len(due)
+            is_outgrown = n_rows >= 2 * self.rows_per_bucket * len(parts)
+            rewritten = self._current_rows(current, range(len(parts)) if is_outgrown else due)
+            rows = rows.unionByName(rewritten.join(changes, list(self.keys), "left_anti"))
+            parts = [[] if bucket in due else versions for bucket, versions in enumerate(parts)]
+            if is_outgrown:
+                parts = [[]] * self._buckets_for(n_rows)
+                touched = self._buckets_of(rows, len(parts))
+
+        with next_version(current, batches) as draft:
+            self._write(draft, rows, len(parts))
+            draft.layout["schema"] = changes.schema.jsonValue()
+            draft.layout["buckets"] = [
+                [*versions, draft.number] if bucket in touched else versions for bucket, versions in enumerate(parts)
+            ]
         return True
 
-    def _newest(self, version: Version, stored: DataFrame) -> DataFrame:
-        if version.n_parts == 1:
-            return stored.drop("version")
+    def _buckets_for(self, n_rows: int) -> int:
+        return max(1, math.ceil(n_rows / self.rows_per_bucket))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(n_buckets))
+
+    def _buckets_of(self, rows: DataFrame, n_buckets: int) -> set[int]:
+        return {0} if n_buckets == 1 else {row[0] for row in rows.select(self._bucket(n_buckets)).distinct().collect()}
+
+    def _write(self, draft: Version, rows: DataFrame, n_buckets: int) -> None:
+        if n_buckets == 1:
+            draft.write(ROWS, rows.sortWithinPartitions(*self.keys))
+        else:
+            bucketed = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+            draft.write(ROWS, bucketed.sortWithinPartitions("bucket", *self.keys), ["bucket"])
+
+    def _combined(
+        self, version: Version, buckets: Collection[int], changes: DataFrame, combine: Sequence[Column]
+    ) -> DataFrame:
+        """The changed keys' new rows. Stored rows of other keys are dropped before any shuffle."""
+        stored = self._stored(version, buckets, slice(None))
+        if len(buckets) > 1:
+            stored = possibly_matching(stored, changes, self.keys)
+        affected = self._newest(stored.join(changes, list(self.keys), "left_semi"))
+        return affected.unionByName(changes).groupBy(*self.keys).agg(*combine)
+
+    def _current_rows(self, version: Version, buckets: Collection[int]) -> DataFrame:
+        """The later rows, and the full writes' other rows. These aren't shuffled while the later keys are few."""
+        written_in_full = self._stored(version, buckets, slice(1)).drop("version")
+        if all(len(version.layout["buckets"][bucket]) < 2 for bucket in buckets):
+            return written_in_full
+        later = self._stored(version, buckets, slice(1, None))
+        return self._newest(later).unionByName(written_in_full.join(later, list(self.keys), "left_anti"))
+
+    def _stored(self, version: Version, buckets: Collection[int], which: slice) -> DataFrame:
+        parts = version.layout["buckets"]
+        schema = StructType.fromJson(version.layout["schema"]).add("version", "integer")
+        folders = [
+            self.folder / ROWS / (f"version={number}/bucket={bucket}" if len(parts) > 1 else f"version={number}")
+            for bucket in buckets
+            for number in parts[bucket][which]
+        ]
+        if not folders:
+            return literal_table(self.folder.spark, [], schema)
+        return version.read_parts(ROWS, folders, schema).drop("bucket")
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
         values = [name for name in stored.columns if name not in (*self.keys, "version")]
         return stored.groupBy(*self.keys).agg(*[F.max_by(name, "version").alias(name) for name in values])

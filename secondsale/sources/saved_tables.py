@@ -1,6 +1,5 @@
 """The tables of a job that can be stopped and resumed."""
 
-import hashlib
 import threading
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -17,12 +16,13 @@ class SavedTables:
     """Saves each table once, and records it as complete only after its write has ended.
 
     A new run clears the record first, so nothing of an earlier run passes for its own. A run that
-    is to ``resume`` keeps the record, provided that it was made with the same ``options``.
+    is to ``resume`` keeps the record, provided that it was made with the same ``options``. These are None
+    for a run whose inputs cannot be identified, which never resumes.
     """
 
-    def __init__(self, output: Folder, options: dict[str, Any], resume: bool) -> None:
+    def __init__(self, output: Folder, options: dict[str, Any] | None, resume: bool) -> None:
         self._output, self._options = output, options
-        progress = output.read_record(PROGRESS) if resume else None
+        progress = output.read_record(PROGRESS) if resume and options is not None else None
         self._schemas = progress["complete"] if progress and progress["options"] == options else {}
         self._opened: dict[str, DataFrame] = {}
         self._recording = threading.Lock()
@@ -43,16 +43,6 @@ class SavedTables:
         self._output.write_record(PROGRESS, {"options": self._options, "complete": self._schemas})
 
 
-def fingerprint(*tables: DataFrame) -> str:
-    """A hash of the names of the tables' files. Spark names files anew at every write, so a rewrite changes it."""
-    digest = hashlib.sha256()
-    for table in tables:
-        # Joined in the JVM, because fetching a large table's file names one by one would take minutes.
-        names = table.sparkSession._jvm.org.apache.hadoop.util.StringUtils.arrayToString(table._jdf.inputFiles())
-        digest.update(repr(sorted(names.split(","))).encode())
-    return digest.hexdigest()
-
-
 def read_complete(output: Folder, name: str) -> DataFrame:
     """A table of the latest run in the folder, provided that the run has completed it."""
     schemas = output.require_record(PROGRESS)["complete"]

@@ -5,14 +5,17 @@ follow the newest record, so files from an update that was stopped stay invisibl
 overwrites them. A folder takes one writer at a time, and any number of readers.
 
 Nothing is deleted, since a reader may still be at work on a former version. Folders numbered below
-the ``base`` in the newest record are no longer part of the table, and are left to a retention rule.
+the ``base`` in the newest record, or missing from the parts that its ``layout`` lists, are no longer part
+of the table, and are left to a retention rule.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -24,18 +27,27 @@ COMMITS = "_commits"
 
 @dataclass(frozen=True)
 class Version:
-    """A state of the tables in ``root``: the files of versions ``base`` to ``number``."""
+    """A state of the tables in ``root``: the files of versions ``base`` to ``number``.
+
+    ``layout`` holds any further JSON values that are committed with it. An update starts from the former ones.
+    """
 
     root: Folder
     number: int = 0
     base: int = 1
     batches: frozenset[int] = frozenset()
+    layout: dict[str, Any] = field(default_factory=dict)
 
     @property
     def n_parts(self) -> int:
         """How many updates a reader has to combine; 0 before the first."""
         return self.number - self.base + 1
 
+    def committed(self) -> Version:
+        if not self.n_parts:
+            raise FileNotFoundError(f"Nothing has been committed to {self.root.path}")
+        return self
+
     def emptied(self) -> Version:
         """The version to build on when starting over: it has no rows and includes no batches."""
         return Version(self.root, self.number, base=self.number + 1)
@@ -48,9 +60,7 @@ class Version:
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """The table's rows, with the number of the update that wrote each in ``version``."""
-        if not self.n_parts:
-            raise FileNotFoundError(f"Nothing has been committed to {self.root.path}")
-        return self.read_parts(table, self.parts(table), schema)
+        return self.read_parts(table, self.committed().parts(table), schema)
 
     def parts(self, table: str) -> list[Folder]:
         """The table's folder in each of the updates that make up this version."""
@@ -63,12 +73,22 @@ class Version:
 
 
 def latest_version(root: Folder) -> Version:
-    """The newest complete version, or version 0 if there is none yet."""
+    """The newest complete version, or version 0 if there is none yet.
+
+    Commits are numbered without gaps, so the last one is found by bisection and they are never listed.
+    """
     commits = root / COMMITS
-    for name in commits.record_names_descending():
-        if record := commits.read_record(name):
-            batches = frozenset(number for first, last in record["batches"] for number in range(first, last + 1))
-            return Version(root, int(name), record["base"], batches)
+
+    def is_absent(number: int) -> bool:
+        return not (commits / f"{_commit_name(number)}.json").exists()
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    for number in reversed(range(1, bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent))):
+        if record := commits.read_record(_commit_name(number)):
+            batches = frozenset(batch for first, last in record["batches"] for batch in range(first, last + 1))
+            return Version(root, number, record["base"], batches, record.get("layout", {}))
     return Version(root)
 
 
@@ -79,9 +99,15 @@ def next_version(previous: Version, batches: Collection[int], replace: bool = Fa
     Its rows add to those of the previous version, unless it is to ``replace`` them.
     """
     number = previous.number + 1
-    draft = Version(previous.root, number, number if replace else previous.base, previous.batches.union(batches))
+    base = number if replace else previous.base
+    draft = Version(previous.root, number, base, previous.batches.union(batches), dict(previous.layout))
     yield draft
-    (draft.root / COMMITS).write_record(f"{number:010d}", {"base": draft.base, "batches": _runs(draft.batches)})
+    record = {"base": base, "batches": _runs(draft.batches), "layout": draft.layout}
+    (draft.root / COMMITS).write_record(_commit_name(number), record)
+
+
+def _commit_name(number: int) -> str:
+    return f"{number:010d}"
 
 
 def _runs(numbers: Iterable[int]) -> list[list[int]]:

@@ -5,46 +5,89 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from secondsale.functions.actions import is_purchase
-from secondsale.schema import PAIR
+from secondsale.schema import BATCH_SCHEMA, PAIR
 from secondsale.sources.folder import Folder
-from secondsale.streaming.changes import (
-    PURCHASE_MOMENTS,
-    bought_on_several_days,
-    day_moments,
-    totals_before,
-    with_running_totals,
-)
-from secondsale.streaming.runner import appending_once, start_stateful
+from secondsale.sources.versions import Version
+from secondsale.streaming.runner import appending_once, start_stateful, watch
 
+# Per micro-batch, the alerts as they stand so far, and how many purchases of each delivery have been seen.
+PROVISIONAL = "provisional"
+ALERT = ["alert_batch", "first_day", "second_day"]
 
-def start_repeat_buyer_alerts(batches: DataFrame, output: Folder, available_now: bool = False) -> StreamingQuery:
+
+def start_repeat_buyer_alerts(
+    landing_dir: str, output: Folder, available_now: bool = False, **options: str
+) -> StreamingQuery:
     """Append an alert for each pair in the delivery, told by ``batch_no``, that makes it a repeat buyer.
 
     An alert names that ``alert_batch`` and the pair's two earliest purchase days known by its end.
-    Deliveries must land whole and in ascending order. Several may be waiting at once.
+    Deliveries must land whole and in ascending order, but several may be waiting, and ``options`` for
+    the file source may cut them into micro-batches in any way. An alert is held back until the stream has
+    seen every purchase that landed with its delivery and the earlier ones.
     """
-    purchases = batches.where(is_purchase()).select(
-        *PAIR, "batch_no", "time_stamp", F.lit(1).alias("buys"), *day_moments()
+    spark = output.spark
+    # A stream may have only one aggregate, so every purchase is filed both under its pair and under its delivery.
+    filings, by_pair = F.explode(F.lit([True, False])), F.col("by_pair")
+    # The calendar and the deliveries in which it bought bound a pair's arrivals.
+    arrivals = F.collect_set(F.when(by_pair, F.struct("batch_no", "time_stamp")))
+    state = (
+        watch(spark, landing_dir, BATCH_SCHEMA, **options)
+        .where(is_purchase())
+        .withColumn("by_pair", filings)
+        .groupBy(
+            *[F.when(by_pair, F.col(key)).alias(key) for key in PAIR],
+            F.when(~by_pair, F.col("batch_no")).alias("delivery"),
+        )
+        .agg(arrivals.alias("arrivals"), F.count("*").alias("n"))
     )
-    updates = with_running_totals(purchases, PAIR, PURCHASE_MOMENTS)
-    return start_stateful(updates, appending_once(output, lambda batch, _: _new_alerts(batch)), output, available_now)
-
-
-def _new_alerts(batch: DataFrame) -> DataFrame:
-    # The calendar and the number of waiting deliveries bound a pair's arrivals.
-    arrival = F.when(F.col("batch_no").isNotNull(), F.struct("batch_no", "time_stamp"))
-    # Where all earlier purchases fell on one day, that day is their mean.
-    earlier_day = F.try_divide("day_sum", "buys").cast("int")
-    known_day, alert_batch = F.col("known_day"), F.col("alert_batch")
-    other_days = F.filter("arrivals", lambda seen: seen["time_stamp"] != known_day)
-    days_by_then = F.filter("arrivals", lambda seen: seen["batch_no"] <= alert_batch)["time_stamp"]
+
+    def release(updates: DataFrame, work: Folder, draft: Version) -> DataFrame:
+        return _released(_provisional_alerts(updates), draft, landing_dir)
+
+    return start_stateful(state, appending_once(output, release), output, available_now)
+
+
+def _provisional_alerts(updates: DataFrame) -> DataFrame:
+    arrivals, alert_batch = F.col("arrivals"), F.col("alert_batch")
+    on_other_days = F.filter(arrivals, lambda seen: seen["time_stamp"] != arrivals[0]["time_stamp"])
+    days_by_then = F.filter(arrivals, lambda seen: seen["batch_no"] <= alert_batch)["time_stamp"]
     return (
-        batch.groupBy(*PAIR)
-        .agg(*totals_before(PURCHASE_MOMENTS), F.sort_array(F.collect_set(arrival)).alias("arrivals"))
-        .where(~bought_on_several_days())
-        .withColumn("known_day", F.coalesce(earlier_day, F.get("arrivals.time_stamp", 0)))
-        .withColumn("alert_batch", F.get(other_days, 0)["batch_no"])
-        .where(alert_batch.isNotNull())
-        .withColumn("days", F.sort_array(F.array_union(days_by_then, F.array(known_day))))
-        .select(*PAIR, "alert_batch", F.get("days", 0).alias("first_day"), F.get("days", 1).alias("second_day"))
+        updates.withColumn("arrivals", F.sort_array(arrivals))
+        .withColumn("alert_batch", F.get(on_other_days, 0)["batch_no"])
+        .withColumn("days", F.sort_array(F.array_distinct(days_by_then)))
+        .where(alert_batch.isNotNull() | F.col("delivery").isNotNull())
+        .withColumns({"first_day": F.get("days", 0), "second_day": F.get("days", 1)})
+        .select(*PAIR, *ALERT, "delivery", "n")
+    )
+
+
+def _released(provisional: DataFrame, draft: Version, landing_dir: str) -> DataFrame:
+    """The alerts of the deliveries that this micro-batch completes. The commit record keeps count of the others."""
+    draft.write(PROVISIONAL, provisional)
+    last_closed, held_since = draft.layout.get("last_closed"), draft.layout.get("held_since", draft.number)
+    folders = [draft.root / PROVISIONAL / f"version={number}" for number in range(held_since, draft.number + 1)]
+    held = draft.read_parts(PROVISIONAL, folders, provisional.schema)
+
+    is_open = F.lit(True) if last_closed is None else F.col("delivery") > last_closed
+    counted = held.where(F.col("delivery").isNotNull() & (is_open | (F.col("version") == draft.number)))
+    seen, landed = dict(counted.groupBy("delivery").max("n").collect()), dict(draft.layout.get("landed", []))
+    if seen.keys() - landed.keys():
+        files = draft.root.spark.read.schema(BATCH_SCHEMA).parquet(landing_dir, recursiveFileLookup=True)
+        purchases = files.where(is_purchase()).select(F.col("batch_no").alias("delivery"))
+        landed = dict(purchases.where(is_open).groupBy("delivery").count().collect())
+    if grown := [delivery for delivery, n_seen in seen.items() if n_seen > landed.get(delivery, 0)]:
+        raise ValueError(f"The deliveries {sorted(grown)} did not land whole and in ascending order")
+
+    complete = []
+    for delivery in sorted(landed):
+        if seen.get(delivery) != landed[delivery]:
+            break
+        complete.append(delivery)
+    waiting = [[delivery, n_landed] for delivery, n_landed in landed.items() if delivery not in complete]
+    draft.layout.update(
+        landed=waiting,
+        last_closed=max(complete, default=last_closed),
+        held_since=held_since if seen.keys() - complete else draft.number + 1,
     )
+    latest = held.where(F.col("alert_batch").isin(complete)).groupBy(*PAIR)
+    return latest.agg(*[F.max_by(name, "version").alias(name) for name in ALERT])

@@ -120,14 +120,14 @@ class Landing:
     """A folder in which each delivery arrives as one Parquet file."""
 
     def __init__(self, spark: SparkSession, parent: Path, columns: StructType) -> None:
-        self._spark, self._columns, self._path = spark, columns, parent / "landing"
-        self._path.mkdir()
+        self._spark, self._columns, self.path = spark, columns, parent / "landing"
+        self.path.mkdir()
 
     def deliver(self, rows: Sequence[tuple]) -> None:
-        pq.write_table(arrow_table(rows, self._columns), self._path / f"{len(list(self._path.iterdir()))}.parquet")
+        pq.write_table(arrow_table(rows, self._columns), self.path / f"{len(list(self.path.iterdir()))}.parquet")
 
     def stream(self) -> DataFrame:
-        return watch(self._spark, str(self._path), self._columns)
+        return watch(self._spark, str(self.path), self._columns)
 
 
 class Stopped(Exception):
@@ -136,10 +136,11 @@ class Stopped(Exception):
 
 @dataclass(frozen=True)
 class WatchedFolder(Folder):
-    """Lists the tables written through it, and crashes after writing part of the table ``stop_at``."""
+    """Lists the tables written through it with their plans, and crashes after writing part of the table ``stop_at``."""
 
     stop_at: str | None = None
     written: list[str] = field(default_factory=list)
+    frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         if name == self.stop_at:
@@ -147,6 +148,7 @@ class WatchedFolder(Folder):
             raise Stopped(name)
         super().write_table(name, rows, partition_by)
         self.written.append(name)
+        self.frames[name] = rows
 
 
 @contextmanager

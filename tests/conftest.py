@@ -8,6 +8,12 @@ from secondsale.sources.folder import Folder
 from tests.building import write_odd_marketplace
 
 
+def sample_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -30,13 +36,13 @@ def folder(spark, tmp_path) -> Folder:
 
 @pytest.fixture(scope="session")
 def small_market() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_market() -> str:
     """About 3,000 labelled pairs, which is enough to judge a model by."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,8 @@ import pandas as pd
 import pytest
 
 from secondsale import cli
+from secondsale.learning.ensemble import Ensemble
+from secondsale.sources.folder import Folder
 from tests.building import SELLERS, USERS, csv_lines, random_actions
 
 
@@ -39,6 +41,29 @@ def test_the_steps_run_singly_and_each_reads_what_the_last_one_saved(spark, tmp_
     assert predictions.score.between(0, 1).all() and predictions[predictions.user_id == 1].score.nunique() == 1
 
 
+def test_a_run_from_three_plain_files_scores_a_fourth_and_keeps_its_columns(spark, tmp_path):
+    chance = random.Random(3)
+    files = {
+        "--log": random_actions(chance, 300),
+        "--profiles": [(user, user % 9, user % 2) for user in USERS],
+        "--train-pairs": [(chance.choice(USERS), chance.choice(SELLERS), chance.randrange(2)) for _ in range(120)],
+    }
+    output, inputs = ["--output", str(tmp_path / "run")], []
+    for number, (option, rows) in enumerate(files.items()):
+        (tmp_path / f"{number}.txt").write_text("\n".join(["header", *csv_lines(chance, rows)]), encoding="utf-8")
+        inputs += [option, str(tmp_path / f"{number}.txt")]
+    cli.main(["features", "train", *inputs, "--max-depth", "9", "--min-leaf-rows", "1", *output], spark)
+    forest = Ensemble.load(Folder(spark, str(tmp_path / "run" / "models"))).families[1].models[0].fitted
+    assert (forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (9, 1)
+
+    (tmp_path / "new.csv").write_text('buyer,shop,label,note\n1,100,,"a,b"\n1,100,,c\n2,101,,d\n555,555,,e\n')
+    cli.main(["score", "--pairs", str(tmp_path / "new.csv"), *output], spark)
+    predictions = pd.concat(map(pd.read_csv, (tmp_path / "run" / "scores" / "predictions_csv").glob("*.csv")))
+    assert predictions.columns.tolist() == ["buyer", "shop", "note", "score", "label"]
+    assert sorted(zip(predictions.buyer, predictions.note)) == [(1, "a,b"), (1, "c"), (2, "d"), (555, "e")]
+    assert predictions.score.between(0, 1).all() and predictions.score.nunique() == 3
+
+
 def test_building_features_needs_an_input_folder():
     with pytest.raises(SystemExit):
         cli.parse_arguments(["all", "--output", "somewhere"])

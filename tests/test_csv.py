@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from secondsale.plans.scoring import deliver_predictions
 from secondsale.schema import TEST_PAIR_SCHEMA
 from secondsale.sources import csv_lines
-from secondsale.sources.csv_files import QUARANTINE, load_table
+from secondsale.sources.csv_files import QUARANTINE, load_files, load_table
 from secondsale.sources.literal import literal_table
+from secondsale.sources.pair_file import REQUESTED_PAIRS, PairFile
 from secondsale.sources.prediction_file import PREDICTION_FILE
-from tests.building import ODD_FIELDS, REMARKS, settings
+from tests.building import ODD_FIELDS, REMARKS, WatchedFolder, settings
 from tests.comparing import assert_rows
 
 # Per layout: most digits by position, required positions, and the test of its codes.
@@ -119,3 +120,27 @@ def test_the_prediction_file_keeps_remarks_and_is_replaced_by_a_rerun(spark, fol
         assert header == ["user_id", "seller_id", "remark", "score", "label"]
         written += rows
     assert_rows(written, [("1", "1", remark or "", "0.5", "0") for remark in REMARKS] + [("2", "1", "#", "0.75", "1")])
+
+
+def test_a_resumed_load_keeps_its_tables_until_a_file_is_added(spark, tmp_path, folder):
+    files, watched = tmp_path / "pairs", WatchedFolder(spark, folder.path)
+    files.mkdir()
+    (files / "a.csv").write_text("header\n1,1,0\n")
+    for _ in range(2):
+        load_files({"train_pairs": str(files)}, watched, resume=True)
+    assert watched.written == ["train_pairs"] * 2, "the quarantine and the table, once each"
+    (files / "b.csv").write_text("header\n2,2,1\n")
+    assert_rows(*load_files({"train_pairs": str(files)}, folder, resume=True), [(1, 1, 0), (2, 2, 1)])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_pair_files_own_fields_pass_through_and_bad_records_are_set_aside(tmp_path, folder, line_end):
+    # The last three records are damaged on purpose.
+    records = [(index, "7.0", remark, remark) for index, remark in enumerate(REMARKS)]
+    with open(tmp_path / "pairs", "w", encoding="utf-8-sig", newline="") as file:
+        header = ["user", "merchant", "a, b.c", "note"]
+        csv.writer(file, lineterminator=line_end).writerows([header, *records, ("x", 1, "", ""), (1,), (1, 1, 1, 1, 1)])
+    loaded = PairFile.load(str(tmp_path / "pairs"), folder)
+    assert loaded.with_own_names(loaded.rows).columns == header
+    assert_rows(loaded.rows, [(index, 7, remark or None, remark or None) for index, remark in enumerate(REMARKS)])
+    assert (folder / QUARANTINE).read_table(REQUESTED_PAIRS).count() == 3

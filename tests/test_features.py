@@ -5,14 +5,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from secondsale.features.summary import LogSummary
 from secondsale.plans import feature_build
 from secondsale.plans.feature_build import FeatureBuild, build_features, build_features_at, read_features
-from secondsale.plans.feature_refresh import FeatureStore
-from secondsale.schema import BATCH_SCHEMA, FEATURES, LOG_SCHEMA, PAIR, PROFILE_SCHEMA, TRAIN_PAIR_SCHEMA
+from secondsale.plans.feature_refresh import USER_DAYS, FeatureStore
+from secondsale.schema import BATCH_SCHEMA, FEATURES, LOG_SCHEMA, PAIR
 from secondsale.sources.literal import literal_table
-from tests.building import Stopped, WatchedFolder, action
-from tests.comparing import assert_rows
+from secondsale.sources.tables import Marketplace
+from secondsale.sources.versions import latest_version
+from tests.building import AS_IF_LARGE, Stopped, WatchedFolder, action, settings, write_marketplace
+from tests.comparing import assert_rows, plan_of
 
 LOG = [
     (1, 100, 1, 10, 7, 1101, 0),
@@ -81,12 +82,9 @@ def expected(**changed):
 
 
 @pytest.fixture
-def inputs(spark):
-    return (
-        literal_table(spark, LOG, LOG_SCHEMA),
-        literal_table(spark, PROFILES, PROFILE_SCHEMA),
-        literal_table(spark, PAIRS, TRAIN_PAIR_SCHEMA),
-    )
+def inputs(spark, tmp_path):
+    market = Marketplace(spark, write_marketplace(tmp_path / "in", user_log=LOG, user_info=PROFILES, train_pairs=PAIRS))
+    return market.log, market.profiles, market.train_pairs
 
 
 def test_features_equal_those_worked_out_by_hand_in_any_row_order(spark, inputs, folder):
@@ -104,7 +102,7 @@ def test_days_may_be_dates(inputs, folder):
 
 def test_nothing_is_reused_once_an_input_has_been_rewritten(inputs, folder):
     log, profiles, pairs = inputs
-    FeatureBuild(LogSummary.of(folder.save("log", log.where("user_id = 1"))), profiles, pairs, folder).categories()
+    FeatureBuild.start(folder.save("log", log.where("user_id = 1")), profiles, pairs, folder).categories()
     assert_rows(build_features(folder.save("log", log), profiles, pairs, folder, resume=True), expected())
 
 
@@ -112,7 +110,7 @@ def test_a_rerun_with_another_option_replaces_every_table_even_if_told_to_resume
     build_features(*inputs, folder)
     again = WatchedFolder(spark, folder.path)
     build_features(*inputs, again, purchases_only=True, resume=True)
-    assert len(again.written) == 8
+    assert len(again.written) == 9
     assert_rows(
         read_features(folder), expected(pair_click_days=[2, 1, 1, 1, 0, 1, 0], pair_favs=[0] * 7, pair_carts=[0] * 7)
     )
@@ -121,7 +119,7 @@ def test_a_rerun_with_another_option_replaces_every_table_even_if_told_to_resume
 @pytest.mark.parametrize(
     "stop_at, redone",
     [
-        (feature_build.SELLER_PAIR_FEATURES, ["seller_pair_features", "features"]),
+        (feature_build.SELLER_PAIR_FEATURES, ["seller_pair_features", "user_features", "features"]),
         (feature_build.USER_FEATURES, ["user_features", "features"]),
         (feature_build.FEATURE_TABLE, ["features"]),
     ],
@@ -144,6 +142,43 @@ def test_a_resumed_run_never_reuses_tables_of_the_run_before_the_stopped_one(spa
     assert_rows(build_features(*inputs, folder, resume=True), expected())
 
 
+def test_nothing_is_reused_after_a_filter_has_changed(inputs, folder):
+    log, profiles, pairs = inputs
+    FeatureBuild.start(log, profiles, pairs.where("user_id = 1"), folder).categories()
+    assert_rows(build_features(*inputs, folder, resume=True), expected())
+
+
+def test_the_seller_stage_is_recorded_as_complete_before_the_user_stage_begins(inputs, folder, monkeypatch):
+    def stop(build):
+        raise Stopped(*sorted(folder.read_record("progress")["complete"]))
+
+    monkeypatch.setattr(FeatureBuild, "users", stop)
+    with pytest.raises(Stopped, match="category_features.*imputed_demographics.*seller_features.*seller_pair_features"):
+        build_features(*inputs, folder)
+
+
+def test_the_log_is_scanned_four_times_and_other_pairs_are_dropped_before_a_shuffle(spark, inputs, folder):
+    watched = WatchedFolder(spark, folder.path)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "500"}):
+        build_features(*inputs, watched)
+        plans = {name: plan_of(rows) for name, rows in watched.frames.items()}
+    assert sum(plan.count("user_log.parquet") for plan in plans.values()) == 4
+    above_the_scan = plans[feature_build.SELLER_PAIR_FEATURES].split("user_log.parquet")[0]
+    assert "BroadcastHashJoin [_word" in above_the_scan.rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_refreshes_leave_the_profiles_alone_and_compact_the_days(spark, inputs, folder):
+    _, profiles, pairs = inputs
+    FeatureStore(folder).build(literal_table(spark, LOG[::3], LOG_SCHEMA), profiles, pairs)
+    store = FeatureStore(WatchedFolder(spark, folder.path), max_parts=2)
+    for batch in (1, 2):
+        store.refresh(literal_table(spark, [(batch, *row) for row in LOG[batch::3]], BATCH_SCHEMA))
+    assert_rows(store.read(), expected())
+    assert feature_build.RESOLVED_PROFILES not in store.folder.written
+    days = latest_version(folder).read(USER_DAYS).select("user_id", "day_block")
+    assert_rows(days, [(user, 1111 // 64) for user in range(1, 6)])
+
+
 def test_a_refresh_survives_a_stop_and_counts_each_batch_once(spark, inputs, folder):
     _, profiles, pairs = inputs
     batches = literal_table(spark, [(1 + index % 2, *row) for index, row in enumerate(LOG[1::2])], BATCH_SCHEMA)

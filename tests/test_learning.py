@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from secondsale.learning import experiments
+from secondsale.learning import experiments, newton
 from secondsale.learning.cross_validation import ModelShelf, cross_validate
 from secondsale.learning.folds import assign_folds
 from secondsale.learning.kernel import KernelMap
@@ -30,8 +30,10 @@ def four_features(spark):
 
 def training_set(spark, points: np.ndarray, labels, folds) -> TrainingSet:
     names = tuple(f"x{index}" for index in range(points.shape[1]))
-    rows = literal_table(spark, zip(labels, folds, points.tolist()), "label int, fold int, features array<double>")
-    return TrainingSet(Preprocessor(Selector(names), Scaler({}, {})), rows.coalesce(2))
+    rows = [(user, 1, 2 * user // len(points), *row) for user, row in enumerate(zip(labels, folds, points.tolist()))]
+    columns = "user_id long, seller_id long, part int, label int, fold int, features array<double>"
+    table = literal_table(spark, rows, columns)
+    return TrainingSet(Preprocessor(Selector(names), Scaler({}, {})), table.coalesce(2), n_parts=2)
 
 
 @pytest.fixture(scope="module")
@@ -102,24 +104,46 @@ def test_the_kernel_svm_separates_rings_where_a_linear_model_fails(rings):
     assert held_out_auc(logistic_regression()) < 0.65
 
 
-def test_the_svm_minimises_its_objective_on_the_other_folds_only(rings):
-    svm = KernelSvm(gamma=0.5)
+def least_hinge_objective(mapped: np.ndarray, signs: np.ndarray, cost: float) -> float:
+    """The value of the dual problem, solved by sequential minimal optimisation. No weights can do better."""
+    kernel, signed, residual = mapped @ mapped.T, np.zeros(len(signs)), signs.astype(float)
+    lowest, highest = np.minimum(0, cost * signs), np.maximum(0, cost * signs)
+    while True:
+        up = np.where(signed < highest - 1e-12, residual, -np.inf).argmax()
+        down = np.where(signed > lowest + 1e-12, residual, np.inf).argmin()
+        if residual[up] - residual[down] < 1e-3:
+            return signs @ signed - signed @ kernel @ signed / 2
+        curvature = kernel[up, up] + kernel[down, down] - 2 * kernel[up, down]
+        step = min((residual[up] - residual[down]) / curvature, highest[up] - signed[up], signed[down] - lowest[down])
+        signed[[up, down]] += step, -step
+        residual -= step * (kernel[up] - kernel[down])
+
+
+@pytest.mark.parametrize("gamma", [0.005, 0.5])
+def test_the_svm_minimises_the_plain_hinge_objective_on_the_other_folds(rings, gamma):
+    svm = KernelSvm(gamma=gamma)
     model = cross_validate(rings, svm, [3, 1]).models[1]
     rows = rings.rows.where("fold != 1").toArrow().combine_chunks()
     mapped, signs = model.kernel_map.mapper()(rows["features"].chunk(0)), 2 * rows["label"].to_numpy() - 1
+    *weights, bias = model.weights
+    objective = np.dot(weights, weights) / 2 + svm.cost * np.maximum(1 - signs * (mapped @ weights + bias), 0).sum()
+    assert 1 <= objective / least_hinge_objective(mapped, signs, svm.cost) < 1.01
 
-    def objective(weights: np.ndarray) -> float:
-        shortfall = 1 - signs * (mapped @ weights[:-1] + weights[-1])
-        rounded = (shortfall + svm.smoothing) ** 2 / (4 * svm.smoothing)
-        loss = np.where(np.abs(shortfall) < svm.smoothing, rounded, np.maximum(shortfall, 0))
-        return weights[:-1] @ weights[:-1] / 2 + svm.cost * loss.sum()
 
-    def gradient_norm(weights: np.ndarray) -> float:
-        steps = 1e-5 * np.eye(len(weights))
-        return np.linalg.norm([objective(weights + step) - objective(weights - step) for step in steps])
+def test_an_unconverged_fit_is_an_error_and_saves_no_model(rings, folder, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 1)
+    shelf, svm = ModelShelf(folder, "run"), KernelSvm(gamma=0.5)
+    with pytest.raises(newton.NotConverged):
+        cross_validate(rings, svm, [0], shelf)
+    assert not shelf.holds(svm, 0)
 
-    fitted = np.array(model.weights)
-    assert gradient_norm(fitted) < 1e-3 * gradient_norm(0 * fitted)
+
+def test_deeper_forests_are_larger_and_fit_their_training_rows_better(rings):
+    search = experiments.search_forest_depths(rings, [30, 1, 4]).toPandas().sort_values("max_depth")
+    assert search.n_leaves.iloc[0] == 120 and search.n_leaves.is_monotonic_increasing
+    assert search.deepest.tolist()[:2] == [1, 4] and search.train_auc.is_monotonic_increasing
+    assert search.train_auc.iloc[-1] > search.auc.max() > 0.95
+    assert search.auc[search.is_best].tolist() == [search.auc.max()] and set(search.n_train + search.n_valid) == {600}
 
 
 def test_the_forest_grows_gini_trees_but_keeps_the_leaves_that_the_classifier_merges(rings):

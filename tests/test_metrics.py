@@ -70,6 +70,12 @@ def test_approximate_auc_holds_for_crowded_and_for_tied_scores(spark):
     assert_rows(estimates, [*exact, (3, 1, 0, None)], tolerance=0.0015)
 
 
+def test_the_approximate_auc_weighs_few_and_very_many_copies_alike(spark):
+    rows = [(0, 1, 0.9, 50_000), (0, 1, 0.5, 150_000), (0, 0, 0.5, 3 * 10**12), (0, 0, 0.1, 10**12), (0, 0, 0.2, 1)]
+    counted = literal_table(spark, rows, "fold int, label int, score double, copies long")
+    assert_rows(metrics.approximate_auc(counted, ["fold"]), [(0, 200_000, 4 * 10**12 + 1, 1 - 3 / 4 * 3 / 4 / 2)])
+
+
 def test_approximate_auc_by_fold_is_close_to_the_exact_one(spark, odd_market):
     _, exact = run_sql(odd_market, f"SELECT fold, n_rows, auc FROM ({BLEND_AUC_BY_FOLD})")
     estimates = evaluation.approx_auc_by_fold(spark, odd_market)

@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from secondsale.features.sql import REFRESHED_TEST_FEATURES, TRAIN_TEST_FEATURE_TABLE
 from secondsale.learning import queries
 from secondsale.learning.ensemble import Ensemble
 from secondsale.learning.sql import BEST_FEATURES, STANDARDIZED_FEATURES, STRATIFIED_FOLDS
-from secondsale.plans.scoring import PAIR_SCORES
+from secondsale.plans.rescoring import LivePredictions
+from secondsale.plans.scoring import PAIR_SCORES, PREDICTIONS
 from secondsale.plans.training import OUT_OF_FOLD_SCORES
 from secondsale.plans.workflow import MODELS, SCORES
 from secondsale.reports.queries import expected_returns_by_seller, top_prospects_per_seller
@@ -161,6 +163,31 @@ def test_scoring_keeps_every_test_row_and_gives_equal_pairs_equal_scores(spark,
     assert (rows.groupby(PAIR).score.nunique() == 1).all()
 
 
+def test_the_mean_test_score_is_near_the_share_of_returning_buyers(spark, medium_market):
+    scores = queries.score_test_pairs(spark, medium_market).toPandas().score
+    assert scores.mean() == pytest.approx(frame(medium_market, "FROM train_pairs").label.mean(), abs=0.05)
+
+
+def test_rescoring_applies_the_saved_models_to_the_refreshed_features_once(spark, odd_market, folder):
+    compared = queries.rescore_after_batches(spark, odd_market, folder.path)
+    old = frame(odd_market, f"SELECT DISTINCT * FROM ({TRAIN_TEST_FEATURE_TABLE}) WHERE pair_set = 'test'")
+    old, new = (
+        rows.set_index(PAIR).sort_index()[FEATURES].fillna(0).astype(float)
+        for rows in (old, frame(odd_market, REFRESHED_TEST_FEATURES))
+    )
+    ensemble, expected = Ensemble.load(folder / MODELS), ((old - new).abs() > 1e-9).sum(axis=1).to_frame("n_changed")
+    for age, rows in (("old", old), ("new", new)):
+        expected[age] = ensemble.score(spark.createDataFrame(rows.reset_index())).toPandas().set_index(PAIR).score
+    expected[["old_label", "new_label"]] = (expected[["old", "new"]] > 0.5).astype(int)
+    assert_rows(compared, tuples(expected.reset_index()))
+
+    delivered = (folder / SCORES).read_table(PREDICTIONS)
+    assert_rows(delivered.select(*PAIR, "score").distinct(), compared.select(*PAIR, "new_score"))
+    assert_rows(LivePredictions(folder).changed_labels(), compared.where("old_label != new_label"))
+    assert_rows(queries.rescore_after_batches(spark, odd_market, folder.path), compared)
+    assert (folder / SCORES).read_table(PREDICTIONS).inputFiles() == delivered.inputFiles()
+
+
 def test_prospects_are_the_best_of_the_stored_scores(spark, odd_market, folder):
     prospects = top_prospects_per_seller(spark, odd_market, folder.path)
     scores = (folder / SCORES).read_table(PAIR_SCORES)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from secondsale.features import queries
 from secondsale.operators import copies, partition_sums
 from secondsale.operators.copies import count_copies, expand_copies
-from secondsale.operators.joins import hot_keys, lookup, matching
+from secondsale.operators.joins import hot_keys, lookup, matching, possibly_matching
 from secondsale.operators.ordered import equal_blocks, running_totals, top_per_group, with_successor
 from secondsale.operators.votes import most_voted
 from secondsale.sources.literal import literal_table
@@ -89,12 +89,18 @@ def test_salting_spreads_exact_copies_and_changes_no_row(spark):
     names = literal_table(spark, [(-5, "hot"), (3, "cold"), (4, "unused")], "key long, name string")
     hot = hot_keys(rows, ["key"])
     salted = lookup(rows, names, ["key"], hot=hot)
-    assert len(hot) <= 100
+    assert len(hot) == 1 and hot_keys(rows.where("key >= 0"), ["key"]) == hot_keys(rows.limit(0), ["key"]) == []
     assert_rows(salted, rows.join(names, "key", "left"))
     assert_rows(matching(rows, names.union(names), ["key"], hot), rows.join(names, "key", "left_semi"))
     assert largest_partition_share(salted) < 0.45 < largest_partition_share(lookup(rows, names, ["key"]))
 
 
+def test_the_bloom_filter_keeps_every_match_and_few_other_rows(spark):
+    wanted = spark.range(-5_000, 5_000, 7).selectExpr("int(id) AS id")
+    kept = {row.id for row in possibly_matching(spark.range(-10_000, 10_000), wanted, ["id"]).collect()}
+    assert kept >= set(range(-5_000, 5_000, 7)) and len(kept) < 1_450
+
+
 def test_top_rows_are_cut_before_the_shuffle(ordered_rows):
     top = top_per_group(ordered_rows.where("g < 3"), ["g"], [F.desc("n"), "x"], 2)
     assert_rows(top.select("g", "n", "place"), [(0, 4, 1), (0, 4, 2), (1, 4, 1), (1, 4, 2), (2, 0, 1)])

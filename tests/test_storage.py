@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from secondsale.functions.actions import sums
 from secondsale.plans.pair_activity import PairActivityTable
 from secondsale.schema import BATCH_SCHEMA, CLICK, LOG_SCHEMA
+from secondsale.sources.fingerprints import fingerprint
 from secondsale.sources.keyed_table import KeyedTable
 from secondsale.sources.literal import literal_table
 from secondsale.sources.log_store import LogStore
 from secondsale.sources.scratch import scratch_folder, temporary_folder
+from secondsale.sources.tables import Marketplace
 from secondsale.sources.versions import latest_version
-from tests.building import Stopped, WatchedFolder, action, random_actions, settings
+from tests.building import Stopped, WatchedFolder, action, random_actions, settings, write_marketplace
 from tests.comparing import assert_rows, plan_of
 
 ACTIONS = random_actions(random.Random(3), 200)
@@ -94,13 +96,50 @@ def test_a_keyed_table_writes_only_changes_until_it_compacts(spark, folder):
 
     assert merge(0, (1, 10), (2, 20)) and merge(1, (2, 1), (3, 1)) and not merge(1, (2, 1))
     assert_rows((folder / "rows").read_table("version=2"), [(2, 21), (3, 1)])
-    assert merge(2, (3, 1)) and latest_version(folder).n_parts == 1
+    assert merge(2, (3, 1)) and latest_version(folder).layout["buckets"] == [[3]]
     assert merge(3, (1, 1))
     assert_rows(keyed.read(), [(1, 11), (2, 21), (3, 2)])
     with pytest.raises(ValueError, match="mix"):
         keyed.merge(literal_table(spark, [(1, 1)], "key long, n long"), [3, 4], sums(["n"]))
 
 
+def test_a_merge_of_one_key_opens_and_compacts_only_its_bucket(spark, folder):
+    keyed = KeyedTable(WatchedFolder(spark, folder.path), ["key"], max_parts=2, rows_per_bucket=25)
+    keyed.merge(spark.range(100).selectExpr("id AS key", "1L AS n"), [0], sums(["n"]))
+    for batch in (1, 2):
+        keyed.merge_stored(literal_table(spark, [(7, 10)], "key long, n long"), [batch], sums(["n"]))
+        assert len({Path(file).parent.name for file in keyed.folder.frames[f"version={batch + 1}"].inputFiles()}) == 1
+    assert sorted(latest_version(folder).layout["buckets"]) == [[1], [1], [1], [3]]
+    assert_rows(keyed.read(), [(key, 21 if key == 7 else 1) for key in range(100)])
+
+
+def test_a_keyed_table_gets_more_buckets_as_it_grows(spark, folder):
+    keyed = KeyedTable(folder, ["key"], max_parts=2, rows_per_bucket=25)
+    for batch, n_keys in enumerate([0, 100, 110, 50, 0]):
+        keyed.merge(spark.range(n_keys).selectExpr("id AS key", "1L AS n"), [batch], sums(["n"]))
+    assert latest_version(folder).layout["buckets"] == [[3, 4]] * 4
+    assert_rows(keyed.read(), [(key, 1 + (key < 100) + (key < 50)) for key in range(110)])
+
+
+def test_a_fingerprint_follows_files_and_filters_but_not_the_session(spark, tmp_path):
+    data_dir = write_marketplace(tmp_path, user_log=ACTIONS)
+
+    def of_log(session, last_user: int = 99) -> str:
+        log = Marketplace(session, data_dir).log.where(F.col("user_id").isin(*range(50), last_user))
+        return fingerprint(log.withColumn("days", F.transform(F.array("time_stamp"), lambda day: day + 1)))
+
+    original = of_log(spark)
+    assert original and original == of_log(spark.newSession()) != of_log(spark, 98)
+    write_marketplace(tmp_path, user_log=ACTIONS[1:])
+    assert of_log(spark) != original
+
+
+def test_rows_that_files_do_not_determine_have_no_fingerprint(spark, small_market):
+    log = Marketplace(spark, small_market).log
+    for rows in (spark.range(3), log.where(F.rand() < 0.5), log.withColumn("today", F.current_date())):
+        assert fingerprint(log, rows) is None
+
+
 def test_a_torn_commit_record_counts_as_no_commit(spark, folder):
     keyed, changes = KeyedTable(folder, ["key"]), literal_table(spark, [(1, 1)], "key long, n long")
     keyed.merge(changes, [0], sums(["n"]))

@@ -11,16 +11,18 @@ from secondsale.learning import queries
 from secondsale.learning.ensemble import Ensemble
 from secondsale.learning.models import random_forest
 from secondsale.learning.sql import STRATIFIED_FOLDS
+from secondsale.learning.svm import KernelSvm
 from secondsale.plans.backtest import REPORT, backtest
-from secondsale.plans.scoring import score_pairs
+from secondsale.plans.scoring import deliver_predictions, score_pairs
 from secondsale.plans.training import OUT_OF_FOLD_SCORES, train
 from secondsale.reports import prospects
 from secondsale.schema import LOG_SCHEMA, PAIR, PROFILE_SCHEMA, TEST_PAIR_SCHEMA, TRAIN_PAIR_SCHEMA
 from secondsale.sources.folder import Folder
 from secondsale.sources.literal import literal_table
+from secondsale.sources.tables import Marketplace
 from secondsale.streaming import feeds
 from secondsale.streaming.runner import read_appended
-from tests.building import Landing, action
+from tests.building import Landing, action, settings
 from tests.comparing import assert_matches_sql, assert_rows, pairwise_auc
 
 
@@ -115,6 +117,40 @@ def test_a_rerun_or_other_settings_reuse_no_model(medium_features, folder):
     assert Ensemble.load(folder).score(negatives).select("score").distinct().collect() == [(1.0,)]
 
 
+def test_a_seed_gives_the_same_forests_whatever_the_cores_and_the_layout(spark, medium_features, folder, monkeypatch):
+    def scores(cores: int):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        layout = {"spark.sql.shuffle.partitions": str(cores), "spark.sql.leafNodeDefaultParallelism": str(cores)}
+        with settings(spark, layout):
+            features = folder.save(f"features{cores}", medium_features.repartition(cores))
+            run = train(features, folder / f"models{cores}", [random_forest(n_trees=10)])
+            assert run.training.map_fits(lambda rows, _: rows.rdd.getNumPartitions(), [0]) == [3]
+            return run.out_of_fold_scores().select(*PAIR, "label", "fold", "score").collect()
+
+    assert_rows(scores(2), scores(7), tolerance=0)
+
+
+def test_a_run_without_any_forest_yet_reports_no_blend(medium_features, folder):
+    report = train(medium_features.where("label = 0"), folder, max_fits=2).report()
+    assert_rows(report.select("model", "fold"), [("svm", 0), ("svm", 1)])
+
+
+def test_a_requested_pair_without_features_is_scored_as_having_no_activity(spark, trained, medium_features, folder):
+    requested = literal_table(spark, [(-1, -1, "a"), (-2, -2, "b")], TEST_PAIR_SCHEMA)
+    scores = score_pairs(medium_features, trained.folder, folder, requested)
+    ((score, label),) = deliver_predictions(requested, scores, folder).select("score", "label").distinct().collect()
+    assert 0 <= score <= 1 and label == (score > 0.5)
+
+
+def test_svm_scores_stay_calibrated_when_one_user_holds_a_third_of_the_pairs(medium_features, folder):
+    busiest = medium_features.orderBy(F.desc("user_buys"), "user_id").first()
+    as_busiest = {name: F.lit(busiest[name]).cast(kind) for name, kind in medium_features.dtypes if "user_" in name}
+    taken_over = medium_features.where(F.xxhash64(*PAIR) % 2 == 0).withColumn("seller_id", F.xxhash64(*PAIR))
+    skewed = folder.save("features", medium_features.union(taken_over.withColumns(as_busiest)))
+    scores = train(skewed, folder, [KernelSvm()]).out_of_fold_scores().toPandas()
+    assert abs(scores.score.mean() - scores.label.mean()) < 0.03
+
+
 def test_prospects_and_forecasts_per_seller(spark):
     rows = [(3, 1, 0.9), (2, 1, 0.5), (1, 1, 0.5), (1, 2, 0.1)]
     scores = literal_table(spark, rows, "user_id long, seller_id long, score double")
@@ -130,6 +166,17 @@ def test_a_forest_from_an_earlier_period_predicts_a_later_one(spark, medium_mark
     assert report["model"] > report["pair_buys"]
 
 
+def test_rows_from_the_test_cutoff_on_change_labels_but_no_score(spark, odd_market, folder):
+    market = Marketplace(spark, odd_market)
+    actual, without_future = (
+        backtest(log, market.profiles, 801, 1001, folder / name, random_forest(min_leaf_rows=2))
+        for name, log in (("actual", market.log), ("cut", market.log.where("time_stamp < 1001")))
+    )
+    assert_rows(actual.drop("label"), without_future.drop("label"), tolerance=0)
+    assert actual.select("score").distinct().count() > 10
+    assert without_future.where("label = 1").isEmpty() and not actual.where("label = 1").isEmpty()
+
+
 def test_a_backtest_without_earlier_buyers_has_no_scores(spark, folder):
     log = literal_table(spark, [action(1, 1, 901), action(1, 1, 1101)], LOG_SCHEMA)
     assert_rows(backtest(log, literal_table(spark, [], PROFILE_SCHEMA), 801, 1001, folder), [(1, 1, 1, None)])

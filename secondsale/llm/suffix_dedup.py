@@ -95,7 +95,7 @@ def remove_repeats(
     rows = stow(docs, doc_id=F.col(doc_id), text=F.col(text).cast("string"))
     rows = rows.withColumn("row", F.col("row").withField(f"`{text}`", F.lit("")))
     parts = _between(F.col("text"), F.col("repeats"))
-    cleaned = F.array_join(F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�"))), "")
+    cleaned = F.array_join(F.transform(parts, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd"))), "")
     untouched = F.size("repeats") == 0
     return unstow(find_repeats(rows, min_bytes), {text: F.when(untouched, F.col("text")).otherwise(cleaned)})
 
@@ -285,5 +285,6 @@ def _judge(batch: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
     yield spans(segment[first], offset[first], offset[last] + min_bytes)
 
     unsure = np.flatnonzero(~repeated & np.isin(bucket, bucket[[0, -1]])[segment])
-    fingerprint = [hash_slices(data, at[unsure], at[unsure] + min_bytes, seed).view(np.int64) for seed in range(2)]
-    yield spans(segment[unsure], offset[unsure], offset[unsure] + min_bytes, *fingerprint)
+    for some in np.split(unsure, range(_WINDOWS_AT_ONCE, len(unsure), _WINDOWS_AT_ONCE)):
+        fingerprint = [hash_slices(data, at[some], at[some] + min_bytes, seed).view(np.int64) for seed in range(2)]
+        yield spans(segment[some], offset[some], offset[some] + min_bytes, *fingerprint)

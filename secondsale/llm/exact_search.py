@@ -147,8 +147,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -
     def shared(name: str, default: int) -> np.ndarray:
         return block[name].fill_null(default).to_numpy() if name in block.schema.names else np.full(len(block), default)
 
-    query_ids, kth_scores, kth_ids = block["vec_id"].to_numpy(), shared("kth_score", _LOWEST), shared("kth_id", _HIGHEST)
-    leaders = Leaders(kth_scores, kth_ids, k)
+    kth_scores, kth_ids = shared("kth_score", _LOWEST), shared("kth_id", _HIGHEST)
+    query_ids, leaders = block["vec_id"].to_numpy(), Leaders(kth_scores, kth_ids, k)
     if len(shard) and len(block):
         points, queries = matrices(shard, block)
         tree = Ball.around(points, np.arange(len(points)))

@@ -123,10 +123,10 @@ def identify_languages(
     """Add each row's most probable ``language`` and, unless it is given no name, that probability as ``confidence``.
 
     ``address`` holds a URL, or just a host or source name, and ``declared`` a language tag such as ``en-GB``.
-    Either may be absent or null, and is then no evidence. The language is ``und`` if a text is null or has no
-    letters, fits no known language, or stays below ``min_confidence``. A tie goes to the first language in
-    alphabetical order. Every row is returned and counts towards the other rows of its host, repeated or not.
-    Other columns pass through, except that the two results replace their namesakes.
+    Rows without an address count as one host, and a missing tag is no evidence. The language is ``und`` if a
+    text is null or has no letters, fits no known language, or stays below ``min_confidence``. A tie goes to the
+    first language in alphabetical order. Every row is returned and counts towards the other rows of its host,
+    repeated or not. Other columns pass through, except that the two results replace their namesakes.
     """
     absent = F.lit(None).cast("string")
     host, tag = _host(F.col(address) if address else absent), F.col(declared) if declared else absent
@@ -165,9 +165,10 @@ def visible_text(html: Column) -> Column:
 
     That is everything outside its ``main`` and ``article`` elements if it has any, and all menus and footers.
     """
-    unframed = F.regexp_replace(html, r"(?is)<(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)", " ")
-    content = F.regexp_extract_all(unframed, F.lit(r"(?is)<(main|article)\b.*?(?:</\1\s*>|\z)"), 0)
-    return F.regexp_replace(F.coalesce(F.nullif(F.array_join(content, " "), F.lit("")), unframed), r"<[^<>]*>|&#?\w+;", " ")
+    to_its_end = r"\b.*?(?:</\1\s*>|\z)"
+    unframed = F.regexp_replace(html, rf"(?is)<(script|style|nav|aside|footer){to_its_end}|<!--.*?(?:-->|\z)", " ")
+    content = F.array_join(F.regexp_extract_all(unframed, F.lit(f"(?is)<(main|article){to_its_end}"), 0), " ")
+    return F.regexp_replace(F.coalesce(F.nullif(content, F.lit("")), unframed), r"<[^<>]*>|&#?\w+;", " ")
 
 
 def _host(address: Column) -> Column:

@@ -44,7 +44,7 @@ def near_duplicate_groups(
     text: str = "text",
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, the smallest id in its group as ``component_id``, and whether it is ``kept``.
+    """Per row: ``doc_id``, ``n_shingles``, its group's smallest id as ``component_id``, and whether it is ``kept``.
 
     Documents are linked if the Jaccard similarity of their shingle sets is ``threshold`` or more, and a
     group is all that links can reach. No link is false, and one exactly at the threshold is missed less

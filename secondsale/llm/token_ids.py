@@ -23,7 +23,7 @@ MAX_CACHED_WORD_BYTES = 40
 # The library takes about 100 bytes of memory for each byte that it encodes at once.
 _LIBRARY_BYTES = 128 << 10
 _DIVIDER = b"\x01"
-_PROBE = "Plain words, it's 1,024.5  \n\n\tÉté ́x ΟΔΟΣ.\r\n漢字 a..b <|endoftext|>, end. "
+_PROBE = "Plain words, it's 1,024.5 \u00a0\n\n\tÉte\u0301 \u0301x ΟΔΟΣ.\r\n漢字 a..b <|endoftext|>, end. "
 
 
 class TokenEncoder:

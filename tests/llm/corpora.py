@@ -33,10 +33,10 @@ ODD_TEXTS = [
     "  leading  and   trailing  ",
     "it's I'll 'em ''s x'RE 'll've 9's",
     "tabs\tand\r\nlines\n\n\nend;\r\n",
-    "no break em　wide\u0085next\x1cfile   x",
-    "é ́mark É İ ΟΔΟΣ ß ﬁ",
-    "漢字かな交じり文。한국어 👩‍👩‍👧 \U0010ffff",
-    "nul\x00byte \x01 a\x01b \x01\x01 \x7f �",
+    "no\u00a0break\u2003em\u3000wide\u0085next\x1cfile \u00a0 x",
+    "e\u0301 \u0301mark É İ ΟΔΟΣ ß ﬁ",
+    "漢字かな交じり文。한국어 👩\u200d👩\u200d👧 \U0010ffff",
+    "nul\x00byte \x01 a\x01b \x01\x01 \x7f \ufffd",
     "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|> <s></s> <unk> <0x0A> ▁ ▁▁x▁",
     "1234567890 ½ ²³ 3.14, 1,000... a.,b",
     "a" * 3001 + " " + "ab" * 700 + " " * 150 + "=" * 333,

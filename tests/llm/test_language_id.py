@@ -22,7 +22,8 @@ def model(spark) -> LanguageModel:
     """Two languages with mirrored statistics: one has the other's words, written with other letters."""
     english = prose(random.Random(1), 3000).replace("i", "e").replace("w", "t")
     german = english.translate(str.maketrans("thenr", "bcfjm"))
-    rows = [(f"{english} {f'{NEUTRAL} ' * 99}", "en"), (f"{german} {f'{NEUTRAL} ' * 99}", "de"), ("x", None), (None, "fr")]
+    neutral = f" {NEUTRAL}" * 99
+    rows = [(english + neutral, "en"), (german + neutral, "de"), ("x", None), (None, "fr")]
     return LanguageModel.fit(literal_table(spark, rows, "text string, lang string"))
 
 

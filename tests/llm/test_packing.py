@@ -46,7 +46,7 @@ def test_all_ids_are_packed_and_only_long_documents_cut(spark, request, folder_n
         pytest.param([342] * 1000, id="just over a third"),
         pytest.param([1000] * 5 + [999, 1], id="full"),
         pytest.param([random.Random(seed).randint(1, 1000) for seed in range(3000)], id="uniform"),
-        pytest.param([min(1000, 1 + int(random.Random(seed).lognormvariate(5, 1))) for seed in range(3000)], id="skewed"),
+        pytest.param([min(1000, 1 + int(random.Random(n).lognormvariate(5, 1))) for n in range(3000)], id="skewed"),
     ],
 )
 def test_few_steps_pack_as_tightly_as_one_piece_at_a_time(spark, as_if_large, monkeypatch, lengths):
@@ -82,7 +82,8 @@ def test_assembled_sequences_hold_each_piece_at_its_offset(spark):
     placed = pack_best_fit(cut_into_pieces(literal_table(spark, docs, TEXTS), encoder, 4), 4)
     long, full, empty, short = (plainly.library_ids(text, 1) for _, text in docs[1:])
     expected = [([1], [0], long[:4]), ([1], [0], long[4:])] * 2 + [([None], [0], full), ([4, 3], [0, 3], short + empty)]
-    assert_rows(assemble_sequences(placed).drop("sequence_id"), [(*row[:2], plainly.packed(row[2])) for row in expected])
+    sequences = assemble_sequences(placed).drop("sequence_id")
+    assert_rows(sequences, [(*row[:2], plainly.packed(row[2])) for row in expected])
 
 
 @pytest.mark.parametrize(

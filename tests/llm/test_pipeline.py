@@ -52,7 +52,8 @@ def test_the_footer_goes_and_with_it_the_document_that_had_nothing_else(outputs)
 
 
 def test_one_row_of_each_group_stays(outputs):
-    assert texts_of(outputs["near_dedup"]).keys() == {*CLEAN, None, 106} and len(outputs["near_dedup"]) == len(CLEAN) + 2
+    assert texts_of(outputs["near_dedup"]).keys() == {*CLEAN, None, 106}
+    assert len(outputs["near_dedup"]) == len(CLEAN) + 2
 
 
 def test_a_quoted_passage_stays_only_where_it_came_first(outputs):

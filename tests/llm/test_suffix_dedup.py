@@ -61,7 +61,8 @@ def test_spans_are_exact_when_hot_buckets_span_many_batches(spark, as_if_large,
 
 def test_cut_texts_stay_valid_and_odd_rows_pass_through(spark):
     shared = prose(random.Random(8), 40)
-    rows = [(1, f"é{shared}é"), (1, f"é{shared}é"), (2, f"a©{shared}è!"), (None, shared), (3, None), (4, ""), (5, shared)]
+    rows = [(1, f"é{shared}é"), (1, f"é{shared}é"), (2, f"a©{shared}è!")]
+    rows += [(None, shared), (3, None), (4, ""), (5, shared)]
     docs = literal_table(spark, [(*row, "a", "b") for row in rows], f"{TEXTS}, repeats string, id string")
     rows[2], rows[6] = (2, "a!"), (5, "")
     assert_rows(remove_repeats(docs), [(*row, "a", "b") for row in rows])

@@ -23,7 +23,7 @@ from tests.comparing import assert_rows, plan_of
 from tests.llm import plainly
 from tests.llm.corpora import ODD_TEXTS, TEXTS, prose, read_texts
 
-TRICKY = "'stremvld A9.,;_ \n\r\t  é́漢▁\x01"
+TRICKY = "'stremvld A9.,;_ \n\r\t\u00a0\u2003é\u0301漢▁\x01"
 SCRAMBLED = ["".join(random.Random(seed).choices(TRICKY, k=seed % 40)) for seed in range(400)]
 
 
@@ -102,4 +102,5 @@ def test_the_encoder_gives_the_librarys_ids_while_its_cache_overflows(monkeypatc
     without_divider = [text.replace("\x01", "") for text in SCRAMBLED]
     for texts in (ODD_TEXTS, SCRAMBLED, without_divider, [None], [prose(chance, 500, "fr")], ODD_TEXTS):
         ids, bounds = encoder(pa.array(texts, pa.string()))
-        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [plainly.library_ids(t, 7, name) for t in texts]
+        expected = [plainly.library_ids(text, 7, name) for text in texts]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected

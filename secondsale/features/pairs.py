@@ -8,7 +8,8 @@ from secondsale.features.sellers import spread
 from secondsale.features.summary import compact_purchases
 from secondsale.functions.actions import ACTION_COUNTS, is_purchase, sums
 from secondsale.functions.days import days_in_block, purchase_span
-from secondsale.operators.joins import hot_keys, lookup, matching, possibly_matching
+from secondsale.operators.copies import count_copies, expand_copies
+from secondsale.operators.joins import lookup, matching, possibly_matching
 from secondsale.schema import LISTING, PAIR
 
 ACTIVITY_MEASURES = [*ACTION_COUNTS, "click_days", "buy_days"]
@@ -47,9 +48,9 @@ def buyers(purchases: DataFrame) -> DataFrame:
 
 
 def purchases_of(log: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The log's purchase rows that belong to one of the pairs."""
-    purchases = log.where(is_purchase())
-    return matching(purchases, pairs, PAIR, hot_keys(purchases, PAIR))
+    """The log's purchase rows that belong to one of the pairs. Equal rows pass the join as one."""
+    purchases = count_copies(possibly_matching(log.where(is_purchase()), pairs, PAIR))
+    return expand_copies(matching(purchases, pairs, PAIR), log.columns)
 
 
 def mark_candidates(purchases: DataFrame, pairs: DataFrame) -> DataFrame:

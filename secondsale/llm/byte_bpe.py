@@ -12,7 +12,8 @@ remaining rare words are folded where they stand, so neither texts nor ids are e
 import base64
 import json
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -63,29 +64,33 @@ class ByteBpe:
         def spelt(token: Column) -> Column:
             return F.concat(F.lit(","), token.cast("string"), F.lit(" "))
 
-        def fold(digits: Column) -> Column:
-            def ranks_from(start: Column) -> Column:
-                widths = F.sequence(F.lit(4), F.least(F.length(digits) - start + 1, F.lit(widest)), F.lit(2))
+        def ranks_by_start(digits: Column) -> Column:
+            """For each byte, the ranks of the substrings that start there, from the byte alone upwards."""
+
+            def from_start(start: Column) -> Column:
+                widths = F.sequence(two, F.least(F.length(digits) - start + 1, F.lit(widest)), two)
                 return F.transform(widths, lambda width: rank(digits.substr(start, width)))
 
-            widest, two = 2 * max(2, *map(len, self.pieces)), F.lit(2)
-            single_bytes = F.transform(
-                F.sequence(F.lit(1), F.length(digits), two), lambda start: rank(digits.substr(start, two))
-            )
-            substrings = F.flatten(F.transform(F.sequence(F.lit(1), F.length(digits) - 2, two), ranks_from))
-            merged = F.aggregate(
-                F.sort_array(F.array_distinct(F.filter(substrings, lambda merge: merge.isNotNull()))),
-                spelt(F.array_join(single_bytes.cast("array<string>"), " ,")),
+            return F.transform(F.sequence(F.lit(1), F.length(digits), two), from_start)
+
+        def fold(ranks: Column) -> Column:
+            return F.aggregate(
+                F.sort_array(F.array_distinct(F.filter(F.flatten(ranks), lambda token: token >= first_merge))),
+                spelt(F.array_join(F.transform(ranks, lambda of_start: of_start[0].cast("string")), " ,")),
                 lambda tokens, merge: F.replace(tokens, self._merged_from[merge], spelt(merge)),
                 lambda tokens: F.split(F.substr(tokens, two), ",").cast("array<int>"),
             )
-            return F.when(F.length(digits) > 2, merged).otherwise(single_bytes)
 
-        return let(F.hex(word).cast("binary"), fold)
+        two, widest = F.lit(2), 2 * max(map(len, self.pieces))
+        first_merge = min((token for piece, token in self._ranks.items() if len(piece) > 1), default=0)
+        return let(let(F.hex(word).cast("binary"), ranks_by_start), fold)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Null ids, and ids outside the vocabulary, add nothing."""
-        return concatenate(ids, self.pieces)
+        pieces = _literal([base64.b64encode(piece).decode() for piece in self.pieces], "array<binary>")
+        # Spark joins only strings, but casts bytes to strings and back without looking at them.
+        joinable = pieces.cast("array<string>")
+        return F.array_join(F.transform(ids, lambda token: F.get(joinable, token)), "").cast("binary")
 
     def _halves(self, piece: bytes) -> list[int]:
         """The two tokens whose merge makes this one, as all merges of lower rank leave them."""
@@ -98,13 +103,6 @@ class ByteBpe:
         return [self._ranks[part] for part in parts]
 
 
-def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """The binary ``pieces[id]`` of all ids, one after the other."""
-    # Spark joins only strings, but casts bytes to strings and back without looking at them.
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
-
-
 def encode(
     docs: DataFrame,
     vocabulary: ByteBpe,
@@ -157,20 +155,23 @@ class _WordTable:
     PARTS = "struct<runs: array<array<int>>, rare_words: array<binary>>"
 
     def __init__(self, folded: pa.Table) -> None:
-        # No text has an empty word. Its entry stands for the rare ones.
-        words = pa.concat_arrays([pa.array([b""]), folded["word"].combine_chunks().cast(pa.binary())])
-        ids = pa.concat_arrays([pa.array([[]], folded["ids"].type), folded["ids"].combine_chunks()])
-        hashes = self._hash(words)
+        self._folded = folded
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, pa.Array, pa.Array]:
+        """Hashes, words and ids in the order of the hashes. Each worker builds them for itself, once."""
+        # No text has the empty word. Its entry comes first, and stands for the rare ones.
+        table = pa.concat_tables([pa.table([[b""], [[]]], schema=self._folded.schema), self._folded])
+        hashes = np.concatenate([self._hash(batch["word"]) for batch in table.to_batches(1 << 16)])
         order = np.argsort(hashes, kind="stable")
-        self._hashes, self._words, self._ids = hashes[order], words.take(order), ids.take(order)
-        self._rare = np.argmin(order)
+        return hashes[order], *(column.take(order).combine_chunks() for column in table.columns)
 
     def look_up(self, texts: pa.Array) -> pa.Array:
         """Per text its rare words, and the runs of known ids before, between and after them."""
-        words = byte_level_words(texts)
-        nearest = np.searchsorted(self._hashes, self._hash(words.distinct)) % len(self._hashes)
-        found = pc.equal(self._words.take(nearest), words.distinct).to_numpy(zero_copy_only=False)
-        known = self._ids.take(np.where(found, nearest, self._rare)).take(words.codes)
+        words, (hashes, known_words, known_ids) = byte_level_words(texts), self._index
+        nearest = np.searchsorted(hashes, self._hash(words.distinct)) % len(hashes)
+        found = pc.equal(known_words.take(nearest), words.distinct).to_numpy(zero_copy_only=False)
+        known = known_ids.take(nearest * found).take(words.codes)
         rare = np.flatnonzero(~found[words.codes])
         rare_bounds = np.searchsorted(rare, words.bounds)
         run_bounds = known.offsets.to_numpy()[np.sort(np.concatenate([words.bounds, rare]))]

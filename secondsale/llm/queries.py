@@ -1,5 +1,8 @@
 """Ready-made jobs over a corpus folder: each applies one operator, with its usual settings, to whole tables."""
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,11 +39,10 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Encode and decode every document, and give digests of the ids and of the decoded bytes."""
     vocabulary = byte_bpe.ByteBpe(tokenizer_file(BYTE_RANKS, tokenizer_dir))
     ids = F.col("token_ids")
-    little_endian = [token.to_bytes(4, "little") for token in range(len(vocabulary.pieces))]
     return byte_bpe.encode(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.concatenate(ids, little_endian), 256).alias("ids_sha256"),
+        F.arrow_udf(_digest_ids, "string")(ids).alias("ids_sha256"),
         F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
     )
 
@@ -55,10 +57,11 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 100-byte strings that start earlier too, and a digest of the rest."""
     repeats = F.col("repeats")
+    n_removed = F.aggregate(repeats, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return find_repeats(_texts(spark, data_dir), min_bytes=100).select(
         "doc_id",
         _n_bytes(),
-        F.aggregate(repeats, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.size(repeats).cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(F.col("text"), repeats), 256).alias("kept_sha256"),
     )
@@ -123,6 +126,10 @@ def _n_bytes() -> Column:
     return F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes")
 
 
+def _digest_ids(ids: pa.Array) -> pa.Array:
+    return pa.array([sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 

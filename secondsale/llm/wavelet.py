@@ -1,4 +1,4 @@
-"""The wavelet matrix (Claude, Navarro and Ordóñez, 2015) in which a shard keeps its tokens."""
+"""The succinct sequence in which a shard keeps its tokens. See "The Wavelet Matrix", SPIRE 2012."""
 
 from dataclasses import dataclass
 from functools import cached_property

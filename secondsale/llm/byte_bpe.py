@@ -12,7 +12,7 @@ remaining rare words are folded where they stand, so neither texts nor ids are e
 import base64
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -30,6 +30,8 @@ from secondsale.sources.scratch import materialize
 
 # Spark scans a map for its key, so the rank map is split into this many small maps by the key's CRC.
 RANK_BUCKETS = 1 << 14
+# The longest token is noted for each CRC of this many first bytes, which spares half of all lookups.
+PREFIX_BYTES, PREFIX_SLOTS = 4, 1 << 16
 # The table that all tasks get holds at most this many bytes of words, and at most one id for each byte.
 MAX_TABLE_BYTES = 12 << 20
 
@@ -43,10 +45,13 @@ class ByteBpe:
         self.pieces = [b""] * (max(self._ranks.values()) + 1)
         for piece, rank in self._ranks.items():
             self.pieces[rank] = piece
-        buckets = [{} for _ in range(RANK_BUCKETS)]
+        buckets, widest = [{} for _ in range(RANK_BUCKETS)], [2 * (PREFIX_BYTES - 1)] * PREFIX_SLOTS
         for piece, rank in self._ranks.items():
             key = piece.hex().upper()
             buckets[zlib.crc32(key.encode()) % RANK_BUCKETS][key] = rank
+            slot = zlib.crc32(key[: 2 * PREFIX_BYTES].encode()) % PREFIX_SLOTS
+            widest[slot] = max(widest[slot], len(key))
+        self._widest_key = _literal(widest, "array<int>")
         self._rank_map = _literal(buckets, "array<map<string,int>>").cast("array<map<binary,int>>")
         halves = ["".join(f",{half} " for half in self._halves(piece)) for piece in self.pieces]
         self._merged_from = _literal(halves, "array<string>")
@@ -54,8 +59,8 @@ class ByteBpe:
     def encode_word(self, word: Column) -> Column:
         """The ids of one non-empty binary word.
 
-        While it is folded, the word is spelt as ``",id ,id "``, so that ``replace`` applies a merge from
-        left to right in all places.
+        The rank map's keys are bytes in hexadecimal digits. While it is folded, the word is spelt as
+        ``",id ,id "``, so that ``replace`` applies a merge from left to right in all places.
         """
 
         def rank(key: Column) -> Column:
@@ -68,7 +73,8 @@ class ByteBpe:
             """For each byte, the ranks of the substrings that start there, from the byte alone upwards."""
 
             def from_start(start: Column) -> Column:
-                widths = F.sequence(two, F.least(F.length(digits) - start + 1, F.lit(widest)), two)
+                slot = F.crc32(digits.substr(start, F.lit(2 * PREFIX_BYTES))).bitwiseAND(PREFIX_SLOTS - 1)
+                widths = F.sequence(two, F.least(F.length(digits) - start + 1, self._widest_key[slot]), two)
                 return F.transform(widths, lambda width: rank(digits.substr(start, width)))
 
             return F.transform(F.sequence(F.lit(1), F.length(digits), two), from_start)
@@ -81,16 +87,13 @@ class ByteBpe:
                 lambda tokens: F.split(F.substr(tokens, two), ",").cast("array<int>"),
             )
 
-        two, widest = F.lit(2), 2 * max(map(len, self.pieces))
+        two = F.lit(2)
         first_merge = min((token for piece, token in self._ranks.items() if len(piece) > 1), default=0)
         return let(let(F.hex(word).cast("binary"), ranks_by_start), fold)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Null ids, and ids outside the vocabulary, add nothing."""
-        pieces = _literal([base64.b64encode(piece).decode() for piece in self.pieces], "array<binary>")
-        # Spark joins only strings, but casts bytes to strings and back without looking at them.
-        joinable = pieces.cast("array<string>")
-        return F.array_join(F.transform(ids, lambda token: F.get(joinable, token)), "").cast("binary")
+        return concatenate(ids, self.pieces)
 
     def _halves(self, piece: bytes) -> list[int]:
         """The two tokens whose merge makes this one, as all merges of lower rank leave them."""
@@ -103,6 +106,13 @@ class ByteBpe:
         return [self._ranks[part] for part in parts]
 
 
+def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
+    """The binary ``pieces[id]`` of all ids, one after the other."""
+    # Spark joins only strings, but casts bytes to strings and back without looking at them.
+    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+
+
 def encode(
     docs: DataFrame,
     vocabulary: ByteBpe,

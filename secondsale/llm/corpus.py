@@ -15,8 +15,9 @@ class Corpus:
 
     @property
     def documents(self) -> DataFrame:
-        """``doc_id, text, lang, source, n_chars``"""
-        return self._read("documents")
+        """``doc_id, text, lang, source, n_chars``. Texts are costly per byte, so a small table goes to all cores."""
+        docs, cores = self._read("documents"), self.spark.sparkContext.defaultParallelism
+        return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
 
     @property
     def pages(self) -> DataFrame:

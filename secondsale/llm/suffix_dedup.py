@@ -252,13 +252,13 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], text: str, min_bytes: int)
 
 
 def _sort_suffixes(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """From segments in order of anchor and place: spans of repeats, and the windows that one batch cannot judge."""
+    """From segments in order of anchor and place: spans of repeats, and the windows that one batch cannot settle."""
     for whole in batches:
         for first in range(0, whole.num_rows, _SEGMENTS_AT_ONCE):
-            yield from _judge(whole[first : first + _SEGMENTS_AT_ONCE], min_bytes)
+            yield from _repeats_in(whole[first : first + _SEGMENTS_AT_ONCE], min_bytes)
 
 
-def _judge(batch: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _repeats_in(batch: pa.RecordBatch, min_bytes: int) -> Iterator[pa.RecordBatch]:
     data, bounds = utf8(batch["bytes"])
     bucket, lengths = np.cumsum(starts_run(batch["anchor"].to_numpy())), np.diff(bounds)
 

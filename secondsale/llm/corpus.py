@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from secondsale.sources.scratch import materialize
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -17,7 +19,7 @@ class Corpus:
     def documents(self) -> DataFrame:
         """``doc_id, text, lang, source, n_chars``. Texts are costly per byte, so a small table goes to all cores."""
         docs, cores = self._read("documents"), self.spark.sparkContext.defaultParallelism
-        return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+        return materialize(docs.repartition(cores)) if docs.rdd.getNumPartitions() < cores else docs
 
     @property
     def pages(self) -> DataFrame:

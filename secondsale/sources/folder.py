@@ -49,10 +49,14 @@ class Folder:
         return self.read_table(name, rows.schema)
 
     def write_record(self, name: str, record: dict[str, Any]) -> None:
-        file_system, path = (self / f"{name}.json").locate()
+        (self / f"{name}.json").write_bytes(json.dumps(record).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a small file."""
+        file_system, path = self.locate()
         stream = file_system.create(path, True)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
 

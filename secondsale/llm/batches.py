@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from secondsale.llm.arrays import bounds_of, starts_run
+from secondsale.llm.shipping import ship_package
 
 # Working arrays take some tens of bytes per byte of text. Only a single longer text makes a larger chunk.
 CHUNK_BYTES = 1 << 20
@@ -49,6 +50,7 @@ def map_texts(
         for texts in batches:
             yield from map(per_chunk, chunks(texts, n_bytes))
 
+    ship_package(SparkSession.active())
     return F.arrow_udf(evaluate, result_type)(text.cast("string"))
 
 

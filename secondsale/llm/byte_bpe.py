@@ -26,6 +26,7 @@ from secondsale.llm.arrays import bounds_of, hash_slices
 from secondsale.llm.batches import chunks, lists, map_texts, utf8
 from secondsale.llm.columns import let, stow, text_or_empty, unstow
 from secondsale.llm.fragments import byte_level_words
+from secondsale.llm.shipping import ship_package
 from secondsale.sources.scratch import materialize
 
 # Spark scans a map for its key, so the rank map is split into this many small maps by the key's CRC.
@@ -126,6 +127,7 @@ def encode(
     pass through, except that one named ``output`` is replaced. ``max_table_bytes`` changes only where
     a word is folded, never its ids.
     """
+    ship_package(docs.sparkSession)
     valid_text = F.make_valid_utf8(text_or_empty(text))
     frequent = _frequent_words(docs.select(valid_text.alias("text")), max_table_bytes)
     folded = frequent.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from secondsale.llm.arrays import bounds_of, places
 from secondsale.llm.batches import lists
 from secondsale.llm.pruned_graph import GraphSettings, build_graph, nearest_nodes
+from secondsale.llm.shipping import ship_package
 from secondsale.llm.vectors import (
     HITS,
     QUERIES_PER_BLOCK,
@@ -53,6 +54,7 @@ class GraphIndex:
         shard_rows: int = SHARD_ROWS,
     ) -> "GraphIndex":
         """Index every row. Equal vectors of a shard share a node. The folder must not hold an index yet."""
+        ship_package(vectors.sparkSession)
         shards = deal(_directed(vectors, vec_id, vector), shard_rows)
         # Building is costly for the few bytes it reads, so each shard gets a task whatever its size.
         by_shard = shards.rows.repartitionById(shards.n_parts, "part").groupBy("part")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from secondsale.llm.arrays import row_sums
 from secondsale.llm.batches import chunks, lists, map_texts, utf8
 from secondsale.llm.columns import let, stow, unstow
+from secondsale.llm.shipping import ship_package
 from secondsale.operators.joins import lookup
 from secondsale.operators.ordered import top_per_group
 from secondsale.sources.scratch import materialize
@@ -76,6 +77,7 @@ class LanguageModel:
 
         The sample goes by a hash of the text. Rows with a null or undetermined label or without text are left out.
         """
+        ship_package(labelled.sparkSession)
         rows = labelled.select(F.col(label).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
         rows = rows.where((F.col("lang") != UNDETERMINED) & (F.col("text") != ""))
         sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages))

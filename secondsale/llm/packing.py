@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from secondsale.llm.arrays import places
 from secondsale.llm.batches import binaries, chunks
 from secondsale.llm.columns import stow, text_or_empty, unstow
+from secondsale.llm.shipping import ship_package
 from secondsale.llm.token_ids import TokenEncoder
 from secondsale.operators.ordered import running_totals
 from secondsale.sources.scratch import materialize
@@ -60,6 +61,7 @@ def cut_into_pieces(
                 )
                 first += len(texts)
 
+    ship_package(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from secondsale.llm.arrays import GOLDEN, bounds_of, hash_slices, limbs_of, mix, places, starts_run
 from secondsale.llm.batches import binaries, utf8
 from secondsale.llm.columns import let, stow, text_or_empty, unstow
+from secondsale.llm.shipping import ship_package
 from secondsale.llm.suffix_sort import deep_shallow_sort
 from secondsale.operators.joins import lookup
 from secondsale.sources.scratch import materialize
@@ -54,6 +55,7 @@ def find_repeats(
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be 8 or more")
+    ship_package(docs.sparkSession)
     rows = stow(docs, id=F.col(doc_id).cast("long"), variant=F.hash(text))
     numbered = rows.where(F.col("id").isNotNull())
     copies = materialize(_later_copies(numbered, F.col("row")[text], min_bytes))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from secondsale.llm.arrays import bounds_of
 from secondsale.llm.batches import binaries, chunks, lists
 from secondsale.llm.columns import text_or_empty
+from secondsale.llm.shipping import ship_package
 from secondsale.llm.token_ids import TokenEncoder
 from secondsale.llm.wavelet import WaveletMatrix
 from secondsale.sources.folder import Folder
@@ -69,6 +70,7 @@ class TokenStore:
         an id follow the hashes of their texts, and rows without an id come last. Other columns are ignored,
         and an empty table gives an empty store.
         """
+        ship_package(docs.sparkSession)
         rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
         ordered = (
@@ -141,6 +143,7 @@ class TokenStore:
         return self.folder.require_record("manifest")["part_starts"]
 
     def _map(self, shards: DataFrame, answer: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
+        ship_package(shards.sparkSession)
         part_starts = self._part_starts()
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secondsale.llm.arrays import places
+from secondsale.llm.shipping import ship_package
 from secondsale.operators.ordered import top_per_group
 from secondsale.sources.scratch import materialize
 
@@ -47,6 +48,7 @@ def visit(
     shards: DataFrame, numbers: range, queries: Dealt, search: Callable[[pa.Table, pa.Table], pa.Table], score_type: str
 ) -> DataFrame:
     """The hits of ``search(shard, block)`` for each of the numbered shards and each block of queries."""
+    ship_package(shards.sparkSession)
     tile = ["shard", "block"]
     every_block = F.explode(F.sequence(F.lit(0), F.lit(queries.n_parts - 1)))
     every_shard = F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))

@@ -2,7 +2,7 @@
 
 Every step works on all waiting pieces and all gaps at once:
 
-1. It opens as many sequences as a lower bound proves to be missing.
+1. It opens sequences that a lower bound proves to be missing.
 2. It range-sorts pieces and gaps together, from large to small.
 3. A sweep in that order would push each gap on a stack, and each piece would pop its successor: the
    smallest free gap that holds it. A running total gives every row its height in that stack without the
@@ -13,6 +13,7 @@ Every step works on all waiting pieces and all gaps at once:
 No task ever holds more than a range of the sorted rows, however many pieces have the same length.
 """
 
+import itertools
 from collections.abc import Iterator
 from functools import reduce
 
@@ -27,10 +28,15 @@ from secondsale.llm.columns import stow, text_or_empty, unstow
 from secondsale.llm.shipping import ship_package
 from secondsale.llm.token_ids import TokenEncoder
 from secondsale.operators.ordered import running_totals
+from secondsale.session import tasks_for
 from secondsale.sources.scratch import materialize
 
 CAPACITY = 4096
+# These steps open only half of the missing sequences, but one for each piece that fills more than half. Most
+# sequences are then completed while pieces of all lengths remain to close them, and few share the leftovers.
+GRADUAL_STEPS = 4
 _CHUNK_BYTES = 2 << 20
+_MIN_ROWS_PER_FILE = 20_000
 
 
 def cut_into_pieces(
@@ -81,17 +87,22 @@ def pack_best_fit(
     state = rows.where(F.col("size").between(1, capacity)).select(F.lit(True).alias("is_piece"), "size", "rank", "id")
     placed = [state.limit(0).select("size", "rank", "id", F.col("id").alias("sequence_id"))]
     n_sequences = 0
-    while True:
+    for step in itertools.count():
         n_pieces, n_gaps = _count_by_size(state, capacity)
         if not n_pieces.any():
             break
         shortest, longest = np.flatnonzero(n_pieces)[[0, -1]].tolist()
-        first_new, n_sequences = n_sequences, n_sequences + missing_sequences(n_pieces, n_gaps)
+        n_new = missing_sequences(n_pieces, n_gaps)
+        if step < GRADUAL_STEPS:
+            n_new = max((n_new + 1) // 2, int(n_pieces[capacity // 2 + 1 :].sum()))
+        first_new, n_sequences = n_sequences, n_sequences + n_new
         opened = pieces.sparkSession.range(first_new, n_sequences).select(
             F.lit(False).alias("is_piece"), F.lit(capacity).cast("long").alias("size"), F.col("id").alias("rank"), "id"
         )
         usable = state.where(F.col("size") >= shortest).unionByName(opened)
-        outcome = materialize(_sweep(_offer_repeatedly(usable, longest)))
+        # Late steps have few rows, which should not end up in as many files.
+        n_files = tasks_for(pieces.sparkSession, int(n_pieces.sum() + n_gaps.sum()), _MIN_ROWS_PER_FILE)
+        outcome = materialize(_sweep(_offer_repeatedly(usable, longest)).coalesce(n_files))
         placed.append(outcome.where(F.col("sequence_id").isNotNull()).drop("is_piece"))
         state = outcome.where(F.col("sequence_id").isNull()).drop("sequence_id")
 

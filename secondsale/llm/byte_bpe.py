@@ -158,7 +158,9 @@ def _frequent_words(texts: DataFrame, max_bytes: int) -> DataFrame:
     repeated = materialize(counts.where("n > 1").select("word", F.floor(8 * F.log2("n")).alias("tier")))
     sizes = dict(repeated.groupBy("tier").agg(F.sum(F.length("word"))).collect())
     tiers = [tier for tier in sizes if sum(size for other, size in sizes.items() if other >= tier) <= max_bytes]
-    return repeated.where(F.col("tier").isin(tiers)).repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    chosen = repeated.where(F.col("tier").isin(tiers))
+    # With a shuffle in it, Spark would print the fold's plan, literals and all, anew at every stage.
+    return materialize(chosen.repartition(texts.sparkSession.sparkContext.defaultParallelism))
 
 
 class _WordTable:

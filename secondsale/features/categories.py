@@ -22,6 +22,11 @@ def category_totals(purchases: DataFrame, presence: DataFrame) -> DataFrame:
         .groupBy("cat_id")
         .agg(F.count_if(is_repeat()).alias("cat_repeat_buyers"), F.sum("buys").alias("cat_sales"))
     )
+    return with_competition(sales, presence)
+
+
+def with_competition(sales: DataFrame, presence: DataFrame) -> DataFrame:
+    """Add the number of sellers to each category's repeat buyers and sales."""
     sellers = presence.groupBy("cat_id").agg(F.count_distinct("seller_id").alias("cat_sellers"))
     return sales.join(sellers, "cat_id").select("cat_id", *CATEGORY_TOTALS)
 

@@ -19,8 +19,12 @@ def resolve_profiles(profiles: DataFrame) -> DataFrame:
 
 def seller_modes(purchases: DataFrame, resolved_profiles: DataFrame) -> DataFrame:
     """The most common age range and gender at each seller, every purchase casting one vote."""
-    votes = lookup(purchases.select(*PAIR, "buys"), resolved_profiles, ["user_id"])
-    return most_voted(votes, "seller_id", "buys", dict(zip(DEMOGRAPHICS, SELLER_DEMOGRAPHICS)))
+    return modes_of(lookup(purchases.select(*PAIR, "buys"), resolved_profiles, ["user_id"]), "buys")
+
+
+def modes_of(votes: DataFrame, weight: str) -> DataFrame:
+    """``seller_modes`` from rows that already have their buyers' age range and gender."""
+    return most_voted(votes, "seller_id", weight, dict(zip(DEMOGRAPHICS, SELLER_DEMOGRAPHICS)))
 
 
 def impute(rows: DataFrame, modes: DataFrame, resolved_profiles: DataFrame) -> DataFrame:

@@ -36,11 +36,14 @@ def spread(column: str, prefix: str) -> list[Column]:
 
 def item_spread(candidate_purchases: DataFrame) -> DataFrame:
     """How sales and repeat buyers spread over the items that each seller sold to candidates."""
-    return (
+    return spread_over_items(
         candidate_purchases.groupBy("seller_id", "item_id", "user_id")
         .agg(*purchase_span())
         .groupBy("seller_id", "item_id")
         .agg(F.sum("buys").alias("sales"), F.count_if(is_repeat()).alias("repeat_buyers"))
-        .groupBy("seller_id")
-        .agg(*spread("sales", "item_sales"), *spread("repeat_buyers", "item_repeat"))
     )
+
+
+def spread_over_items(items: DataFrame) -> DataFrame:
+    """``item_spread`` from one row per seller and item, with its ``sales`` and ``repeat_buyers``."""
+    return items.groupBy("seller_id").agg(*spread("sales", "item_sales"), *spread("repeat_buyers", "item_repeat"))

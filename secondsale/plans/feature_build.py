@@ -75,10 +75,10 @@ class FeatureBuild:
         return cls(LogSummary.of(log), profiles, pairs, saved, purchases_only)
 
     def purchases(self) -> DataFrame:
-        return self._saved.get(PURCHASES, self._marked_purchases)
+        return self._saved.get(PURCHASES, lambda: mark_candidates(self._summary.purchases, self._pairs))
 
     def presence(self) -> DataFrame:
-        return self._saved.get(PRESENCE, self._presence)
+        return self._saved.get(PRESENCE, lambda: compact_presence(self._summary.presence))
 
     def categories(self) -> DataFrame:
         return self._saved.get(CATEGORY_FEATURES, lambda: stages.category_features(self.purchases(), self.presence()))
@@ -130,12 +130,6 @@ class FeatureBuild:
         run_concurrently(self._spark, self.purchases, self.presence, self.profiles)
         run_concurrently(self._spark, self.categories, self.sellers)
 
-    def _marked_purchases(self) -> DataFrame:
-        return mark_candidates(self._summary.purchases, self._pairs)
-
-    def _presence(self) -> DataFrame:
-        return compact_presence(self._summary.presence)
-
     def _seller_counts(self) -> DataFrame:
         stored = self.purchases().unionByName(self.presence(), allowMissingColumns=True)
         return seller_totals(stored.fillna(0, ["buys", "favs", "carts"]))

@@ -1,31 +1,48 @@
-"""Feature tables that follow the log as later batches arrive."""
+"""Feature tables that follow the log as later batches arrive.
 
+Beside them lies a ledger, to which an update appends only what its own rows add. The log is never read
+again, and only users and pairs with new rows are counted again. The feature tables are then derived from
+the ledger, because one purchase moves its category's totals and with them every pair that bought there.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from secondsale.features import stages, totals
+from secondsale.features.demographics import resolve_profiles
 from secondsale.features.pairs import mark_candidates, pair_totals
 from secondsale.features.summary import LogSummary, compact_activity, compact_presence, compact_purchases
 from secondsale.features.users import user_totals
 from secondsale.operators.joins import matching, possibly_matching
-from secondsale.plans import feature_build
-from secondsale.plans.feature_build import FeatureBuild, read_features
-from secondsale.schema import FEATURES, INITIAL_BATCH, LISTING, PAIR, PAIR_COUNTS
+from secondsale.plans import feature_build as tables
+from secondsale.plans.feature_build import PRESENCE, PURCHASES, read_features
+from secondsale.schema import FEATURES, INITIAL_BATCH, PAIR, PAIR_COUNTS
 from secondsale.session import run_concurrently
 from secondsale.sources.folder import Folder
 from secondsale.sources.saved_tables import SavedTables, read_complete
 from secondsale.sources.versions import Version, batch_numbers, latest_version, next_version
 
-TABLES, USER_DAYS, PAIR_DAYS, NEW_PURCHASES = "tables", "user_days", "pair_days", "new_purchases"
+TABLES, USER_DAYS, PAIR_DAYS, TOTALS = "tables", "user_days", "pair_days", "totals"
+
+# The ledger's tables, each with the way in which its parts are folded into one.
+LEDGER: dict[str, Callable[[DataFrame], DataFrame]] = {
+    USER_DAYS: partial(compact_activity, keys=["user_id"]),
+    PAIR_DAYS: partial(compact_activity, keys=PAIR),
+    PURCHASES: lambda purchases: compact_purchases(purchases, "is_candidate"),
+    PRESENCE: compact_presence,
+    TOTALS: totals.compact_totals,
+}
 
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """The feature tables of fixed pairs, together with the days on which each user and each of the pairs was active.
+    """The feature tables of fixed pairs and profiles, together with their ledger.
 
-    Those days are all that a refresh needs beyond the tables, so the log is never read again. Readers see
-    the former tables until the new ones are complete. After ``max_parts`` updates, the days are compacted.
+    Readers see the former tables until the new ones are complete. After ``max_parts`` updates, the ledger is compacted.
     """
 
     folder: Folder
@@ -41,9 +58,11 @@ class FeatureStore:
 
     def build(self, log: DataFrame, profiles: DataFrame, pairs: DataFrame) -> DataFrame:
         """Start over from a log, and return the feature table."""
-        with next_version(latest_version(self.folder).emptied(), [INITIAL_BATCH]) as draft:
+        empty = latest_version(self.folder).emptied()
+        with next_version(empty, [INITIAL_BATCH]) as draft:
             draft.layout["built_in"] = draft.number
-            return _FirstBuild(LogSummary.of(log), profiles, pairs, draft).features()
+            resolved = draft.folder(TABLES).save(tables.RESOLVED_PROFILES, resolve_profiles(profiles))
+            return _Update(LogSummary.of(log), resolved, pairs, empty, draft).run()
 
     def refresh(self, batches: DataFrame) -> DataFrame:
         """Take in the rows of every ``batch_no`` that isn't included yet, and return the feature table."""
@@ -51,83 +70,94 @@ class FeatureStore:
         new = [number for number in batch_numbers(batches) if number not in current.batches]
         if not new:
             return self.read()
+        news = LogSummary.of(batches.where(F.col("batch_no").isin(new)))
+        resolved = Version(self.folder, current.layout["built_in"]).folder(TABLES).read_table(tables.RESOLVED_PROFILES)
         with next_version(current, new, replace=current.n_parts >= self.max_parts) as draft:
-            return _Refresh(LogSummary.of(batches.where(F.col("batch_no").isin(new))), current, draft).features()
-
-
-class _FirstBuild(FeatureBuild):
-    """A feature build that stores the days on its way, and counts users and pairs from them."""
-
-    def __init__(self, summary: LogSummary, profiles: DataFrame, pairs: DataFrame, draft: Version) -> None:
-        self._draft = draft
-        super().__init__(summary, profiles, pairs, SavedTables(draft.folder(TABLES), None, resume=False))
-
-    def features(self) -> DataFrame:
-        activity = self._summary.activity
-        of_pairs = matching(compact_activity(possibly_matching(activity, self._pairs, PAIR), PAIR), self._pairs, PAIR)
-        self._user_days, self._pair_days, _ = run_concurrently(
-            self._spark,
-            lambda: self._add_days(USER_DAYS, compact_activity(activity, ["user_id"]), ["user_id"]),
-            lambda: self._add_days(PAIR_DAYS, of_pairs, PAIR),
-            self._shared_tables,
+            return _Update(news, resolved, self.read().drop(*FEATURES), current, draft).run()
+
+
+class _Update:
+    """Writes the ``draft`` from the ``previous`` version, which may be empty, and a summary of the new rows."""
+
+    def __init__(
+        self, news: LogSummary, resolved_profiles: DataFrame, pairs: DataFrame, previous: Version, draft: Version
+    ) -> None:
+        self._news, self._profiles, self._pairs = news, resolved_profiles, pairs
+        self._previous, self._draft = previous, draft
+        self._compacts = draft.n_parts <= previous.n_parts
+        self._saved = SavedTables(draft.folder(TABLES), None, resume=False)
+
+    def run(self) -> DataFrame:
+        """Tables that don't depend on each other are written side by side."""
+        together = partial(run_concurrently, self._pairs.sparkSession)
+        (purchases, gains), presence, user_days, pair_days = together(
+            self._add_purchases,
+            lambda: self._add(PRESENCE, compact_presence(self._news.presence)),
+            lambda: self._add(USER_DAYS, compact_activity(self._news.activity, ["user_id"])),
+            self._add_pair_days,
         )
-        return super().features()
-
-    def _add_days(self, table: str, days: DataFrame, keys: list[str]) -> DataFrame:
-        self._draft.write(table, days)
-        return self._draft.read(table, days.schema)
-
-    def _pair_counts(self) -> DataFrame:
-        return pair_totals(self._pair_days)
-
-    def _user_counts(self) -> DataFrame:
-        return user_totals(self._user_days, self.purchases())
-
-
-class _Refresh(_FirstBuild):
-    """A feature build whose summary holds only the new rows, and that merges their effect into the former tables.
-
-    Purchases are merged key by key, and only the users and pairs with new rows are counted again. The
-    profiles stay where they are. What follows from purchases is derived anew from the merged ones, because
-    one purchase moves its category's totals and with them the shares of every pair that bought there.
-    """
-
-    def __init__(self, news: LogSummary, previous: Version, draft: Version) -> None:
-        self._previous = previous
-        first_tables = previous.root / TABLES / f"version={previous.layout['built_in']}"
-        profiles = read_complete(first_tables, feature_build.RESOLVED_PROFILES)
-        super().__init__(news, profiles, self._former(feature_build.FEATURE_TABLE).drop(*FEATURES), draft)
-
-    def profiles(self) -> DataFrame:
-        return self._profiles
-
-    def _former(self, table: str) -> DataFrame:
-        return read_complete(self._previous.folder(TABLES), table)
-
-    def _add_days(self, table: str, days: DataFrame, keys: list[str]) -> DataFrame:
-        if self._draft.n_parts == 1:
-            days = compact_activity(self._previous.read(table, days.schema).drop("version").unionByName(days), keys)
-        return super()._add_days(table, days, keys)
-
-    def _marked_purchases(self) -> DataFrame:
-        keys, former = ["user_id", *LISTING], self._former(feature_build.PURCHASES)
-        new = self._saved.get(NEW_PURCHASES, lambda: mark_candidates(self._summary.purchases, self._pairs))
-        merged = compact_purchases(former.join(new, keys, "left_semi").unionByName(new), "is_candidate")
-        return merged.unionByName(former.join(new, keys, "left_anti"))
-
-    def _presence(self) -> DataFrame:
-        return compact_presence(self._former(feature_build.PRESENCE).unionByName(self._summary.presence))
-
-    def _pair_counts(self) -> DataFrame:
-        active = self._summary.activity.select(*PAIR)
-        recounted = pair_totals(self._pair_days.join(active, PAIR, "left_semi")).select(*PAIR, *PAIR_COUNTS)
-        return self._in_place_of_former(recounted, active, feature_build.SELLER_PAIR_FEATURES)
-
-    def _user_counts(self) -> DataFrame:
-        active = self._summary.activity.select("user_id")
-        own_rows = (rows.join(active, "user_id", "left_semi") for rows in (self._user_days, self.purchases()))
-        return self._in_place_of_former(user_totals(*own_rows), active, feature_build.USER_FEATURES)
-
-    def _in_place_of_former(self, recounted: DataFrame, active: DataFrame, table: str) -> DataFrame:
-        unchanged = self._former(table).select(*recounted.columns).join(active, active.columns, "left_anti")
-        return unchanged.unionByName(recounted)
+        categories, sellers = together(
+            lambda: self._save(tables.CATEGORY_FEATURES, totals.category_features(gains, presence)),
+            lambda: self._save(tables.SELLER_FEATURES, totals.seller_features(gains, presence)),
+        )
+        of_users, of_pairs = together(
+            lambda: self._save_users(user_days, purchases, sellers),
+            lambda: self._save_pairs(pair_days, purchases, categories, sellers),
+        )
+        by_set = ["pair_set"] if "pair_set" in self._pairs.columns else []
+        return self._saved.get(tables.FEATURE_TABLE, lambda: stages.assemble(self._pairs, of_users, of_pairs), by_set)
+
+    def _add(self, table: str, rows: DataFrame) -> DataFrame:
+        """Append rows to a table of the ledger, and return all of its rows. Keys may repeat among them."""
+        if self._compacts:
+            rows = LEDGER[table](_ledger_rows(self._previous, table, rows).unionByName(rows))
+        self._draft.write(table, rows)
+        return _ledger_rows(self._draft, table, rows)
+
+    def _add_pair_days(self) -> DataFrame:
+        days = compact_activity(possibly_matching(self._news.activity, self._pairs, PAIR), PAIR)
+        return self._add(PAIR_DAYS, matching(days, self._pairs, PAIR))
+
+    def _add_purchases(self) -> list[DataFrame]:
+        """Append the new purchases and their gains. Earlier ones of other users are dropped before any shuffle."""
+        new = mark_candidates(self._news.purchases, self._pairs)
+        purchases = self._add(PURCHASES, new)
+        if not self._compacts:
+            new = self._draft.read_parts(PURCHASES, [self._draft.folder(PURCHASES)], new.schema).drop("version")
+        relevant = new.withColumn("is_new", F.lit(True))
+        if self._previous.n_parts:
+            earlier = possibly_matching(_ledger_rows(self._previous, PURCHASES, new), new, ["user_id"])
+            relevant = relevant.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        return [purchases, self._add(TOTALS, totals.gains(relevant, F.col("is_new"), self._profiles))]
+
+    def _save(self, table: str, rows: DataFrame) -> DataFrame:
+        return self._saved.get(table, lambda: rows)
+
+    def _save_users(self, days: DataFrame, purchases: DataFrame, sellers: DataFrame) -> DataFrame:
+        imputed = self._save(tables.IMPUTED_DEMOGRAPHICS, stages.imputed_buyers(purchases, sellers, self._profiles))
+        counts = self._counts(tables.USER_FEATURES, ["user_id"], user_totals, days, purchases)
+        return self._save(tables.USER_FEATURES, stages.user_features(counts, imputed, self._profiles))
+
+    def _save_pairs(
+        self, days: DataFrame, purchases: DataFrame, categories: DataFrame, sellers: DataFrame
+    ) -> DataFrame:
+        def count(own_days: DataFrame) -> DataFrame:
+            return pair_totals(own_days).select(*PAIR, *PAIR_COUNTS)
+
+        candidates = self._pairs.select(*PAIR).distinct()
+        counts = self._counts(tables.SELLER_PAIR_FEATURES, PAIR, count, days)
+        of_pairs = stages.seller_pair_features(candidates, counts, LEDGER[PURCHASES](purchases), categories, sellers)
+        return self._save(tables.SELLER_PAIR_FEATURES, of_pairs)
+
+    def _counts(self, table: str, keys: list[str], count: Callable[..., DataFrame], *ledger: DataFrame) -> DataFrame:
+        """Count the keys that have new rows from the ledger, and take all others from the former table."""
+        if not self._previous.n_parts:
+            return count(*ledger)
+        active = self._news.activity.select(*keys).distinct()
+        recounted = count(*[rows.join(active, keys, "left_semi") for rows in ledger])
+        former = read_complete(self._previous.folder(TABLES), table).select(*recounted.columns)
+        return former.join(active, keys, "left_anti").unionByName(recounted)
+
+
+def _ledger_rows(version: Version, table: str, like: DataFrame) -> DataFrame:
+    return version.read(table, like.schema).drop("version")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from secondsale.plans import feature_build
 from secondsale.plans.feature_build import FeatureBuild, build_features, build_features_at, read_features
-from secondsale.plans.feature_refresh import USER_DAYS, FeatureStore
+from secondsale.plans.feature_refresh import TOTALS, USER_DAYS, FeatureStore
 from secondsale.schema import BATCH_SCHEMA, FEATURES, LOG_SCHEMA, PAIR
 from secondsale.sources.literal import literal_table
 from secondsale.sources.tables import Marketplace
@@ -179,6 +179,24 @@ def test_refreshes_leave_the_profiles_alone_and_compact_the_days(spark, inputs,
     assert_rows(days, [(user, 1111 // 64) for user in range(1, 6)])
 
 
+def test_a_refresh_appends_only_what_its_purchases_add(spark, inputs, folder):
+    _, profiles, pairs = inputs
+    log = [action(1, 10, 601), action(3, 10, 601), action(2, 20, 601), action(2, 20, 701)]
+    store = FeatureStore(folder / "store")
+    store.build(literal_table(spark, log, LOG_SCHEMA), profiles, pairs)
+
+    # A late purchase makes a repeat buyer, a further one doesn't make them one again, and a stranger is a new buyer.
+    gains = {action(1, 10, 501): (1, 0, 1), action(1, 10, 901): (1, 0, 0), action(99, 10, 901): (1, 1, 0)}
+    for batch, (purchase, gain) in enumerate(gains.items(), 1):
+        store.refresh(literal_table(spark, [(batch, *purchase)], BATCH_SCHEMA))
+        written = latest_version(store.folder).folder
+        assert spark.read.parquet(written(feature_build.PURCHASES).path).count() == 1
+        of_sellers = spark.read.parquet(written(TOTALS).path).where("grain = 'seller'")
+        assert_rows(of_sellers.select("seller_id", "sales", "buyers", "repeat_buyers"), [(10, *gain)])
+    whole_log = literal_table(spark, [*log, *gains], LOG_SCHEMA)
+    assert_rows(store.read(), build_features(whole_log, profiles, pairs, folder / "rebuilt"))
+
+
 def test_a_refresh_survives_a_stop_and_counts_each_batch_once(spark, inputs, folder):
     _, profiles, pairs = inputs
     batches = literal_table(spark, [(1 + index % 2, *row) for index, row in enumerate(LOG[1::2])], BATCH_SCHEMA)
@@ -186,7 +204,7 @@ def test_a_refresh_survives_a_stop_and_counts_each_batch_once(spark, inputs, fol
     before = store.build(literal_table(spark, LOG[::2], LOG_SCHEMA), profiles, pairs).collect()
 
     with pytest.raises(Stopped):
-        FeatureStore(WatchedFolder(spark, folder.path, feature_build.PURCHASES)).refresh(batches)
+        FeatureStore(WatchedFolder(spark, folder.path, feature_build.USER_FEATURES)).refresh(batches)
     assert_rows(store.read(), before)
 
     store.refresh(batches.where("batch_no = 2"))

@@ -33,8 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share. Documents that are left without text go."""
-    return _with_text(remove_boilerplate(docs, count=None))
+    """Remove the lines that many sources share, but leave a widely copied article to the first document that has it.
+
+    Documents that are left without text go.
+    """
+    return _with_text(remove_boilerplate(docs, count=None, keep_originals=True))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

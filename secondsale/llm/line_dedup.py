@@ -7,7 +7,7 @@ after the shuffle. Only lines whose estimate is too near the threshold to trust
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secondsale.llm.columns import let, stow, unstow
@@ -20,6 +20,8 @@ LOG_REGISTERS = 10
 NEAR_ERRORS = 5
 # Two hashes, because a trillion lines would collide in one.
 LINE_KEY = ["line_hash", "line_check"]
+# A text is an original if more than this share of it is widespread lines that no smaller id has.
+ORIGINAL_SHARE = 0.5
 
 
 def boilerplate_lines(
@@ -30,7 +32,7 @@ def boilerplate_lines(
     log_registers: int = LOG_REGISTERS,
 ) -> DataFrame:
     """The key of each line that ``min_sites`` or more sites have, its ``n_sites``, and whether that ``is_exact``."""
-    lines = _lines(docs.where(F.col(site).isNotNull()), F.col(text), site=F.xxhash64(site)).drop("line_no")
+    lines = _lines(docs.where(F.col(site).isNotNull()), F.col(text), site=F.xxhash64(site))
     margin = math.ceil(min_sites * NEAR_ERRORS * 1.04 / math.sqrt(1 << log_registers))
     n_sites = F.col("n_sites")
     spread = materialize(
@@ -55,6 +57,7 @@ def remove_boilerplate(
     text: str = "text",
     count: str | None = "n_lines_removed",
     log_registers: int = LOG_REGISTERS,
+    keep_originals: bool = False,
 ) -> DataFrame:
     """Take every line that ``min_sites`` or more sites have out of all texts, and add their ``count`` if it is named.
 
@@ -62,14 +65,17 @@ def remove_boilerplate(
     always stay. Every row is returned: a null text stays null, and a text of boilerplate alone becomes
     empty. A row without a site adds to no line's spread but is cleaned like any other. Repeated rows add
     no site, and ids may be null or repeated. Other columns pass through, but for one named like the count.
+
+    An article that many sites carry would go everywhere. With ``keep_originals``, a text keeps the lines that it
+    has the smallest id for, provided that they make up most of it. A row without an id is no original.
     """
     boilerplate = materialize(boilerplate_lines(docs, min_sites, site, text, log_registers).select(*LINE_KEY))
     identity = {"id_hash": F.xxhash64(doc_id), "text_hash": F.xxhash64(text)}
-    hits = (
-        lookup(_lines(docs, F.col(text), **identity), boilerplate, LINE_KEY, "inner")
-        .groupBy(*identity)
-        .agg(F.collect_set("line_no").alias("removed"))
-    )
+    all_lines = _lines(docs, F.col(text), **identity, id=F.col(doc_id), text_chars=F.length(text))
+    found = lookup(all_lines, boilerplate, LINE_KEY, "inner")
+    if keep_originals:
+        found = _outside_originals(materialize(found.distinct()), list(identity))
+    hits = found.groupBy(*identity).agg(F.collect_set("line_no").alias("removed"))
     original, removed = F.col("row")[text], F.col("removed")
 
     def kept(lines: Column) -> Column:
@@ -83,13 +89,22 @@ def remove_boilerplate(
     )
 
 
+def _outside_originals(found: DataFrame, identity: list[str]) -> DataFrame:
+    """The distinct occurrences of widespread lines, less those that are the body of an original."""
+    firsts = found.groupBy(*LINE_KEY).agg(F.min("id").alias("first_id"))
+    is_first = F.col("id") == F.col("first_id")
+    first_chars = F.sum(F.when(is_first, F.col("line_chars"))).over(Window.partitionBy(*identity))
+    stays = is_first & (first_chars > ORIGINAL_SHARE * F.col("text_chars"))
+    return lookup(found, firsts, LINE_KEY).withColumn("stays", stays).where("stays IS NOT TRUE")
+
+
 def _lines(docs: DataFrame, text: Column, **carried: Column) -> DataFrame:
-    """The number and key of every line that is not blank."""
+    """The number, length and key of every line that is not blank."""
     line = F.btrim("line", F.lit(" \t\r"))
-    keys = F.xxhash64(line), F.xxhash64(F.lit(1), line)
+    keys = [key.alias(name) for key, name in zip((F.xxhash64(line), F.xxhash64(F.lit(1), line)), LINE_KEY)]
     return (
         docs.select(text.alias("text"), *[value.alias(name) for name, value in carried.items()])
         .select(*carried, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(line != "")
-        .select(*carried, "line_no", *[key.alias(name) for key, name in zip(keys, LINE_KEY)])
+        .select(*carried, "line_no", F.length("line").alias("line_chars"), *keys)
     )

@@ -43,3 +43,13 @@ def test_blank_lines_one_sites_refrain_and_odd_rows(spark, as_if_large):
     columns = "doc_id long, source string, text string, removed string, n_lines_removed string"
     cleaned = remove_boilerplate(literal_table(spark, [(*case[:3], "x", "y") for case in cases], columns), min_sites=2)
     assert_rows(cleaned, [(doc_id, site, text, "x", count) for doc_id, site, _, text, count in cases])
+
+
+def test_a_widely_copied_article_stays_with_its_smallest_id_and_a_footer_nowhere(spark, as_if_large):
+    article, footer, own = "The first paragraph of a story.\nAnd its second.", "All rights reserved.", "Own words " * 3
+    texts = {0: f"{own}\n{footer}", 1: f"{article}\n{footer}", 2: article, 3: f"{article}\nA reply.", 4: footer}
+    rows = [(doc_id, text, f"site{doc_id}", "a") for doc_id, text in (texts | {5: None, None: article}).items()]
+    docs = literal_table(spark, rows + rows[:2] * 2, "doc_id long, text string, source string, stays string")
+    cleaned = {0: own, 1: article, 2: "", 3: "A reply.", 4: "", 5: None, None: ""}
+    expected = [(doc_id, cleaned[doc_id], *rest) for doc_id, _, *rest in rows + rows[:2] * 2]
+    assert_rows(remove_boilerplate(docs, min_sites=3, count=None, keep_originals=True), expected)

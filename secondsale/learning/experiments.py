@@ -2,7 +2,6 @@
 
 import itertools
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,8 @@ from secondsale.evaluation.metrics import area_under_curve, auc, operating_point
 from secondsale.functions.scores import cross_entropy
 from secondsale.functions.vectors import dot
 from secondsale.learning.cross_validation import FoldModels, cross_validate
-from secondsale.learning.models import N_TREES, MllibModel, logistic_regression, random_forest
+from secondsale.learning.deep_forest import grow_forests
+from secondsale.learning.models import MllibModel, logistic_regression
 from secondsale.learning.preprocessing import TrainingSet
 from secondsale.learning.svm import KernelSvm
 from secondsale.operators.ordered import top_per_group
@@ -73,29 +73,17 @@ def search_forest_depths(
 ) -> DataFrame:
     """Grow one forest per depth outside a fold, and compare their size and their AUC outside it and on it.
 
-    MLlib holds a forest in memory, and deep trees grow with the rows. On large tables, raise ``min_leaf_rows``.
+    Deep trees grow with the rows, so tasks grow and apply them piece by piece, and none is ever held whole.
     """
     spark, n_valid = training.rows.sparkSession, training.count(fold)
-    n_train = training.count() - n_valid
-
-    def grow(depth: int) -> tuple[FoldModels, tuple]:
-        learner = replace(random_forest(max_depth=depth, min_leaf_rows=min_leaf_rows), name=f"depth{depth}")
-        forest = cross_validate(training, learner, [fold])
-        size = N_TREES if n_train else 0, 0
-        if isinstance(model := forest.models[fold], MllibModel):
-            size = (model.fitted.totalNumNodes + N_TREES) // 2, max(tree.depth for tree in model.fitted.trees)
-        return forest, (forest.name, depth, n_train, n_valid, *size)
-
-    forests, sizes = zip(*map_concurrently(spark, grow, sorted(set(depths))))
-    scored = reduce(lambda rows, forest: forest.with_mean_score(rows), forests, training.rows)
-    scored = scored.withColumn("is_held_out", F.col("fold") == fold)
-    stacked = stack_scores(scored, ["label", "is_held_out"], {forest.name: forest.score_column for forest in forests})
-    measured = auc(materialize(stacked), ["model", "is_held_out"]).groupBy("model").agg(
+    forests = grow_forests(training, depths, fold, min_leaf_rows)
+    sizes = [(depth, training.count() - n_valid, n_valid, *size) for depth, size in forests.sizes.items()]
+    measured = auc(forests.scores, ["max_depth", "is_held_out"]).groupBy("max_depth").agg(
         F.max(F.when(~F.col("is_held_out"), F.col("auc"))).alias("train_auc"),
         F.max(F.when(F.col("is_held_out"), F.col("auc"))).alias("auc"),
     )
-    columns = "model string, max_depth int, n_train long, n_valid long, n_leaves long, deepest int"
-    results = materialize(literal_table(spark, sizes, columns).join(measured, "model", "left").drop("model"))
+    columns = "max_depth int, n_train long, n_valid long, n_leaves long, deepest int"
+    results = materialize(literal_table(spark, sizes, columns).join(measured, "max_depth", "left"))
     best = results.orderBy(F.desc_nulls_last("auc"), "max_depth").first().max_depth
     return results.withColumn("is_best", F.col("max_depth") == best)
 

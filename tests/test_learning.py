@@ -130,6 +130,28 @@ def test_the_svm_minimises_the_plain_hinge_objective_on_the_other_folds(rings, g
     assert 1 <= objective / least_hinge_objective(mapped, signs, svm.cost) < 1.01
 
 
+def test_the_svm_needs_few_passes_however_many_rows_there_are(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    points = chance.lognormal(0, 1, (3000, 12))
+    labels = np.log(points[:, :3]).sum(axis=1) + chance.normal(0, 1.5, 3000) > 2.5
+    training = training_set(spark, points / points.std(axis=0), labels.astype(int).tolist(), [1] * 3000)
+    (batch,), passes = training.rows.toArrow().combine_chunks().to_batches(), []
+
+    def as_if_repeated(rows, statistics, n_partitions) -> np.ndarray:
+        passes.append(statistics(batch) * 1000)
+        return passes[-1]
+
+    monkeypatch.setattr("secondsale.learning.svm.sum_statistics", as_if_repeated)
+    cross_validate(training, KernelSvm(), [0])
+    assert len(passes) <= 35
+
+
+def test_the_quick_kernel_map_equals_the_plain_one():
+    kernel_map = KernelMap.draw(3, seed=1, gamma=0.5)
+    points = pa.array(np.random.default_rng(0).normal(0, 30, (500, 3)).tolist()).slice(7)
+    np.testing.assert_allclose(kernel_map.mapper(same_digits=False)(points), kernel_map.mapper()(points), atol=1e-13)
+
+
 def test_an_unconverged_fit_is_an_error_and_saves_no_model(rings, folder, monkeypatch):
     monkeypatch.setattr(newton, "MAX_PASSES", 1)
     shelf, svm = ModelShelf(folder, "run"), KernelSvm(gamma=0.5)

@@ -121,6 +121,15 @@ def test_statistics_are_summed_through_a_tree_with_empty_partitions(spark, monke
     assert total.tolist() == [700, sum(range(700))]
 
 
+@pytest.mark.parametrize("n_partitions", [5, 16])
+def test_the_sums_of_many_partitions_reach_the_driver_as_one(spark, monkeypatch, n_partitions):
+    rows, collected = spark.range(1000, numPartitions=n_partitions), []
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda sums: collected.extend(collect(sums)) or collected)
+    assert partition_sums.sum_statistics(rows, lambda batch: np.array([len(batch)]), n_partitions).tolist() == [1000]
+    assert len(collected) == 1
+
+
 def test_purchase_filter_and_columns_reach_the_scan(spark, small_market):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
         plan = plan_of(queries.label_pairs_at_cutoff(spark, small_market))

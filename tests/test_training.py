@@ -23,7 +23,7 @@ from secondsale.sources.tables import Marketplace
 from secondsale.streaming import feeds
 from secondsale.streaming.runner import read_appended
 from tests.building import Landing, action, settings
-from tests.comparing import assert_matches_sql, assert_rows, pairwise_auc
+from tests.comparing import assert_matches_sql, assert_rows, pairwise_auc, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +130,14 @@ def test_a_seed_gives_the_same_forests_whatever_the_cores_and_the_layout(spark,
     assert_rows(scores(2), scores(7), tolerance=0)
 
 
+def test_all_fits_share_one_layout_of_the_rows_which_is_released_afterwards(trained):
+    def scanned(rows, fold: int) -> tuple:
+        return rows, plan_of(rows.where(F.col("fold") != fold))
+
+    for rows, plan in trained.run.training.map_fits(scanned, [0, 1]):
+        assert "InMemoryTableScan" in plan and not rows.storageLevel.useMemory
+
+
 def test_a_run_without_any_forest_yet_reports_no_blend(medium_features, folder):
     report = train(medium_features.where("label = 0"), folder, max_fits=2).report()
     assert_rows(report.select("model", "fold"), [("svm", 0), ("svm", 1)])

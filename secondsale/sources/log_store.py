@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from secondsale.functions.actions import is_purchase
 from secondsale.schema import BATCH_SCHEMA, INITIAL_BATCH, LOG_COLUMNS
-from secondsale.session import map_concurrently
+from secondsale.session import MAX_ROWS_PER_TASK, map_concurrently
 from secondsale.sources.folder import Folder
 from secondsale.sources.literal import literal_table
 from secondsale.sources.versions import Version, batch_numbers, latest_version, next_version
@@ -111,8 +111,15 @@ class LogStore:
         if draft.n_parts == 1:
             (self.folder / LAYOUT).write_record(str(draft.base), {"key": self.key, "n_buckets": self.n_buckets})
         bucketed = rows.to(BATCH_SCHEMA).withColumn("bucket", self._bucket(F.col(self.key)))
-        # Unlike repartition, rebalance lets Spark cut a hot key's bucket into many tasks.
-        draft.write(ROWS, bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.key), ["bucket"])
+        if (n_tasks := math.ceil(rows.count() / MAX_ROWS_PER_TASK)) > 1:
+            # Spark would size tasks by compressed bytes, which take ten times the memory or more when sorted.
+            # A hot key is cut by its rows' content, and copies of one row by where they were read.
+            dealt = bucketed.withColumn("source", F.spark_partition_id())
+            dealt = dealt.repartitionByRange(n_tasks, "bucket", self.key, F.hash(*LOG_COLUMNS), "source").drop("source")
+        else:
+            # Unlike repartition, rebalance lets Spark cut a hot key's bucket into many tasks.
+            dealt = bucketed.hint("rebalance", "bucket")
+        draft.write(ROWS, dealt.sortWithinPartitions("bucket", self.key), ["bucket"])
 
 
 def _rows_in(version: Version, folders: list[Folder]) -> DataFrame:

@@ -42,6 +42,15 @@ def test_a_hot_key_is_written_by_several_tasks(spark, folder):
     assert len(LogStore.open(folder).read().inputFiles()) >= 4
 
 
+@pytest.mark.parametrize("value", ["id", "1"], ids=["distinct rows", "copies of one row"])
+def test_the_rows_that_one_task_sorts_are_bounded_however_well_they_compress(spark, folder, monkeypatch, value):
+    monkeypatch.setattr("secondsale.sources.log_store.MAX_ROWS_PER_TASK", 4_000, raising=False)
+    columns = {name: F.expr(value).cast(LOG_SCHEMA[name].dataType) for name in LOG_SCHEMA.names}
+    LogStore(folder, "seller_id", 2).replace(spark.range(40_000, numPartitions=40).withColumns(columns))
+    sizes = [n_rows for _, n_rows in LogStore.open(folder).read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 8_000
+
+
 def test_replacing_a_store_forgets_its_rows_batches_and_layout(spark, folder):
     first = LogStore(folder, "user_id", 4)
     first.replace(literal_table(spark, ACTIONS, LOG_SCHEMA))

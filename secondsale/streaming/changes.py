@@ -1,10 +1,10 @@
 """Running sums that also tell what they were before the current micro-batch.
 
 Counting buyers or repeat buyers is an aggregate of an aggregate, which Spark can't chain in update
-mode. Instead, its state store keeps plain sums per detail key, such as a user at a seller, and
-each micro-batch's own rows travel beside the updated sums. Subtracting them gives the sums from
-before, and so reveals who has just become a buyer or a repeat buyer. State per key is a few numbers,
-and rows are aggregated before every shuffle, so a hot key costs no more than any other.
+mode. Instead, each micro-batch appends its plain sums per detail key, such as a user at a seller, to a
+stored table. The earlier sums of its keys then reveal who has just become a buyer or a repeat buyer.
+No row is ever too late, so these sums never expire. As Parquet they take no memory and need no loading
+on a restart. Rows are aggregated before every shuffle, so a hot key costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -13,24 +13,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secondsale.functions.actions import is_purchase, sums
+from secondsale.operators.joins import possibly_matching
+from secondsale.sources.folder import Folder
+from secondsale.streaming.runner import appending_once, read_appended
 
 PURCHASE_MOMENTS = ["buys", "day_sum", "day_square_sum"]
 
 
-def with_running_totals(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """A stream of the rows themselves and, marked ``is_total``, the updated totals of the keys among them."""
-    totals = rows.groupBy(*keys).agg(*sums(amounts)).withColumn("is_total", F.lit(True))
-    return totals.unionByName(rows.withColumn("is_total", F.lit(False)), allowMissingColumns=True)
-
-
-def totals_after(amounts: Sequence[str]) -> list[Column]:
-    """Aggregates over one key in a micro-batch of ``with_running_totals``: its totals now."""
-    return [F.sum(F.when(F.col("is_total"), F.col(name))).alias(name) for name in amounts]
-
-
-def totals_before(amounts: Sequence[str]) -> list[Column]:
-    """Likewise, the key's totals without this micro-batch."""
-    return [F.sum(F.when(F.col("is_total"), F.col(name)).otherwise(-F.col(name))).alias(name) for name in amounts]
+def changed_totals(
+    batch: DataFrame, batch_id: int, keys: Sequence[str], amounts: Sequence[str], store: Folder
+) -> DataFrame:
+    """Add a micro-batch to the store, once even if it is replayed, and return the totals of its integer keys.
+
+    A key's totals now have ``sign`` 1. If it was known, a second row with ``sign`` -1 has those from before.
+    """
+    gains = batch.groupBy(*keys).agg(*sums(amounts)).withColumn("micro_batch", F.lit(batch_id).cast("long"))
+    appending_once(store, lambda rows, work, draft: rows)(gains, batch_id)
+    stored, is_earlier = read_appended(store), F.col("micro_batch") < batch_id
+    own = stored.where(F.col("micro_batch") == batch_id)
+    if batch_id == 0:
+        return own.select(*keys, F.lit(1).alias("sign"), *amounts)
+    after = F.struct(F.lit(1).alias("sign"), *sums(amounts))
+    earlier_sums = [F.sum(F.when(is_earlier, F.col(name))).alias(name) for name in amounts]
+    before = F.struct(F.max(F.when(is_earlier, -1)).alias("sign"), *earlier_sums)
+    return (
+        own.unionByName(possibly_matching(stored.where(is_earlier), own, keys))
+        .groupBy(*keys)
+        .agg(F.array(after, before).alias("states"), F.bool_or(~is_earlier).alias("is_changed"))
+        .where("is_changed")
+        .select(*keys, F.inline("states"))
+        .dropna(subset="sign")
+    )
 
 
 def day_moments() -> list[Column]:

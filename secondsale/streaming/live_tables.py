@@ -11,15 +11,11 @@ from secondsale.functions.actions import ACTION_COUNTS, action_flags, is_purchas
 from secondsale.sources.folder import Folder
 from secondsale.sources.keyed_table import KeyedTable
 from secondsale.sources.scratch import temporary_folder
-from secondsale.streaming.changes import (
-    PURCHASE_MOMENTS,
-    bought_on_several_days,
-    day_moments,
-    totals_after,
-    totals_before,
-    with_running_totals,
-)
-from secondsale.streaming.runner import start_stateful
+from secondsale.streaming.changes import PURCHASE_MOMENTS, bought_on_several_days, changed_totals, day_moments
+from secondsale.streaming.runner import CHECKPOINT, start
+
+# The details' sums are numbered by micro-batch, so they belong to the checkpoint.
+DETAILS = "details"
 
 
 @dataclass(frozen=True)
@@ -28,7 +24,7 @@ class LiveTable:
 
     ``contributions`` turns log rows into keys, details and amounts. ``measures`` says what one
     detail adds to each count, given its summed amounts. A micro-batch changes a count by what its
-    details add now less what they added before, so its cost follows its own size.
+    details add now less what they added before. It scans the stored sums, but shuffles little more than its own.
     """
 
     keys: Sequence[str]
@@ -39,20 +35,19 @@ class LiveTable:
 
     def start(self, log: DataFrame, output: Folder, available_now: bool = False) -> StreamingQuery:
         """Upsert the changed rows into ``output`` after each micro-batch, once even if it is replayed."""
+        if (output / CHECKPOINT / "state").exists():
+            raise ValueError(f"{output.path} keeps its sums in a state store; stream the log into a new folder")
         detail_keys, measures = [*self.keys, *self.details], self.measures()
         rows = self.contributions(log).select(*detail_keys, *self.amounts)
-        after = F.struct(F.lit(1).alias("sign"), *totals_after(self.amounts))
-        before = F.struct(F.lit(-1).alias("sign"), *totals_before(self.amounts))
         differences = [F.sum(F.col("sign") * measure).alias(name) for name, measure in measures.items()]
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            details = batch.groupBy(*detail_keys).agg(F.array(after, before).alias("states"))
-            states = details.select(*detail_keys, F.inline("states"))
+            states = changed_totals(batch, batch_id, detail_keys, self.amounts, output / CHECKPOINT / DETAILS)
             with temporary_folder(output.spark) as work:
                 changes = work.save("changes", states.groupBy(*self.keys).agg(*differences))
                 KeyedTable(output, self.keys).merge_stored(changes, [batch_id], sums(measures))
 
-        return start_stateful(with_running_totals(rows, detail_keys, self.amounts), upsert, output, available_now)
+        return start(rows.writeStream.foreachBatch(upsert), output, available_now)
 
     def read(self, output: Folder) -> DataFrame:
         return KeyedTable(output, self.keys).read()

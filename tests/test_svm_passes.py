@@ -36,3 +36,19 @@ def test_solved_folds_get_no_further_hessians_and_the_same_weights(spark, monkey
     assert n_left_out > 0
     monkeypatch.setattr(svm, "_hinge_statistics", lambda *given: statistics_of(*given[:3], [False] * len(FOLDS)))
     assert solve() == (weights, 0)
+
+
+def test_folds_at_the_same_weights_share_the_work_on_their_common_rows(monkeypatch):
+    batch, start = labelled_batch(svm.ROWS_PER_SLICE), (np.zeros((1, KERNEL_MAP.n_components + 1)), np.array([2.0]))
+    apart = [svm._hinge_statistics(KERNEL_MAP, [fold], [start], [False])(batch) for fold in FOLDS]
+    multiply, n_weighted = np.multiply, []
+
+    def counted(vectors, *factors, **options):
+        if vectors.shape[1] == KERNEL_MAP.n_components + 1:
+            n_weighted.append(len(vectors))
+        return multiply(vectors, *factors, **options)
+
+    monkeypatch.setattr(np, "multiply", counted)
+    together = svm._hinge_statistics(KERNEL_MAP, FOLDS, [start] * len(FOLDS), [False] * len(FOLDS))(batch)
+    assert together.tolist() == np.hstack(apart).tolist()
+    assert sum(n_weighted) == len(batch)

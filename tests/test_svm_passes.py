@@ -52,3 +52,27 @@ def test_folds_at_the_same_weights_share_the_work_on_their_common_rows(monkeypat
     together = svm._hinge_statistics(KERNEL_MAP, FOLDS, [start] * len(FOLDS), [False] * len(FOLDS))(batch)
     assert together.tolist() == np.hstack(apart).tolist()
     assert sum(n_weighted) == len(batch)
+
+
+def test_a_pass_maps_all_slices_into_one_buffer_and_equals_the_direct_sums(monkeypatch):
+    batch, mapper, buffers = labelled_batch(2 * svm.ROWS_PER_SLICE + 5), KernelMap.mapper, []
+    weights = np.random.default_rng(1).normal(0, 1, (len(FOLDS), KERNEL_MAP.n_components + 1))
+    vectors = np.column_stack([KERNEL_MAP.mapper()(batch["features"]), np.ones(len(batch))])
+    signed = vectors * (2 * batch["label"].to_numpy()[:, None] - 1)
+
+    def watched(features, out=None):
+        buffers.append(mapper(KERNEL_MAP, same_digits=False)(features, out))
+        return buffers[-1]
+
+    monkeypatch.setattr(KernelMap, "mapper", lambda self, same_digits: watched)
+    paths = [(trial[None], np.array([0.5])) for trial in weights]
+    sums = svm._hinge_statistics(KERNEL_MAP, FOLDS, paths, [False] * len(FOLDS))(batch).reshape(len(FOLDS), -1)
+    assert sum(map(len, buffers)) == len(batch) and np.shares_memory(buffers[0], buffers[1])
+    for fold in FOLDS:
+        own = signed[batch["fold"].to_numpy() != fold]
+        shortfall = 1 - own @ weights[fold]
+        rounded = np.hypot(shortfall, 0.5)
+        slope, hessian = (1 + shortfall / rounded) / 2, (own.T * 0.5**2 / (2 * rounded**3)) @ own
+        loss, gap = (shortfall + rounded).sum() / 2, shortfall @ ((shortfall > 0) - slope)
+        expected = np.hstack([loss, gap, -slope @ own, hessian[np.triu_indices(len(hessian))]])
+        np.testing.assert_allclose(sums[fold], expected, rtol=1e-11, atol=1e-11)
